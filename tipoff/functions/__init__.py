@@ -9,6 +9,7 @@ from tipoff.functions.columns import (
     require_not_null,
     seed_code,
     seed_code_ok,
+    seed_digits,
     seed_number,
     sigmoid,
     stretch,
@@ -23,6 +24,7 @@ __all__ = [
     "require_not_null",
     "seed_code",
     "seed_code_ok",
+    "seed_digits",
     "seed_number",
     "sigmoid",
     "stretch",

@@ -43,6 +43,12 @@ def seed_number(c: str | Column, what: str = "seed") -> Column:
     )
 
 
+def seed_digits(c: str | Column) -> Column:
+    """Digits of a seed code as an integer, or null when there are none."""
+    digits = F.regexp_replace(_col(c), "[^0-9]", "")
+    return F.when(digits != "", digits.try_cast("int"))
+
+
 def seed_code(c: str | Column) -> Column:
     """A seed code trimmed and upper-cased."""
     return F.upper(F.trim(_col(c)))

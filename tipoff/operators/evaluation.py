@@ -45,6 +45,9 @@ def equal_width_histogram(df: DataFrame, value: str, groups: list[str], bins: in
     """Counts of ``value`` in ``bins`` equal-width bins between each group's own
     min and max. The maximum goes to the last bin; when min = max every row is in
     bin 1. Every bin of every group is returned, empty ones with 0 rows."""
+    if not groups:
+        whole = equal_width_histogram(df.withColumn("_all", F.lit(0)), value, ["_all"], bins)
+        return whole.drop("_all")
     ranged = with_group_range(df.where(F.col(value).isNotNull()), value, groups)
     width = (F.col("hi") - F.col("lo")) / bins
     bin_no = (

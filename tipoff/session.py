@@ -33,6 +33,7 @@ def build_session(app_name: str = "tipoff", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -98,6 +99,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its functions.
+
+    Jobs with Python steps (grouped-map state, pandas UDFs) pickle those
+    functions by reference to this package. Where the package is not
+    installed on the executors, a zip of it is written once per application
+    to the work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tipoff_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(scratch_path(spark, "pyfiles"))
+    if not target.startswith("/"):
+        target = tempfile.mkdtemp(prefix="tipoff-pyfiles-")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "tipoff"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tipoff")
+    sc.addPyFile(archive)
+    sc._tipoff_shipped = True
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use the path."""
     if path.startswith("file://"):
