@@ -97,8 +97,9 @@ def stretch(c: str | Column, lo: str | Column, hi: str | Column) -> Column:
 
 
 def sigmoid(z: Column) -> Column:
-    """The logistic function, written to stay finite for large margins."""
-    return F.when(z >= 0, 1.0 / (1.0 + F.exp(-z))).otherwise(F.exp(z) / (1.0 + F.exp(z)))
+    """The logistic function. ``z`` appears once, so the margin expression is not
+    copied; a very negative margin gives ``exp`` = infinity and a result of 0."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
 def require_not_null(c: str | Column, message: str) -> Column:

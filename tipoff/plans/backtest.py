@@ -1,7 +1,7 @@
 """Walk-forward backtests and their diagnostics.
 
-A backtest materialises the training rows once (a reliable checkpoint in the
-shared work folder), computes every fold's ranges in one aggregate, fits one
+A backtest materialises the training rows once (a Parquet table partitioned by
+season in the shared work folder, so each fold reads only its seasons), computes every fold's ranges in one aggregate, fits one
 MLlib model per fold, and scores each fold's held-out season with a single
 projection. Only fold-sized summaries reach the driver.
 """
@@ -41,7 +41,7 @@ class Backtest:
 
 def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The training set, materialised so every fold reads saved rows."""
-    return cut_lineage(inputs.training_set(spark, source_dir))
+    return cut_lineage(inputs.training_set(spark, source_dir), "training_set", ["season"])
 
 
 def run_backtest(rows: DataFrame, kind: str = "logistic", features: tuple[str, ...] = FEATURES,
@@ -265,3 +265,70 @@ def scaled_fold_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return fold_ops.scaled_fold_rows(rows, folds).select(
         "fold_season", "role", "season", "day_num", "team_a", "team_b", *FEATURES,
         "win_a", "score_diff")
+
+
+# Reference SQL (DuckDB) for the fold tables and the model-free baseline, built on
+# the training rows; tests compare the Spark jobs with them.
+def _fold_steps() -> str:
+    from tipoff.plans.teams import TRAINING_STEPS
+
+    ranges = ",\n       ".join(
+        f"min(CAST(t.{f} AS DOUBLE)) AS lo_{f}, max(CAST(t.{f} AS DOUBLE)) AS hi_{f}" for f in FEATURES)
+    return f"""{TRAINING_STEPS},
+seasons_present AS (SELECT DISTINCT season FROM training_set),
+folds AS (
+    SELECT season AS fold_season FROM seasons_present
+    WHERE season > (SELECT min(season) FROM seasons_present)
+),
+fold_ranges AS (
+    SELECT f.fold_season, count(*) AS n, stddev_pop(t.score_diff) AS label_std,
+       {ranges}
+    FROM folds f JOIN training_set t ON t.season < f.fold_season
+    GROUP BY f.fold_season
+)"""
+
+
+FOLD_STEPS = _fold_steps()
+
+FOLD_PLAN_SQL = f"""WITH {FOLD_STEPS}
+SELECT f.fold_season,
+       (SELECT min(season) FROM seasons_present) AS first_train_season,
+       (SELECT max(season) FROM seasons_present s WHERE s.season < f.fold_season) AS last_train_season,
+       (SELECT count(*) FROM seasons_present s WHERE s.season < f.fold_season) AS train_seasons,
+       (SELECT count(*) FROM training_set t WHERE t.season < f.fold_season) AS n_train,
+       (SELECT count(*) FROM training_set t WHERE t.season = f.fold_season) AS n_val
+FROM folds f"""
+
+FOLD_FEATURE_RANGES_SQL = f"WITH {FOLD_STEPS}\n" + "\nUNION ALL\n".join(
+    f"SELECT fold_season, '{f}' AS feature, lo_{f} AS lo, hi_{f} AS hi, n, label_std FROM fold_ranges"
+    for f in FEATURES)
+
+SCALED_FOLD_ROWS_SQL = f"""WITH {FOLD_STEPS}
+SELECT r.fold_season, CASE WHEN t.season < r.fold_season THEN 'train' ELSE 'val' END AS role,
+       t.season, t.day_num, t.team_a, t.team_b,
+       """ + ",\n       ".join(
+    f"CASE WHEN r.hi_{f} > r.lo_{f} THEN (t.{f} - r.lo_{f}) / (r.hi_{f} - r.lo_{f}) "
+    f"WHEN t.{f} IS NOT NULL THEN 0.0 END AS {f}" for f in FEATURES) + """,
+       t.win_a, t.score_diff
+FROM fold_ranges r JOIN training_set t ON t.season <= r.fold_season"""
+
+SEED_BASELINE_BACKTEST_SQL = f"""WITH {FOLD_STEPS},
+val AS (
+    SELECT f.fold_season, t.win_a, greatest(0.0, least(1.0, 0.5 - 0.03 * t.seed_diff)) AS p
+    FROM folds f JOIN training_set t ON t.season = f.fold_season
+),
+bounds AS (SELECT fold_season, min(p) AS lo, max(p) AS hi FROM val GROUP BY fold_season),
+scored AS (
+    SELECT v.fold_season, v.win_a, v.p,
+           greatest(0.0, least(1.0, CASE WHEN b.hi > b.lo THEN (v.p - b.lo) / (b.hi - b.lo)
+                                         ELSE 0.5 END)) AS q
+    FROM val v JOIN bounds b USING (fold_season)
+),
+per_fold AS (
+    SELECT fold_season, count(*) AS n_val, avg((win_a - q) ^ 2) AS score,
+           avg((win_a - p) ^ 2) AS brier_raw
+    FROM scored GROUP BY fold_season
+)
+SELECT * FROM per_fold
+UNION ALL
+SELECT NULL, CAST(sum(n_val) AS BIGINT), avg(score), avg(brier_raw) FROM per_fold"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tipoff.operators.pairs import FEATURES, attach_side
 from tipoff.plans import inputs
 from tipoff.plans.backtest import SCORE_SCHEMA, _stored, fold_scores, run_backtest
+from tipoff.plans.teams import TRAINING_STEPS
 from tipoff.session import cut_lineage
 
 RATING_FEATURES = FEATURES + ("rating_diff",)
@@ -30,6 +31,16 @@ def rating_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
 def rating_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logistic backtest with rating_diff as a tenth feature, on rows that have it."""
     rows = with_ratings(inputs.training_set(spark, source_dir), inputs.ratings(spark, source_dir))
-    kept = cut_lineage(rows.where(F.col("rating_diff").isNotNull()))
+    kept = cut_lineage(rows.where(F.col("rating_diff").isNotNull()), "rating_rows", ["season"])
     bt = run_backtest(kept, "logistic", RATING_FEATURES)
     return _stored(spark, fold_scores(bt), SCORE_SCHEMA, "rating")
+
+
+# Reference SQL (DuckDB): the training rows with each side's rating.
+RATING_TRAINING_SET_SQL = f"""WITH {TRAINING_STEPS},
+rated AS (SELECT DISTINCT season, team_id, rating FROM ratings)
+SELECT t.season, t.day_num, t.team_a, t.team_b, t.seed_diff, t.win_ratio_diff, t.gap_avg_diff,
+       ra.rating AS rating_a, rb.rating AS rating_b, ra.rating - rb.rating AS rating_diff, t.win_a
+FROM training_set t
+LEFT JOIN rated ra ON ra.season = t.season AND ra.team_id = t.team_a
+LEFT JOIN rated rb ON rb.season = t.season AND rb.team_id = t.team_b"""

@@ -303,3 +303,218 @@ def rating_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select(
         "season", "team_id", F.col("team_name").alias("rating_name"), "directory_name",
         reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) for the exact reports; tests compare the Spark jobs
+# with them. The approximate reports (quantiles, distinct opponents) and the
+# Unicode name check have none.
+GAME_DATES_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS}
+SELECT g.game_type, g.season, g.day_num, g.w_team_id, g.w_score, g.l_team_id, g.l_score,
+       s.day_zero + g.day_num AS game_date
+FROM clean_games g LEFT JOIN seasons s ON s.season = g.season"""
+
+GAME_QUALITY_REPORT_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS},
+flags AS (
+    SELECT game_type, season,
+           (season IS NULL OR day_num IS NULL OR w_team_id IS NULL OR l_team_id IS NULL
+            OR w_score IS NULL OR l_score IS NULL) AS null_field,
+           coalesce(w_team_id = l_team_id, FALSE) AS same_team,
+           coalesce(w_score <= l_score, FALSE) AS score_order,
+           NOT coalesce(upper(trim(league)) IN ('M', 'W'), FALSE) AS bad_league,
+           coalesce(upper(trim(league)) IN ('M', 'W'), FALSE)
+             AND NOT coalesce(league IN ('M', 'W'), FALSE) AS odd_league_text
+    FROM reports
+),
+reasons AS (
+    SELECT game_type, season, 'null_field' AS reason FROM flags WHERE null_field
+    UNION ALL SELECT game_type, season, 'same_team' FROM flags WHERE same_team
+    UNION ALL SELECT game_type, season, 'score_order' FROM flags WHERE score_order
+    UNION ALL SELECT game_type, season, 'bad_league' FROM flags WHERE bad_league
+    UNION ALL SELECT game_type, season, 'odd_league_text' FROM flags WHERE odd_league_text
+),
+copies AS (
+    SELECT game_type, season, count(*) - 1 AS extra
+    FROM good_reports
+    GROUP BY game_type, season, day_num, w_team_id, w_score, l_team_id, l_score
+)
+SELECT game_type, season, reason, count(*) AS reports FROM reasons GROUP BY ALL
+UNION ALL
+SELECT game_type, season, 'repeat', CAST(sum(extra) AS BIGINT) FROM copies WHERE extra > 0
+GROUP BY game_type, season"""
+
+REPORT_DELAY_STEPS = """
+delays AS (
+    SELECT r.*, CAST(floor((epoch_us(r.received_at)
+                            - epoch_us(CAST(s.day_zero + r.day_num AS TIMESTAMP)))
+                           / 3600000000.0) AS BIGINT) AS delay_hours
+    FROM regular_games r JOIN seasons s ON s.season = r.season
+    WHERE r.day_num IS NOT NULL
+)"""
+
+LATE_REPORT_SUMMARY_SQL = f"""WITH {REPORT_DELAY_STEPS}
+SELECT upper(trim(league)) AS league, season, count(*) AS reports,
+       count(*) FILTER (WHERE delay_hours >= 72) AS late_reports,
+       max(delay_hours) AS max_delay_hours,
+       count(*) FILTER (WHERE delay_hours >= 72) / count(*) AS late_share
+FROM delays GROUP BY ALL"""
+
+LATE_REPORT_FEED_SQL = f"""WITH {REPORT_DELAY_STEPS}
+SELECT season, day_num, w_team_id, l_team_id, received_at, delay_hours
+FROM delays WHERE delay_hours >= 72"""
+
+LEAGUE_SEASON_SUMMARY_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS},
+regular AS (SELECT * FROM clean_games WHERE game_type = 'regular'),
+teams_seen AS (
+    SELECT league, season, count(DISTINCT team_id) AS teams
+    FROM (SELECT league, season, w_team_id AS team_id FROM regular
+          UNION ALL SELECT league, season, l_team_id FROM regular)
+    GROUP BY league, season
+)
+SELECT g.league, g.season, count(*) AS games, any_value(t.teams) AS teams,
+       avg(w_score - l_score) AS mean_margin,
+       count(*) FILTER (WHERE num_ot > 0) AS overtime_games,
+       count(*) FILTER (WHERE w_loc = 'H') AS home_wins,
+       count(*) FILTER (WHERE w_loc = 'A') AS away_wins,
+       count(*) FILTER (WHERE w_loc = 'N') AS neutral_games
+FROM regular g JOIN teams_seen t ON t.league = g.league AND t.season = g.season
+GROUP BY g.league, g.season"""
+
+ORPHAN_TEAM_REPORT_SQL = """
+WITH used AS (
+    SELECT 'regular_games' AS source, team_id FROM (
+        SELECT w_team_id AS team_id, w_team_id, l_team_id FROM regular_games
+        UNION ALL SELECT l_team_id, w_team_id, l_team_id FROM regular_games
+        WHERE l_team_id IS DISTINCT FROM w_team_id)
+    UNION ALL
+    SELECT 'tourney_games', team_id FROM (
+        SELECT w_team_id AS team_id, w_team_id, l_team_id FROM tourney_games
+        UNION ALL SELECT l_team_id, w_team_id, l_team_id FROM tourney_games
+        WHERE l_team_id IS DISTINCT FROM w_team_id)
+    UNION ALL SELECT 'seeds', team_id FROM seeds
+    UNION ALL SELECT 'ratings', team_id FROM ratings
+    UNION ALL SELECT 'matchups', team_id FROM (
+        SELECT CAST(split_part(id, '_', 2) AS BIGINT) AS team_id, id FROM matchups
+        WHERE regexp_matches(split_part(id, '_', 1), '^[+-]?[0-9]+$')
+          AND regexp_matches(split_part(id, '_', 2), '^[+-]?[0-9]+$')
+          AND regexp_matches(split_part(id, '_', 3), '^[+-]?[0-9]+$')
+        UNION ALL
+        SELECT CAST(split_part(id, '_', 3) AS BIGINT), id FROM matchups
+        WHERE regexp_matches(split_part(id, '_', 1), '^[+-]?[0-9]+$')
+          AND regexp_matches(split_part(id, '_', 2), '^[+-]?[0-9]+$')
+          AND regexp_matches(split_part(id, '_', 3), '^[+-]?[0-9]+$')
+          AND split_part(id, '_', 2) <> split_part(id, '_', 3))
+)
+SELECT source, team_id, count(*) AS rows
+FROM used
+WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM teams)
+GROUP BY source, team_id"""
+
+MATCHUP_READINESS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM matchups),
+parsed AS (
+    SELECT id,
+           regexp_matches(split_part(id, '_', 1), '^[+-]?[0-9]+$')
+           AND regexp_matches(split_part(id, '_', 2), '^[+-]?[0-9]+$')
+           AND regexp_matches(split_part(id, '_', 3), '^[+-]?[0-9]+$') AS parsed
+    FROM ids
+),
+parts AS (
+    SELECT id, parsed,
+           CASE WHEN parsed THEN CAST(split_part(id, '_', 1) AS INTEGER) END AS season,
+           CASE WHEN parsed THEN CAST(split_part(id, '_', 2) AS BIGINT) END AS team_a,
+           CASE WHEN parsed THEN CAST(split_part(id, '_', 3) AS BIGINT) END AS team_b
+    FROM parsed
+),
+counts AS (
+    SELECT season, team_id, count(*) AS games FROM (
+        SELECT season, w_team_id AS team_id, w_team_id, l_team_id FROM regular_games
+        WHERE w_score IS NOT NULL AND l_score IS NOT NULL AND w_team_id IS NOT NULL
+        UNION ALL
+        SELECT season, l_team_id, w_team_id, l_team_id FROM regular_games
+        WHERE w_score IS NOT NULL AND l_score IS NOT NULL AND l_team_id IS NOT NULL
+          AND l_team_id IS DISTINCT FROM w_team_id)
+    GROUP BY season, team_id
+)
+SELECT p.id, p.parsed, coalesce(p.team_a < p.team_b, FALSE) AS ordered,
+       coalesce(ta.league = tb.league, FALSE) AS same_league,
+       coalesce(ca.games, 0) AS games_a, coalesce(cb.games, 0) AS games_b,
+       p.parsed AND coalesce(ta.league = tb.league, FALSE)
+         AND coalesce(ca.games, 0) > 0 AND coalesce(cb.games, 0) > 0 AS ready
+FROM parts p
+LEFT JOIN teams ta ON ta.team_id = p.team_a
+LEFT JOIN teams tb ON tb.team_id = p.team_b
+LEFT JOIN counts ca ON ca.season = p.season AND ca.team_id = p.team_a
+LEFT JOIN counts cb ON cb.season = p.season AND cb.team_id = p.team_b"""
+
+TOURNEY_SEED_CHECK_SQL = """
+WITH sides AS (
+    SELECT season, w_team_id AS team_id, 'w' AS side FROM tourney_games
+    WHERE season IS NOT NULL AND w_team_id IS NOT NULL AND l_team_id IS NOT NULL AND season >= 2016
+    UNION ALL
+    SELECT season, l_team_id, 'l' FROM tourney_games
+    WHERE season IS NOT NULL AND w_team_id IS NOT NULL AND l_team_id IS NOT NULL AND season >= 2016
+)
+SELECT season, team_id, side, count(*) AS reports
+FROM sides s
+WHERE NOT EXISTS (SELECT 1 FROM seeds x WHERE x.season = s.season AND x.team_id = s.team_id)
+GROUP BY season, team_id, side"""
+
+SEED_DEFAULT_REPORT_SQL = f"""WITH pairs AS ({matchup_src.PARSED_MATCHUPS_SQL}),
+flags AS (
+    SELECT p.season,
+           NOT EXISTS (SELECT 1 FROM seeds s WHERE s.season = p.season AND s.team_id = p.team_a) AS da,
+           NOT EXISTS (SELECT 1 FROM seeds s WHERE s.season = p.season AND s.team_id = p.team_b) AS db
+    FROM pairs p
+)
+SELECT season, count(*) AS pairs, count(*) FILTER (WHERE da) AS defaulted_a,
+       count(*) FILTER (WHERE db) AS defaulted_b, count(*) FILTER (WHERE da AND db) AS both_defaulted
+FROM flags GROUP BY season"""
+
+SEEDED_TOURNEY_STEPS = f"""{game_src.CLEAN_GAMES_STEPS},
+seed_nums AS (
+    SELECT DISTINCT season, team_id,
+           CAST(nullif(regexp_replace(seed, '[^0-9]', '', 'g'), '') AS INTEGER) AS seed_num
+    FROM seeds
+),
+seeded_games AS (
+    SELECT g.*, sw.seed_num AS seed_w, sl.seed_num AS seed_l
+    FROM clean_games g
+    JOIN seed_nums sw ON sw.season = g.season AND sw.team_id = g.w_team_id
+    JOIN seed_nums sl ON sl.season = g.season AND sl.team_id = g.l_team_id
+    WHERE g.game_type = 'tourney' AND sw.seed_num IS NOT NULL AND sl.seed_num IS NOT NULL
+)"""
+
+SEED_MATCHUP_WIN_RATES_SQL = f"""WITH {SEEDED_TOURNEY_STEPS},
+pairings AS (
+    SELECT least(seed_w, seed_l) AS seed_hi, greatest(seed_w, seed_l) AS seed_lo,
+           count(*) AS games, count(*) FILTER (WHERE seed_w < seed_l) AS better
+    FROM seeded_games GROUP BY ALL
+)
+SELECT seed_hi, seed_lo, games,
+       CASE WHEN seed_hi <> seed_lo THEN better END AS better_wins,
+       CASE WHEN seed_hi <> seed_lo THEN better / games END AS better_win_rate
+FROM pairings"""
+
+UPSET_REPORT_SQL = f"""WITH {SEEDED_TOURNEY_STEPS}
+SELECT league, season, count(*) AS games, count(*) FILTER (WHERE seed_w > seed_l) AS upsets,
+       count(*) FILTER (WHERE seed_w > seed_l) / count(*) AS upset_rate,
+       avg(w_score - l_score) FILTER (WHERE seed_w > seed_l) AS mean_upset_margin
+FROM seeded_games GROUP BY league, season"""
+
+RATING_COVERAGE_SQL = """
+WITH s AS (SELECT DISTINCT season, team_id FROM seeds),
+r AS (SELECT DISTINCT season, team_id FROM ratings WHERE rating IS NOT NULL),
+per_season AS (
+    SELECT season, count(*) AS seeded,
+           count(*) FILTER (WHERE EXISTS (SELECT 1 FROM r WHERE r.season = s.season
+                                          AND r.team_id = s.team_id)) AS rated
+    FROM s GROUP BY season
+),
+unseeded AS (
+    SELECT season, count(*) AS unseeded_rated FROM r
+    WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.season = r.season AND s.team_id = r.team_id)
+    GROUP BY season
+)
+SELECT p.season, p.seeded, p.rated, p.rated / p.seeded AS coverage,
+       coalesce(u.unseeded_rated, 0) AS unseeded_rated
+FROM per_season p LEFT JOIN unseeded u ON u.season = p.season"""

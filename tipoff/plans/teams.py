@@ -134,3 +134,170 @@ def training_set_profile(spark: SparkSession, source_dir: str) -> DataFrame:
              F.count(F.when(any_null, 1)).alias("null_feature_rows"),
              F.avg(F.abs(F.col("score_diff"))).alias("mean_abs_score_diff"))
     )
+
+
+# Reference SQL (DuckDB) for the team jobs. Each is a plain restatement of the
+# job's rule over the input tables; tests compare the Spark jobs with them.
+TEAM_SIDES_STEPS = f"""{game_src.CLEAN_GAMES_STEPS},
+team_sides AS (
+    SELECT season, w_team_id AS team_id, TRUE AS won, w_score - l_score AS margin
+    FROM clean_games WHERE game_type = 'regular'
+    UNION ALL
+    SELECT season, l_team_id AS team_id, FALSE AS won, w_score - l_score AS margin
+    FROM clean_games WHERE game_type = 'regular'
+),
+team_season_record AS (
+    SELECT season, team_id,
+           count(*) FILTER (WHERE won) AS wins,
+           count(*) FILTER (WHERE NOT won) AS losses,
+           coalesce(avg(margin) FILTER (WHERE won), 0) AS mean_win_gap,
+           coalesce(avg(margin) FILTER (WHERE NOT won), 0) AS mean_loss_gap
+    FROM team_sides GROUP BY season, team_id
+),
+team_season_features AS (
+    SELECT season, team_id,
+           count(*) FILTER (WHERE won) / count(*) AS win_ratio,
+           avg(CASE WHEN won THEN margin ELSE -margin END) AS gap_avg
+    FROM team_sides GROUP BY season, team_id
+)"""
+
+TEAM_SEASON_RECORD_SQL = f"WITH {TEAM_SIDES_STEPS}\nSELECT * FROM team_season_record"
+
+TEAM_SEASON_FEATURES_SQL = f"WITH {TEAM_SIDES_STEPS}\nSELECT * FROM team_season_features"
+
+TEAM_SEASON_PREVIEW_SQL = (f"WITH {TEAM_SIDES_STEPS}\n"
+                           "SELECT * FROM team_season_features ORDER BY season, team_id LIMIT 5")
+
+UNBEATEN_WINLESS_SQL = f"""WITH {TEAM_SIDES_STEPS}
+SELECT season, team_id, wins, losses, wins / (wins + losses) AS win_ratio,
+       (wins * mean_win_gap - losses * mean_loss_gap) / (wins + losses) AS gap_avg,
+       CASE WHEN losses = 0 THEN 'unbeaten' ELSE 'winless' END AS status
+FROM team_season_record WHERE losses = 0 OR wins = 0"""
+
+TEAM_GAME_LOG_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS}
+SELECT season, day_num, w_team_id AS team_id, l_team_id AS opp_id, w_score AS team_score,
+       l_score AS opp_score, w_score - l_score AS margin, TRUE AS won, w_loc AS loc
+FROM clean_games WHERE game_type = 'regular'
+UNION ALL
+SELECT season, day_num, l_team_id, w_team_id, l_score, w_score, l_score - w_score, FALSE,
+       CASE w_loc WHEN 'H' THEN 'A' WHEN 'A' THEN 'H' WHEN 'N' THEN 'N' END
+FROM clean_games WHERE game_type = 'regular'"""
+
+TRAINING_STEPS = f"""{TEAM_SIDES_STEPS},
+seed_rows AS (SELECT DISTINCT season, team_id, seed FROM seeds),
+tourney AS (
+    SELECT g.season, g.day_num, g.w_team_id, g.w_score, g.l_team_id, g.l_score,
+           CAST(regexp_replace(sw.seed, '[^0-9]', '', 'g') AS INTEGER) AS seed_w,
+           CAST(regexp_replace(sl.seed, '[^0-9]', '', 'g') AS INTEGER) AS seed_l,
+           fw.win_ratio AS win_ratio_w, fw.gap_avg AS gap_avg_w,
+           fl.win_ratio AS win_ratio_l, fl.gap_avg AS gap_avg_l
+    FROM clean_games g
+    LEFT JOIN seed_rows sw ON sw.season = g.season AND sw.team_id = g.w_team_id
+    LEFT JOIN seed_rows sl ON sl.season = g.season AND sl.team_id = g.l_team_id
+    LEFT JOIN team_season_features fw ON fw.season = g.season AND fw.team_id = g.w_team_id
+    LEFT JOIN team_season_features fl ON fl.season = g.season AND fl.team_id = g.l_team_id
+    WHERE g.game_type = 'tourney' AND g.season >= 2016
+),
+sided AS (
+    SELECT season, day_num, w_team_id AS team_a, l_team_id AS team_b, seed_w AS seed_a,
+           seed_l AS seed_b, win_ratio_w AS win_ratio_a, gap_avg_w AS gap_avg_a,
+           win_ratio_l AS win_ratio_b, gap_avg_l AS gap_avg_b, w_score AS score_a,
+           l_score AS score_b
+    FROM tourney
+    UNION ALL
+    SELECT season, day_num, l_team_id, w_team_id, seed_l, seed_w, win_ratio_l, gap_avg_l,
+           win_ratio_w, gap_avg_w, l_score, w_score
+    FROM tourney
+),
+training_set AS (
+    SELECT season, day_num, team_a, team_b, seed_a, seed_b, win_ratio_a, gap_avg_a,
+           win_ratio_b, gap_avg_b, seed_a - seed_b AS seed_diff,
+           win_ratio_a - win_ratio_b AS win_ratio_diff, gap_avg_a - gap_avg_b AS gap_avg_diff,
+           score_a, score_b, score_a - score_b AS score_diff,
+           CASE WHEN score_a > score_b THEN 1 ELSE 0 END AS win_a
+    FROM sided
+)"""
+
+TOURNEY_TRAINING_SET_SQL = f"WITH {TRAINING_STEPS}\nSELECT * FROM training_set"
+
+MATCHUP_FEATURES_SQL = f"""WITH {TEAM_SIDES_STEPS},
+seed_rows AS (SELECT DISTINCT season, team_id, seed FROM seeds),
+ids AS (SELECT DISTINCT id FROM matchups),
+pairs AS (
+    SELECT id, CAST(split_part(id, '_', 1) AS INTEGER) AS season,
+           CAST(split_part(id, '_', 2) AS BIGINT) AS team_a,
+           CAST(split_part(id, '_', 3) AS BIGINT) AS team_b
+    FROM ids
+),
+wide AS (
+    SELECT p.*,
+           CAST(regexp_replace(coalesce(sa.seed, 'W01'), '[^0-9]', '', 'g') AS INTEGER) AS seed_a,
+           CAST(regexp_replace(coalesce(sb.seed, 'W01'), '[^0-9]', '', 'g') AS INTEGER) AS seed_b,
+           fa.win_ratio AS win_ratio_a, fa.gap_avg AS gap_avg_a,
+           fb.win_ratio AS win_ratio_b, fb.gap_avg AS gap_avg_b
+    FROM pairs p
+    LEFT JOIN seed_rows sa ON sa.season = p.season AND sa.team_id = p.team_a
+    LEFT JOIN seed_rows sb ON sb.season = p.season AND sb.team_id = p.team_b
+    LEFT JOIN team_season_features fa ON fa.season = p.season AND fa.team_id = p.team_a
+    LEFT JOIN team_season_features fb ON fb.season = p.season AND fb.team_id = p.team_b
+)
+SELECT id, season, team_a, team_b, seed_a, seed_b, win_ratio_a, gap_avg_a, win_ratio_b,
+       gap_avg_b, seed_a - seed_b AS seed_diff, win_ratio_a - win_ratio_b AS win_ratio_diff,
+       gap_avg_a - gap_avg_b AS gap_avg_diff
+FROM wide"""
+
+PARSED_SEED_STEPS = """
+parsed_seeds AS (
+    SELECT season, team_id, CAST(substr(code, 2, 2) AS INTEGER) AS seed_num
+    FROM (SELECT DISTINCT season, team_id, upper(trim(seed)) AS code FROM seeds)
+    WHERE regexp_matches(code, '^[WXYZ](0[1-9]|1[0-6])[AB]?$')
+)"""
+
+SEEDED_TEAM_PROFILES_SQL = f"""WITH {TEAM_SIDES_STEPS}, {PARSED_SEED_STEPS}
+SELECT s.season, s.team_id, t.league, t.team_name, s.seed_num, f.win_ratio, f.gap_avg, r.rating
+FROM parsed_seeds s
+LEFT JOIN teams t ON t.team_id = s.team_id
+LEFT JOIN team_season_features f ON f.season = s.season AND f.team_id = s.team_id
+LEFT JOIN (SELECT DISTINCT season, team_id, rating FROM ratings) r
+       ON r.season = s.season AND r.team_id = s.team_id"""
+
+SEED_LINE_STRENGTH_SQL = f"""WITH {TEAM_SIDES_STEPS}, {PARSED_SEED_STEPS}
+SELECT s.season, s.seed_num, count(*) AS teams, count(f.win_ratio) AS with_features,
+       avg(f.win_ratio) AS mean_win_ratio, avg(f.gap_avg) AS mean_gap_avg
+FROM parsed_seeds s
+LEFT JOIN team_season_features f ON f.season = s.season AND f.team_id = s.team_id
+GROUP BY s.season, s.seed_num"""
+
+TEAM_CAREER_SUMMARY_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS}, {PARSED_SEED_STEPS},
+sides AS (
+    SELECT game_type, season, w_team_id AS team_id, TRUE AS won FROM clean_games
+    UNION ALL
+    SELECT game_type, season, l_team_id AS team_id, FALSE AS won FROM clean_games
+),
+per_team AS (
+    SELECT team_id,
+           count(DISTINCT season) FILTER (WHERE game_type = 'regular') AS seasons,
+           count(*) FILTER (WHERE game_type = 'regular' AND won) AS wins,
+           count(*) FILTER (WHERE game_type = 'regular' AND NOT won) AS losses,
+           count(*) FILTER (WHERE game_type = 'tourney' AND won) AS tourney_wins,
+           count(*) FILTER (WHERE game_type = 'tourney' AND NOT won) AS tourney_losses
+    FROM sides GROUP BY team_id
+),
+seeded AS (SELECT team_id, count(*) AS seeded_seasons FROM parsed_seeds GROUP BY team_id)
+SELECT t.team_id, t.league, t.team_name, coalesce(p.seasons, 0) AS seasons,
+       coalesce(p.wins, 0) AS wins, coalesce(p.losses, 0) AS losses,
+       coalesce(s.seeded_seasons, 0) AS seeded_seasons,
+       coalesce(p.tourney_wins, 0) AS tourney_wins, coalesce(p.tourney_losses, 0) AS tourney_losses
+FROM teams t
+LEFT JOIN per_team p ON p.team_id = t.team_id
+LEFT JOIN seeded s ON s.team_id = t.team_id"""
+
+TRAINING_SET_PROFILE_SQL = f"""WITH {TRAINING_STEPS}
+SELECT r.season, t.league, count(*) AS rows, count(*) FILTER (WHERE win_a = 1) AS wins,
+       count(*) FILTER (WHERE seed_a IS NULL OR seed_b IS NULL OR win_ratio_a IS NULL
+                        OR gap_avg_a IS NULL OR win_ratio_b IS NULL OR gap_avg_b IS NULL
+                        OR seed_diff IS NULL OR win_ratio_diff IS NULL
+                        OR gap_avg_diff IS NULL) AS null_feature_rows,
+       avg(abs(score_diff)) AS mean_abs_score_diff
+FROM training_set r LEFT JOIN teams t ON t.team_id = r.team_a
+GROUP BY r.season, t.league"""

@@ -89,14 +89,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{WORK_SUBDIR}/_runs/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+def cut_lineage(df: DataFrame, name: str = "rows", partition_by: list[str] | None = None) -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a fresh folder of the shared work folder.
 
     Used before loops that reuse one input many times (the fold fits), so that a
-    lost executor recomputes nothing upstream and each pass reads the saved rows.
+    lost executor recomputes nothing upstream and each pass reads the saved rows
+    with column pruning and, with ``partition_by``, partition pruning.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def ship_package(spark: SparkSession) -> None:

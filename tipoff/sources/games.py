@@ -147,3 +147,36 @@ def load_game_results(spark: SparkSession, source_dir: str, out_dir: str | None
     games_path = write_table(clean_games(reports), f"{base}/games", partition_by=["season"])
     write_table(bad_reports(reports), f"{base}/games_quarantine", partition_by=["game_type"])
     return spark.read.parquet(games_path).select(*CLEAN_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the clean games: the same validation and
+# earliest-report rule written as a window over the reports. Tests compare the
+# Spark job with it; other reference queries build on these common steps.
+CLEAN_GAMES_STEPS = """
+reports AS (
+    SELECT 'regular' AS game_type, * FROM regular_games
+    UNION ALL
+    SELECT 'tourney' AS game_type, * FROM tourney_games
+),
+good_reports AS (
+    SELECT * REPLACE (upper(trim(league)) AS league, upper(w_loc) AS w_loc)
+    FROM reports
+    WHERE season IS NOT NULL AND day_num IS NOT NULL AND w_team_id IS NOT NULL
+      AND l_team_id IS NOT NULL AND w_score IS NOT NULL AND l_score IS NOT NULL
+      AND w_team_id <> l_team_id AND w_score > l_score
+      AND upper(trim(league)) IN ('M', 'W')
+),
+clean_games AS (
+    SELECT game_type, league, season, day_num, w_team_id, w_score, l_team_id, l_score,
+           w_loc, num_ot, received_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY game_type, season, day_num, w_team_id, w_score, l_team_id, l_score
+            ORDER BY received_at, league NULLS FIRST, w_loc NULLS FIRST, num_ot NULLS FIRST
+        ) AS copy_no
+        FROM good_reports
+    )
+    WHERE copy_no = 1
+)"""
+
+CLEAN_GAMES_SQL = f"WITH {CLEAN_GAMES_STEPS}\nSELECT * FROM clean_games"

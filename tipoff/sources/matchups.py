@@ -51,3 +51,18 @@ def load_matchups(spark: SparkSession, source_dir: str, out_dir: str | None = No
     write_table(ids.where(~matchup_parts_ok("id")).withColumn("reason", F.lit("bad_id")),
                 f"{base}/matchups_quarantine")
     return spark.read.parquet(parsed_path)
+
+
+# Reference SQL (DuckDB) for the parsed pairs to forecast.
+PARSED_MATCHUPS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM matchups),
+parts AS (
+    SELECT id, split_part(id, '_', 1) AS p1, split_part(id, '_', 2) AS p2,
+           split_part(id, '_', 3) AS p3
+    FROM ids
+)
+SELECT id, CAST(p1 AS INTEGER) AS season, CAST(p2 AS BIGINT) AS team_a,
+       CAST(p3 AS BIGINT) AS team_b
+FROM parts
+WHERE regexp_matches(p1, '^[+-]?[0-9]+$') AND regexp_matches(p2, '^[+-]?[0-9]+$')
+  AND regexp_matches(p3, '^[+-]?[0-9]+$')"""

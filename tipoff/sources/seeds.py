@@ -50,3 +50,12 @@ def load_seeds(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     parsed_path = write_table(parse_seeds(seeds), f"{base}/seeds")
     write_table(unparsable_seeds(seeds), f"{base}/seeds_quarantine")
     return spark.read.parquet(parsed_path)
+
+
+# Reference SQL (DuckDB) for the parsed seeds.
+PARSED_SEEDS_SQL = """
+WITH codes AS (SELECT DISTINCT season, team_id, upper(trim(seed)) AS seed FROM seeds)
+SELECT season, team_id, seed, substr(seed, 1, 1) AS region,
+       CAST(substr(seed, 2, 2) AS INTEGER) AS seed_num, length(seed) = 4 AS play_in
+FROM codes
+WHERE regexp_matches(seed, '^[WXYZ](0[1-9]|1[0-6])[AB]?$')"""

@@ -323,3 +323,21 @@ def weekly_league_results(spark: SparkSession, source_dir: str, out_dir: str | N
                 processing_time)
     return spark.read.parquet(table).select("league", "season", "week", "week_start", "games",
                                             "mean_margin", "hot_games")
+
+
+# Reference SQL (DuckDB) for the final tables of the streams, which must equal
+# the batch rules once all reports are processed.
+LEAGUE_DAY_TOTALS_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS}
+SELECT league, season, day_num, count(*) AS games, CAST(sum(w_score + l_score) AS BIGINT) AS points,
+       count(*) FILTER (WHERE num_ot > 0) AS overtime_games
+FROM clean_games GROUP BY league, season, day_num"""
+
+WEEKLY_LEAGUE_RESULTS_SQL = f"""WITH {game_src.CLEAN_GAMES_STEPS}
+SELECT g.league, g.season, CAST(floor(g.day_num / 7) AS INTEGER) AS week,
+       s.day_zero + 7 * CAST(floor(g.day_num / 7) AS INTEGER) AS week_start, count(*) AS games,
+       avg(g.w_score - g.l_score) AS mean_margin,
+       count(*) FILTER (WHERE g.w_team_id IN (1000000000, 3000000000)
+                        OR g.l_team_id IN (1000000000, 3000000000)) AS hot_games
+FROM clean_games g JOIN seasons s ON s.season = g.season
+WHERE g.game_type = 'regular'
+GROUP BY ALL"""
