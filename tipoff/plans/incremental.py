@@ -56,8 +56,8 @@ def merge_games(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     merged = (current.join(F.broadcast(touched), "season", "left_semi")
               .unionByName(new.select(*current.columns)))
     staging = write_table(merged, scratch_path(spark, "games_merge"), ["season"])
-    write_table(spark.read.parquet(staging).select(*current.columns), table, ["season"],
-                dynamic=True)
+    write_table(spark.read.schema(current.schema).parquet(staging).select(*current.columns),
+                table, ["season"], dynamic=True)
     return spark.read.parquet(table).select(*game_src.CLEAN_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def merge_features(spark: SparkSession, table: str, games_table: str, batch: Dat
     known = spark.read.parquet(games_table)
     new_games = game_src.game_keys(batch).join(known, game_src.GAME_KEY, "left_anti")
     staged_games = write_table(new_games, scratch_path(spark, "new_games"))
-    new_games = spark.read.parquet(staged_games)
+    new_games = spark.read.schema(known.schema).parquet(staged_games)
     touched = team_stats.team_sides(new_games).select("season", "team_id").distinct()
     all_games = known.unionByName(new_games.select(*known.columns))
     recomputed = (team_stats.team_sides(all_games)
@@ -100,7 +100,8 @@ def merge_features(spark: SparkSession, table: str, games_table: str, batch: Dat
             .join(touched, ["season", "team_id"], "left_anti"))
     merged = kept.unionByName(recomputed.select(*current.columns))
     staging = write_table(merged, scratch_path(spark, "features_merge"), ["season"])
-    write_table(spark.read.parquet(staging).select(*current.columns), table, ["season"], dynamic=True)
+    write_table(spark.read.schema(current.schema).parquet(staging).select(*current.columns),
+                table, ["season"], dynamic=True)
     _append_games(spark, games_table, staged_games)
     return spark.read.parquet(table).select("season", "team_id", "win_ratio", "gap_avg")
 
@@ -108,7 +109,8 @@ def merge_features(spark: SparkSession, table: str, games_table: str, batch: Dat
 def _append_games(spark: SparkSession, games_table: str, staged: str) -> None:
     """Add newly seen game keys to the key table, skipping keys already there."""
     current = spark.read.parquet(games_table)
-    new = spark.read.parquet(staged).join(current, game_src.GAME_KEY, "left_anti")
+    new = spark.read.schema(current.schema).parquet(staged).join(current, game_src.GAME_KEY,
+                                                                 "left_anti")
     new.select(*current.columns).write.mode("append").parquet(games_table)
 
 

@@ -143,7 +143,8 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, table: str, keys: list[
         else:
             merged = batch
         staging = write_table(merged, scratch_path(spark, "upsert"), partition_by)
-        write_table(spark.read.parquet(staging).select(*batch.columns), table, partition_by,
+        write_table(spark.read.schema(batch.schema).parquet(staging).select(*batch.columns),
+                    table, partition_by,
                     dynamic=bool(partition_by) and path_exists(spark, table))
     finally:
         batch.unpersist()
