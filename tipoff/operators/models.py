@@ -39,6 +39,11 @@ from tipoff.operators.folds import Fold, scale_rows, scaled, train_rows
 LOGISTIC = "logistic"
 LINEAR = "linear"
 
+# Rows per partition of a fit's input. Each optimiser step is one pass over the
+# cached rows; a few wide partitions avoid paying per-task overhead on small
+# folds while large folds still spread over many tasks.
+ROWS_PER_FIT_PARTITION = 1_000_000
+
 
 @dataclass(frozen=True)
 class FoldModel:
@@ -62,16 +67,22 @@ class FoldModel:
         return sigmoid(self.margin()) if self.kind == LOGISTIC else self.margin()
 
 
-def _assembled(rows: DataFrame, features: tuple[str, ...], label: str) -> DataFrame:
+def _assembled(rows: DataFrame, features: tuple[str, ...], label: str, n_rows: int) -> DataFrame:
+    """Feature vectors and label, in about one partition per million rows."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features",
                                 handleInvalid="error")
-    return assembler.transform(rows).select("features", F.col(label).cast("double").alias("label"))
+    out = assembler.transform(rows).select("features", F.col(label).cast("double").alias("label"))
+    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    if out.rdd.getNumPartitions() > wanted:
+        out = out.coalesce(wanted)
+    return out
 
 
 def fit_logistic(rows: DataFrame, fold: Fold, features: tuple[str, ...], c: float = 1.0,
                  label: str = "win_a") -> FoldModel:
     """L2 logistic regression with inverse penalty strength ``c`` on the fold's training rows."""
-    train = _assembled(scale_rows(train_rows(rows, fold), fold, features), features, label)
+    train = _assembled(scale_rows(train_rows(rows, fold), fold, features), features, label,
+                       fold.n_train)
     est = LogisticRegression(
         featuresCol="features", labelCol="label", family="binomial", fitIntercept=True,
         regParam=1.0 / (c * fold.n_train), elasticNetParam=0.0, standardization=False,
@@ -85,7 +96,8 @@ def fit_logistic(rows: DataFrame, fold: Fold, features: tuple[str, ...], c: floa
 def fit_elastic_net(rows: DataFrame, fold: Fold, features: tuple[str, ...], alpha: float = 1.0,
                     l1_ratio: float = 0.5, label: str = "score_diff") -> FoldModel:
     """Elastic-net regression of the margin (``alpha``, ``l1_ratio``) on the fold's training rows."""
-    train = _assembled(scale_rows(train_rows(rows, fold), fold, features), features, label)
+    train = _assembled(scale_rows(train_rows(rows, fold), fold, features), features, label,
+                       fold.n_train)
     reg = alpha * l1_ratio + alpha * (1.0 - l1_ratio) * fold.label_std
     mix = alpha * l1_ratio / reg if reg > 0 else 0.0
     est = LinearRegression(
@@ -100,7 +112,8 @@ def fit_elastic_net(rows: DataFrame, fold: Fold, features: tuple[str, ...], alph
 def fit_least_squares(rows: DataFrame, fold: Fold, features: tuple[str, ...],
                       label: str = "score_diff") -> FoldModel:
     """Unpenalised least squares of the margin on the fold's training rows."""
-    train = _assembled(scale_rows(train_rows(rows, fold), fold, features), features, label)
+    train = _assembled(scale_rows(train_rows(rows, fold), fold, features), features, label,
+                       fold.n_train)
     est = LinearRegression(
         featuresCol="features", labelCol="label", fitIntercept=True, solver="normal",
         regParam=0.0, elasticNetParam=0.0, standardization=False, tol=1e-12, maxIter=1000,
@@ -110,7 +123,7 @@ def fit_least_squares(rows: DataFrame, fold: Fold, features: tuple[str, ...],
                      tuple(float(w) for w in model.coefficients))
 
 
-def fit_folds(fit, folds: list[Fold], parallelism: int = 4) -> list[FoldModel]:
+def fit_folds(fit, folds: list[Fold], parallelism: int = 8) -> list[FoldModel]:
     """Fit one model per fold, up to ``parallelism`` fits at a time.
 
     Each fit is its own set of distributed Spark jobs; running a few at once

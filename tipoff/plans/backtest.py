@@ -46,7 +46,7 @@ def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_backtest(rows: DataFrame, kind: str = "logistic", features: tuple[str, ...] = FEATURES,
                  c: float = 1.0, alpha: float = 1.0, l1_ratio: float = 0.5,
-                 parallelism: int = 4, folds: list[Fold] | None = None) -> Backtest:
+                 parallelism: int = 8, folds: list[Fold] | None = None) -> Backtest:
     """Fit one model per fold of ``rows``.
 
     ``kind`` is 'logistic' (win probability, inverse penalty ``c``),
