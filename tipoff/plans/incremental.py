@@ -87,15 +87,15 @@ def merge_features(spark: SparkSession, table: str, games_table: str, batch: Dat
     staged_games = write_table(new_games, scratch_path(spark, "new_games"))
     new_games = spark.read.schema(known.schema).parquet(staged_games)
     touched = team_stats.team_sides(new_games).select("season", "team_id").distinct()
+    seasons = touched.select("season").distinct()
     all_games = known.unionByName(new_games.select(*known.columns))
-    recomputed = (team_stats.team_sides(all_games)
-                  .join(touched, ["season", "team_id"], "left_semi"))
-    signed = F.when(F.col("won"), F.col("margin")).otherwise(-F.col("margin"))
-    recomputed = recomputed.groupBy("season", "team_id").agg(
-        (F.count(F.when(F.col("won"), 1)) / F.count(F.lit(1))).alias("win_ratio"),
-        F.avg(signed).cast("double").alias("gap_avg"))
+    # Aggregate the touched seasons first (map-side partial aggregation folds
+    # hot teams), then keep the touched team-seasons: the join sees one row
+    # per team-season, never the raw games of a hot team.
+    recomputed = (team_stats.team_season_features(
+        all_games.join(F.broadcast(seasons), "season", "left_semi"))
+        .join(touched, ["season", "team_id"], "left_semi"))
     current = spark.read.parquet(table)
-    seasons = touched.select("season").distinct()
     kept = (current.join(F.broadcast(seasons), "season", "left_semi")
             .join(touched, ["season", "team_id"], "left_anti"))
     merged = kept.unionByName(recomputed.select(*current.columns))

@@ -18,12 +18,18 @@ WORK_SUBDIR = "tipoff"
 
 
 def build_session(app_name: str = "tipoff", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  rocksdb_state: bool | None = None) -> SparkSession:
     """A session with AQE on, UTC time and the UI off.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
-    data (AQE coalesces small partitions at run time).
+    data (AQE coalesces small partitions at run time). Streaming
+    de-duplication keeps one state row per game key; ``rocksdb_state`` (the
+    default off local mode) keeps that state in RocksDB, off the JVM heap and
+    checkpointed incrementally, instead of in executor memory.
     """
+    if rocksdb_state is None:
+        rocksdb_state = not (master or "").startswith("local")
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -35,6 +41,10 @@ def build_session(app_name: str = "tipoff", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if rocksdb_state:
+        builder = builder.config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
