@@ -9,6 +9,7 @@ projection. Only fold-sized summaries reach the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,30 +135,45 @@ def ols_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The unweighted mean fold score of each model."""
+    """The unweighted mean fold score of each model.
+
+    The four backtests share the materialised rows and run concurrently; each
+    is its own set of distributed jobs.
+    """
     rows = training_rows(spark, source_dir)
     folds = fold_ops.compute_folds(rows)
-    out = []
-    for name, kind, feats in (("logistic", "logistic", FEATURES),
-                              ("elastic_net", "elastic_net", FEATURES),
-                              ("diff_only", "logistic", DIFF_FEATURES),
-                              ("ols", "ols", FEATURES)):
+    specs = (("logistic", "logistic", FEATURES), ("elastic_net", "elastic_net", FEATURES),
+             ("diff_only", "logistic", DIFF_FEATURES), ("ols", "ols", FEATURES))
+
+    def mean_score(spec):
+        name, kind, feats = spec
         fl = folds if feats == FEATURES else None
         scores = fold_scores(run_backtest(rows, kind, feats, folds=fl)).select("score").collect()
-        out.append((name, len(scores), sum(r[0] for r in scores) / len(scores)))
+        return name, len(scores), sum(r[0] for r in scores) / len(scores)
+
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        out = list(pool.map(mean_score, specs))
     return spark.createDataFrame(out, "model string, folds bigint, mean_score double")
 
 
 def logistic_c_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Logistic backtest for each C in the grid, plus the mean over folds per C."""
+    """Logistic backtest for each C in the grid, plus the mean over folds per C.
+
+    The backtests for the different penalties run concurrently on the same
+    materialised rows.
+    """
     rows = training_rows(spark, source_dir)
     folds = fold_ops.compute_folds(rows)
-    out = []
-    for c in C_GRID:
+
+    def sweep(c):
         scores = fold_scores(run_backtest(rows, "logistic", c=c, folds=folds)).collect()
-        out += [(float(c), r["fold_season"], r["score"], r["brier_raw"]) for r in scores]
+        out = [(float(c), r["fold_season"], r["score"], r["brier_raw"]) for r in scores]
         out.append((float(c), None, sum(r["score"] for r in scores) / len(scores),
                     sum(r["brier_raw"] for r in scores) / len(scores)))
+        return out
+
+    with ThreadPoolExecutor(max_workers=len(C_GRID)) as pool:
+        out = [row for rows_c in pool.map(sweep, C_GRID) for row in rows_c]
     return spark.createDataFrame(out, "c double, fold_season int, score double, brier_raw double")
 
 
