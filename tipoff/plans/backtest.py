@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.functions import clip01, require_not_null
+from tipoff.functions import clip01, league_code, require_not_null
 from tipoff.operators import evaluation, folds as fold_ops
 from tipoff.operators import models as model_ops
 from tipoff.operators.folds import Fold
@@ -245,6 +245,105 @@ def backtest_by_league(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+LEAGUE_SCORE_SCHEMA = ("league string, fold_season int, n_train bigint, n_val bigint, "
+                       "score double, brier_raw double, pooled_score double, pooled_brier_raw double")
+
+
+def league_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Separate walk-forward logistic backtests per league, next to the pooled model.
+
+    Each league (the teams-table league of team A; both sides of a tournament
+    game share it) gets its own folds, scaling ranges and models, fitted on
+    that league's rows alone. ``pooled_score`` and ``pooled_brier_raw`` score
+    the pooled model on the same rows, stretched over the whole fold as in
+    ``backtest_by_league``, so the two can be compared fold by fold. Rows whose
+    team A is not in the teams table form league null. A league with fewer
+    than two seasons has no fold and no rows.
+
+    The training rows are written once, partitioned by league and season, so
+    every fit reads only its own partitions. The per-league backtests and the
+    pooled one run concurrently; each is its own set of distributed jobs.
+    """
+    leagues = inputs.teams(spark, source_dir).select(
+        F.col("team_id").alias("team_a"), F.col("league"))
+    rows = cut_lineage(inputs.training_set(spark, source_dir).join(leagues, "team_a", "left"),
+                       "league_training_set", ["league", "season"])
+    # one row per league: a handful of values
+    names = [r[0] for r in rows.select("league").distinct().collect()]
+
+    def league_rows(league: str | None) -> DataFrame:
+        cond = F.col("league").isNull() if league is None else F.col("league") == league
+        return rows.where(cond).drop("league")
+
+    def separate(league: str | None) -> list[tuple]:
+        part = league_rows(league)
+        if len(fold_ops.seasons_present(part)) < 2:
+            log.info("league %s has fewer than two seasons; no walk-forward folds", league)
+            return []
+        scores = fold_scores(run_backtest(part, "logistic")).collect()
+        return [(league, r["fold_season"], r["n_train"], r["n_val"], r["score"], r["brier_raw"])
+                for r in scores]
+
+    def pooled() -> list[tuple]:
+        bt = run_backtest(rows.drop("league"), "logistic")
+        val = evaluation.stretched(validation_frame(bt, ("team_a", "win_a")), "p", ["fold_season"])
+        by_league = (val.join(leagues, "team_a", "left").groupBy("fold_season", "league")
+                     .agg(F.avg(F.pow(F.col("win_a") - F.col("q"), 2)).alias("score"),
+                          F.avg(F.pow(F.col("win_a") - F.col("p"), 2)).alias("brier_raw")))
+        return [(r["league"], r["fold_season"], r["score"], r["brier_raw"])
+                for r in by_league.collect()]
+
+    with ThreadPoolExecutor(max_workers=len(names) + 1) as pool:
+        pooled_future = pool.submit(pooled)
+        separate_rows = [row for part in pool.map(separate, names) for row in part]
+        pooled_rows = {(lg, s): (score, raw) for lg, s, score, raw in pooled_future.result()}
+    out = [row + pooled_rows.get((row[0], row[1]), (None, None)) for row in separate_rows]
+    return spark.createDataFrame(out, LEAGUE_SCORE_SCHEMA)
+
+
+def seed_pair_validation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pooled backtest's held-out predictions against seed-pairing history.
+
+    Per fold, league (of team A in the teams table) and seed pairing
+    (seed_hi <= seed_lo, seed numbers of the two sides): the validation games
+    of that pairing, each counted once from the side of the better seed (for
+    equal seeds, from the side with the smaller team id); ``mean_pred`` is the
+    mean raw probability that the better seed wins and ``win_rate`` the share
+    it won; ``hist_games`` and ``hist_win_rate`` are the pairing's tournament
+    record in that league over all seasons before the fold. Rates and
+    ``mean_pred`` are null for equal seeds; ``gap`` is ``mean_pred - hist_win_rate``.
+    """
+    from tipoff.plans.reports import seed_pairing_history
+
+    bt = run_backtest(training_rows(spark, source_dir), "logistic")
+    leagues = inputs.teams(spark, source_dir).select(
+        F.col("team_id").alias("team_a"), league_code("league").alias("league"))
+    val = validation_frame(bt, ("team_a", "team_b", "seed_a", "seed_b", "win_a"))
+    once = (F.col("seed_a") < F.col("seed_b")) | (
+        (F.col("seed_a") == F.col("seed_b")) & (F.col("team_a") < F.col("team_b")))
+    tie = F.col("seed_a") == F.col("seed_b")
+    per_pairing = (
+        val.where(once).join(leagues, "team_a", "left")
+        .groupBy("fold_season", "league", F.col("seed_a").alias("seed_hi"),
+                 F.col("seed_b").alias("seed_lo"))
+        .agg(F.count(F.lit(1)).alias("games"),
+             F.avg(F.when(~tie, F.col("p"))).alias("mean_pred"),
+             F.avg(F.when(~tie, F.col("win_a").cast("double"))).alias("win_rate"))
+    )
+    history = seed_pairing_history(
+        spark, source_dir, per_pairing.select(F.col("fold_season").alias("season")))
+    hist_rate = F.when(F.col("seed_hi") < F.col("seed_lo"),
+                       F.col("hist_better") / F.col("hist_games"))
+    return (
+        per_pairing.join(history.withColumnRenamed("season", "fold_season"),
+                         ["fold_season", "league", "seed_hi", "seed_lo"], "left")
+        .select("fold_season", "league", "seed_hi", "seed_lo", "games", "mean_pred", "win_rate",
+                F.coalesce(F.col("hist_games"), F.lit(0)).cast("bigint").alias("hist_games"),
+                hist_rate.alias("hist_win_rate"),
+                (F.col("mean_pred") - hist_rate).alias("gap"))
+    )
+
+
 def seed_baseline_backtest(spark: SparkSession, source_dir: str,
                            slope: float = 0.03) -> DataFrame:
     """A fixed rule p = 0.5 - slope * seed_diff, scored like the backtest, plus a mean row."""

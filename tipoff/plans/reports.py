@@ -196,7 +196,7 @@ def seed_default_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.when(db, 1)).alias("defaulted_b"), F.count(F.when(da & db, 1)).alias("both_defaulted"))
 
 
-def _seeded_tourney_games(spark: SparkSession, source_dir: str, clean: bool = False) -> DataFrame:
+def seeded_tourney_games(spark: SparkSession, source_dir: str, clean: bool = False) -> DataFrame:
     """Distinct tournament games with each side's seed number; unseeded games dropped."""
     reports = game_src.tourney_reports(spark, source_dir)
     games = game_src.clean_games(reports) if clean else game_src.game_keys(reports)
@@ -212,7 +212,7 @@ def _seeded_tourney_games(spark: SparkSession, source_dir: str, clean: bool = Fa
 
 def seed_matchup_win_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tournament record of each seed-number pairing (better seed = smaller number)."""
-    games = _seeded_tourney_games(spark, source_dir)
+    games = seeded_tourney_games(spark, source_dir)
     hi, lo = F.least("seed_w", "seed_l"), F.greatest("seed_w", "seed_l")
     out = games.groupBy(hi.alias("seed_hi"), lo.alias("seed_lo")).agg(
         F.count(F.lit(1)).alias("games"),
@@ -224,9 +224,34 @@ def seed_matchup_win_rates(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(~tie, F.col("better") / F.col("games")).alias("better_win_rate"))
 
 
+def seed_pairing_history(spark: SparkSession, source_dir: str, targets: DataFrame) -> DataFrame:
+    """Per league, target season and seed pairing: tournament games of earlier seasons.
+
+    ``targets`` holds a ``season`` column (a few seasons). Games are first
+    aggregated per (league, season, pairing), a table bounded by seasons times
+    136 pairings; only that small table is fanned out to the target seasons
+    after it, so no game row is copied per target. Columns: league, season,
+    seed_hi, seed_lo, hist_games and hist_better (games won by seed_hi, the
+    smaller seed number).
+    """
+    games = seeded_tourney_games(spark, source_dir, clean=True)
+    per_season = games.groupBy(
+        "league", F.col("season").alias("played"),
+        F.least("seed_w", "seed_l").alias("seed_hi"), F.greatest("seed_w", "seed_l").alias("seed_lo"),
+    ).agg(F.count(F.lit(1)).alias("games"),
+          F.count(F.when(F.col("seed_w") < F.col("seed_l"), 1)).alias("better"))
+    # one row per target season: bounded by the calendar
+    seasons = F.broadcast(targets.select("season").distinct())
+    return (
+        per_season.join(seasons, F.col("played") < F.col("season"))
+        .groupBy("league", "season", "seed_hi", "seed_lo")
+        .agg(F.sum("games").alias("hist_games"), F.sum("better").alias("hist_better"))
+    )
+
+
 def upset_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per league and season: tournament games won by the larger seed number."""
-    games = _seeded_tourney_games(spark, source_dir, clean=True)
+    games = seeded_tourney_games(spark, source_dir, clean=True)
     upset = F.col("seed_w") > F.col("seed_l")
     return (
         games.groupBy("league", "season")
