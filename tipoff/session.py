@@ -118,24 +118,35 @@ def cut_lineage(df: DataFrame, name: str = "rows", partition_by: list[str] | Non
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run its functions.
 
-    Jobs with Python steps (grouped-map state, pandas UDFs) pickle those
-    functions by reference to this package. Where the package is not
-    installed on the executors, a zip of it is written once per application
-    to the work folder and added with ``addPyFile``.
+    Jobs with Python steps (pandas UDFs) pickle those functions by reference
+    to this package. Where the package is not installed on the executors, a
+    zip of it is built in memory, written once per application to a fresh
+    file in the shared work folder through the session's Hadoop file system,
+    and added with ``addPyFile``, which fetches it from there.
     """
     sc = spark.sparkContext
     if getattr(sc, "_tipoff_shipped", False):
         return
-    import shutil
+    import io
+    import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(scratch_path(spark, "pyfiles"))
-    if not target.startswith("/"):
-        target = tempfile.mkdtemp(prefix="tipoff-pyfiles-")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "tipoff"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="tipoff")
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{scratch_path(spark, 'pyfiles')}/tipoff.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._tipoff_shipped = True
 
 
