@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from tipoff.functions import clip01, stretch
 
 
-def with_group_range(df: DataFrame, value: str, groups: list[str], prefix: str = "") -> DataFrame:
-    """Add ``<prefix>lo`` and ``<prefix>hi``: min and max of ``value`` within each group."""
-    ranges = df.groupBy(*groups).agg(
+def group_ranges(df: DataFrame, value: str, groups: list[str], prefix: str = "") -> DataFrame:
+    """One row per group: min and max of ``value`` as ``<prefix>lo`` and ``<prefix>hi``."""
+    return df.groupBy(*groups).agg(
         F.min(value).alias(f"{prefix}lo"), F.max(value).alias(f"{prefix}hi"))
+
+
+def with_group_range(df: DataFrame, value: str, groups: list[str], prefix: str = "",
+                     ranges: DataFrame | None = None) -> DataFrame:
+    """Add ``<prefix>lo`` and ``<prefix>hi``: min and max of ``value`` within each group."""
+    if ranges is None:
+        ranges = group_ranges(df, value, groups, prefix)
     return df.join(F.broadcast(ranges), groups, "inner")
 
 
@@ -48,7 +55,10 @@ def equal_width_histogram(df: DataFrame, value: str, groups: list[str], bins: in
     if not groups:
         whole = equal_width_histogram(df.withColumn("_all", F.lit(0)), value, ["_all"], bins)
         return whole.drop("_all")
-    ranged = with_group_range(df.where(F.col(value).isNotNull()), value, groups)
+    present = df.where(F.col(value).isNotNull())
+    # one row per group, used both to bin the rows and to list every bin's edges
+    ranges = group_ranges(present, value, groups)
+    ranged = with_group_range(present, value, groups, ranges=ranges)
     width = (F.col("hi") - F.col("lo")) / bins
     bin_no = (
         F.when(F.col("hi") <= F.col("lo"), F.lit(1))
@@ -56,11 +66,7 @@ def equal_width_histogram(df: DataFrame, value: str, groups: list[str], bins: in
                            F.lit(bins)))
     )
     counts = ranged.groupBy(*groups, bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    edges = (
-        df.where(F.col(value).isNotNull()).groupBy(*groups)
-        .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-        .select(*groups, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    )
+    edges = ranges.select(*groups, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     w = (F.col("hi") - F.col("lo")) / bins
     return (
         edges.join(counts, [*groups, "bin"], "left")

@@ -89,24 +89,36 @@ def late_report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def league_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per league and season: games, teams, mean margin, overtime and venue counts."""
+    """Per league and season: games, teams, mean margin, overtime and venue counts.
+
+    One pass over the clean games: each game becomes two side rows (winner and
+    loser) and the game's own counts ride on the winner's row. A first
+    aggregate per (league, season, team) folds hot teams map-side; the second,
+    per (league, season), sums those and counts the team rows. So the clean
+    games (a shuffle and a sort) are computed once, with no self-join.
+    """
     games = game_src.clean_regular_games(spark, source_dir)
-    summary = games.groupBy("league", "season").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.avg(F.col("w_score") - F.col("l_score")).alias("mean_margin"),
-        F.count(F.when(F.col("num_ot") > 0, 1)).alias("overtime_games"),
-        F.count(F.when(F.col("w_loc") == "H", 1)).alias("home_wins"),
-        F.count(F.when(F.col("w_loc") == "A", 1)).alias("away_wins"),
-        F.count(F.when(F.col("w_loc") == "N", 1)).alias("neutral_games"),
-    )
-    teams = (
-        games.select("league", "season", F.explode(F.array("w_team_id", "l_team_id")).alias("team_id"))
-        .distinct()
-        .groupBy("league", "season").agg(F.count(F.lit(1)).alias("teams"))
+    winner = F.col("is_winner")
+    sides = games.select(
+        "league", "season", (F.col("w_score") - F.col("l_score")).alias("margin"), "num_ot", "w_loc",
+        F.inline(F.array(
+            F.struct(F.col("w_team_id").alias("team_id"), F.lit(True).alias("is_winner")),
+            F.struct(F.col("l_team_id").alias("team_id"), F.lit(False).alias("is_winner")))))
+    per_team = sides.groupBy("league", "season", "team_id").agg(
+        F.count(F.when(winner, 1)).alias("games"),
+        F.sum(F.when(winner, F.col("margin").cast("double"))).alias("margin_sum"),
+        F.count(F.when(winner & (F.col("num_ot") > 0), 1)).alias("overtime_games"),
+        F.count(F.when(winner & (F.col("w_loc") == "H"), 1)).alias("home_wins"),
+        F.count(F.when(winner & (F.col("w_loc") == "A"), 1)).alias("away_wins"),
+        F.count(F.when(winner & (F.col("w_loc") == "N"), 1)).alias("neutral_games"),
     )
-    return summary.join(teams, ["league", "season"]).select(
-        "league", "season", "games", "teams", "mean_margin", "overtime_games", "home_wins",
-        "away_wins", "neutral_games")
+    summary = per_team.groupBy("league", "season").agg(
+        F.sum("games").alias("games"), F.count(F.lit(1)).alias("teams"),
+        F.sum("margin_sum").alias("margin_sum"),
+        *[F.sum(c).alias(c) for c in ("overtime_games", "home_wins", "away_wins", "neutral_games")])
+    return summary.select(
+        "league", "season", "games", "teams", (F.col("margin_sum") / F.col("games")).alias("mean_margin"),
+        "overtime_games", "home_wins", "away_wins", "neutral_games")
 
 
 def orphan_team_report(spark: SparkSession, source_dir: str) -> DataFrame:
