@@ -19,7 +19,8 @@ WORK_SUBDIR = "tipoff"
 
 def build_session(app_name: str = "tipoff", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  rocksdb_state: bool | None = None) -> SparkSession:
+                  rocksdb_state: bool | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with AQE on, UTC time and the UI off.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
@@ -27,6 +28,9 @@ def build_session(app_name: str = "tipoff", master: str | None = None,
     de-duplication keeps one state row per game key; ``rocksdb_state`` (the
     default off local mode) keeps that state in RocksDB, off the JVM heap and
     checkpointed incrementally, instead of in executor memory.
+    ``driver_memory`` (for example ``"8g"``) sizes the driver heap; it only
+    takes effect when this call starts the JVM, which in local mode is also
+    the heap of every task.
     """
     if rocksdb_state is None:
         rocksdb_state = not (master or "").startswith("local")
@@ -47,6 +51,8 @@ def build_session(app_name: str = "tipoff", master: str | None = None,
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
