@@ -63,3 +63,20 @@ def test_bad_reports_carry_reasons(spark):
     good = games.good_reports(reports)
     assert bad.count() + good.count() == reports.count()
     assert bad.where(F.size("reasons") == 0).count() == 0
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    from tipoff.session import input_bytes, size_shuffle_partitions
+    from tipoff.sources.tables import table_location
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    paths = [table_location(data_dir("sf0.01"), name) for name in ("regular_games", "tourney_games")]
+    try:
+        size = input_bytes(spark, paths)
+        assert size > 0
+        assert size_shuffle_partitions(spark, paths) == int(before)
+        assert size_shuffle_partitions(spark, paths, bytes_per_partition=1024, floor=1) == -(-size // 1024)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(-(-size // 1024))
+        assert input_bytes(spark, [paths[0] + ".missing"]) == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -175,3 +175,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size on storage of the files under ``paths`` (missing paths count 0)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += int(fs.getContentSummary(hpath).getLength())
+    return total
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str],
+                            bytes_per_partition: int = 128 * 1024 * 1024,
+                            floor: int | None = None) -> int:
+    """Set ``spark.sql.shuffle.partitions`` to about one per ``bytes_per_partition``
+    of input and return it.
+
+    The count is sized to the largest stage (the shuffle of the full game
+    tables); AQE then coalesces the partitions of smaller stages at run time
+    and splits skewed ones, so sizing for the largest stage costs little
+    elsewhere. The setting never drops below ``floor`` (default: its current
+    value).
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = current if floor is None else floor
+    wanted = -(-input_bytes(spark, paths) // bytes_per_partition)
+    value = max(floor, wanted)
+    spark.conf.set("spark.sql.shuffle.partitions", str(value))
+    return value
