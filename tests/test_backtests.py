@@ -223,3 +223,23 @@ def test_approximate_reports(spark):
     assert list(got.index) == list(exact.index)
     assert (got["games"].to_numpy() == exact["games"].to_numpy()).all()
     assert (np.abs(got["opponents_est"] - exact["opponents"]) <= 0.05 * exact["opponents"]).all()
+
+
+def test_scaling_range_check(spark, rows):
+    got = backtest.scaling_range_check(spark, SOURCE).toPandas().set_index(
+        ["fold_season", "role", "feature"])
+    pairs = inputs.matchup_rows(spark, SOURCE).toPandas()
+    seasons = sorted(rows["season"].unique())
+    expected = 0
+    for s in seasons[1:]:
+        train = rows[rows["season"] < s]
+        for role, frame in (("val", rows[rows["season"] == s]), ("forecast", pairs)):
+            scaled = _scale(frame, train, FEATURES)
+            for j, f in enumerate(FEATURES):
+                x = scaled[:, j]
+                g = got.loc[(s, role, f)]
+                assert g["rows"] == len(x)
+                assert g["below"] == int((x < 0).sum()) and g["above"] == int((x > 1).sum())
+                assert abs(g["min_scaled"] - x.min()) < 1e-12 and abs(g["max_scaled"] - x.max()) < 1e-12
+                expected += 1
+    assert len(got) == expected

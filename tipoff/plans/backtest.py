@@ -12,7 +12,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions import clip01, league_code, require_not_null
@@ -344,6 +344,62 @@ def seed_pair_validation_check(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+SCALING_CHECK_SCHEMA = ("fold_season int, role string, feature string, rows bigint, below bigint, "
+                        "above bigint, min_scaled double, max_scaled double")
+
+
+def _range_aggs(x: Column, key: str) -> list[Column]:
+    """Non-null rows, rows below 0 and above 1, smallest and largest value of ``x``."""
+    return [F.count(x).alias(f"n_{key}"), F.count(F.when(x < 0, 1)).alias(f"lt_{key}"),
+            F.count(F.when(x > 1, 1)).alias(f"gt_{key}"),
+            F.min(x).alias(f"lo_{key}"), F.max(x).alias(f"hi_{key}")]
+
+
+def _range_row(r, key: str) -> tuple:
+    return tuple(r[f"{k}_{key}"] for k in ("n", "lt", "gt", "lo", "hi"))
+
+
+def scaling_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far held-out and forecast rows fall outside each fold's training range.
+
+    Features are min-max scaled by the fold's training rows and never clipped,
+    so a validation row (role 'val', the fold's own season) or a pair to
+    forecast (role 'forecast', scaled by every fold's range) can land below 0
+    or above 1, where the model extrapolates. One row per (fold_season, role,
+    feature): rows (non-null values), below (scaled < 0), above (scaled > 1),
+    min_scaled and max_scaled.
+
+    Each role is one aggregate pass over its rows with the fold ranges as
+    literals: validation rows are scaled by their own season's fold and
+    grouped by season; the pairs are aggregated once for all folds at the same
+    time. No row is copied per fold, and only the per-fold summary (folds
+    times nine features) reaches the driver.
+    """
+    rows = training_rows(spark, source_dir)
+    folds = fold_ops.compute_folds(rows)
+    out = []
+
+    val = rows.where(F.col("season").isin([f.season for f in folds]))
+    aggs = []
+    for feature in FEATURES:
+        expr = None
+        for fold in folds:
+            cond, branch = F.col("season") == fold.season, fold_ops.scaled(feature, fold.ranges[feature])
+            expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
+        aggs += _range_aggs(expr, feature)
+    # one row per fold season
+    for r in val.groupBy("season").agg(*aggs).collect():
+        out += [(r["season"], "val", f) + _range_row(r, f) for f in FEATURES]
+
+    pairs = inputs.matchup_rows(spark, source_dir).select(*FEATURES)
+    aggs = [a for fold in folds for f in FEATURES
+            for a in _range_aggs(fold_ops.scaled(f, fold.ranges[f]), f"{fold.season}_{f}")]
+    r = pairs.agg(*aggs).first()
+    out += [(fold.season, "forecast", f) + _range_row(r, f"{fold.season}_{f}")
+            for fold in folds for f in FEATURES]
+    return spark.createDataFrame(out, SCALING_CHECK_SCHEMA)
+
+
 def seed_baseline_backtest(spark: SparkSession, source_dir: str,
                            slope: float = 0.03) -> DataFrame:
     """A fixed rule p = 0.5 - slope * seed_diff, scored like the backtest, plus a mean row."""
