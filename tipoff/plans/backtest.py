@@ -1,9 +1,14 @@
 """Walk-forward backtests and their diagnostics.
 
 A backtest materialises the training rows once (a Parquet table partitioned by
-season in the shared work folder, so each fold reads only its seasons), computes every fold's ranges in one aggregate, fits one
-MLlib model per fold, and scores each fold's held-out season with a single
-projection. Only fold-sized summaries reach the driver.
+season in the shared work folder, so each fold reads only its seasons),
+computes every fold's ranges in one aggregate, fits one MLlib model per fold,
+and scores each fold's held-out season with a single projection. Only
+fold-sized summaries reach the driver.
+
+Besides the model backtests there are comparisons (penalty sweep, per-league
+scores, separate per-league models), checks of the held-out predictions
+(calibration, histograms, seed-pairing history) and of the scaling ranges.
 """
 
 from __future__ import annotations
