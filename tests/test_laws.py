@@ -101,3 +101,45 @@ def test_backtest_laws_and_forecast_range(spark, scratch):
 def test_declared_schema_is_used(spark):
     df = inputs.regular_games(spark, SOURCE)
     assert df.schema["w_team_id"].dataType == schemas.GAME_REPORT["w_team_id"].dataType
+
+
+def test_merge_in_reverse_arrival_order_equals_batch(spark, scratch):
+    """Building the table from the later reports and merging the earlier ones in
+    must still keep every game's earliest report."""
+    cutoff = incremental.default_cutoff(spark, ODD, 0.5)
+    table = f"{scratch}/games"
+    earlier, later = incremental._split(games.game_reports(spark, ODD), cutoff)
+    write_table(games.clean_games(later), table, ["season"])
+    merged = incremental.merge_games(spark, table, earlier)
+    expected = games.clean_games(games.game_reports(spark, ODD))
+    assert_same_rows(_rows(merged), _rows(expected.select(*merged.columns)))
+
+
+def test_merge_replaces_a_game_with_its_earlier_report(spark, scratch):
+    """Hand-made reports (made up for the test): the table holds a game's report
+    from hour 5; the batch brings the same game from hour 1 with another venue,
+    a later copy of a second game, and a new game."""
+    import datetime
+
+    t0 = datetime.datetime(2020, 1, 1)
+
+    def report(day, w, ws, l, ls, loc, hour):
+        return (2020, day, w, ws, l, ls, loc, 0, "M", t0 + datetime.timedelta(hours=hour))
+
+    stored = [report(10, 1, 70, 2, 60, "H", 5), report(11, 3, 80, 4, 75, "A", 2)]
+    batch = [report(10, 1, 70, 2, 60, "N", 1), report(11, 3, 80, 4, 75, "H", 9),
+             report(12, 5, 66, 6, 65, "H", 3)]
+    table = f"{scratch}/games"
+
+    def reports(rows):
+        return (spark.createDataFrame(rows, schemas.INPUTS["regular_games"])
+                .withColumn("game_type", F.lit("regular")))
+
+    write_table(games.clean_games(reports(stored)), table, ["season"])
+    merged = incremental.merge_games(spark, table, reports(batch))
+    got = {r["day_num"]: (r["w_loc"], r["received_at"]) for r in merged.collect()}
+    assert got == {10: ("N", t0 + datetime.timedelta(hours=1)),
+                   11: ("A", t0 + datetime.timedelta(hours=2)),
+                   12: ("H", t0 + datetime.timedelta(hours=3))}
+    expected = games.clean_games(reports(stored + batch))
+    assert_same_rows(_rows(merged), _rows(expected.select(*merged.columns)))

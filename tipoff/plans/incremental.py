@@ -41,20 +41,34 @@ def _split(reports: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     return reports.where(F.col("received_at") < t), reports.where(F.col("received_at") >= t)
 
 
+# The order that picks a game's row among its reports: earliest arrival first,
+# then the remaining fields, as in the clean games rule.
+def _report_order() -> F.Column:
+    return F.struct("received_at", "league", "w_loc", "num_ot")
+
+
 def merge_games(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of reports into the clean games table at ``table`` in place.
 
-    New game keys are inserted; an existing key keeps its row. Bad batch
-    reports go to ``<table>_quarantine`` (replaced per merge). Only seasons
-    with new games are rewritten.
+    Each game keeps the row of its earliest report over the table and the
+    batch: new game keys are inserted, and an existing game is replaced only
+    when the batch holds an earlier report of it. Bad batch reports go to
+    ``<table>_quarantine`` (replaced per merge). The changed rows are staged
+    first (one join of the batch's games with the table's keys), and only
+    seasons with a changed game are rewritten.
     """
     write_table(game_src.bad_reports(batch), f"{table}_quarantine")
     current = spark.read.parquet(table)
-    new = game_src.clean_games(batch).join(current.select(*game_src.GAME_KEY), game_src.GAME_KEY,
-                                           "left_anti")
-    touched = new.select("season").distinct()
+    stored = current.select(*game_src.GAME_KEY, _report_order().alias("_stored"))
+    changes = (game_src.clean_games(batch).join(stored, game_src.GAME_KEY, "left")
+               .where(F.col("_stored").isNull() | (_report_order() < F.col("_stored")))
+               .select(*current.columns))
+    staged_changes = write_table(changes, scratch_path(spark, "games_changes"))
+    changes = spark.read.schema(current.schema).parquet(staged_changes).select(*current.columns)
+    touched = changes.select("season").distinct()
     merged = (current.join(F.broadcast(touched), "season", "left_semi")
-              .unionByName(new.select(*current.columns)))
+              .join(changes.select(*game_src.GAME_KEY), game_src.GAME_KEY, "left_anti")
+              .unionByName(changes))
     staging = write_table(merged, scratch_path(spark, "games_merge"), ["season"])
     write_table(spark.read.schema(current.schema).parquet(staging).select(*current.columns),
                 table, ["season"], dynamic=True)
