@@ -29,6 +29,24 @@ def team_season_features(spark: SparkSession, source_dir: str, out_dir: str | No
     return spark.read.parquet(path).select("season", "team_id", "win_ratio", "gap_avg")
 
 
+def team_season_features_from_csv(spark: SparkSession, results_by_league: dict[str, str | list[str]],
+                                  out_dir: str | None = None) -> DataFrame:
+    """Team-season features from per-league compact results CSV files.
+
+    ``results_by_league`` maps a league code to its results files or folders
+    (header ``Season,DayNum,WTeamID,WScore,LTeamID,LScore,WLoc,NumOT``, in any
+    column order). The files are read with the declared schema, each row
+    tagged with its league, validated and reduced to distinct games exactly as
+    Parquet reports are, and the features are written partitioned by season.
+    """
+    from tipoff.sources.tables import read_compact_results
+
+    reports = read_compact_results(spark, results_by_league).withColumn("game_type", F.lit("regular"))
+    path = write_table(team_stats.team_season_features(game_src.game_keys(reports)),
+                       table_path(spark, "team_season_features_from_csv", out_dir), ["season"])
+    return spark.read.parquet(path).select("season", "team_id", "win_ratio", "gap_avg")
+
+
 def team_season_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` feature rows by season, then team id (a top-k, not a full sort)."""
     return inputs.team_features(spark, source_dir).orderBy("season", "team_id").limit(n)
