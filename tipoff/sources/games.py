@@ -144,7 +144,8 @@ def load_game_results(spark: SparkSession, source_dir: str, out_dir: str | None
     """
     base = table_path(spark, "load_game_results", out_dir)
     reports = game_reports(spark, source_dir)
-    games_path = write_table(clean_games(reports), f"{base}/games", partition_by=["season"])
+    games_path = write_table(clean_games(reports), f"{base}/games", partition_by=["season"],
+                             rebalance=True)
     write_table(bad_reports(reports), f"{base}/games_quarantine", partition_by=["game_type"])
     return spark.read.parquet(games_path).select(*CLEAN_COLUMNS)
 
