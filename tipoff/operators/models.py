@@ -127,13 +127,18 @@ def fit_folds(fit, folds: list[Fold], parallelism: int = 8) -> list[FoldModel]:
     """Fit one model per fold, up to ``parallelism`` fits at a time.
 
     Each fit is its own set of distributed Spark jobs; running a few at once
-    keeps the cluster busy while one fit's driver-side optimiser steps.
+    keeps the cluster busy while one fit's driver-side optimiser steps. The
+    largest folds (the latest seasons, which train on all earlier ones) are
+    started first so that they do not finish last. Models come back in fold
+    order.
     """
     workers = max(1, min(parallelism, len(folds)))
     if workers == 1:
         return [fit(f) for f in folds]
+    order = sorted(range(len(folds)), key=lambda i: -folds[i].n_train)
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(fit, folds))
+        futures = {i: pool.submit(fit, folds[i]) for i in order}
+        return [futures[i].result() for i in range(len(folds))]
 
 
 def by_season(models: list[FoldModel], season_col: str = "season") -> Column:
