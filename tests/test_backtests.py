@@ -243,3 +243,23 @@ def test_scaling_range_check(spark, rows):
                 assert abs(g["min_scaled"] - x.min()) < 1e-12 and abs(g["max_scaled"] - x.max()) < 1e-12
                 expected += 1
     assert len(got) == expected
+
+
+def test_brier_decomposition(spark):
+    val = backtest.validation_predictions(spark, SOURCE).toPandas()
+    got = backtest.brier_decomposition(spark, SOURCE).toPandas().set_index("fold_season")
+    assert sorted(got.index) == sorted(val["fold_season"].unique())
+    for s, part in val.groupby("fold_season"):
+        p, y = part["p"].to_numpy(float), part["win_a"].to_numpy(float)
+        d = np.minimum(np.floor(p * 10).astype(int), 9)
+        o = y.mean()
+        rel = sum((d == k).sum() * (p[d == k].mean() - y[d == k].mean()) ** 2 for k in set(d)) / len(p)
+        res = sum((d == k).sum() * (y[d == k].mean() - o) ** 2 for k in set(d)) / len(p)
+        g = got.loc[s]
+        assert g["n_val"] == len(p)
+        assert abs(g["brier_raw"] - np.mean((y - p) ** 2)) < 1e-12
+        assert abs(g["reliability"] - rel) < 1e-12
+        assert abs(g["resolution"] - res) < 1e-12
+        assert abs(g["uncertainty"] - o * (1 - o)) < 1e-12
+        assert abs(g["brier_raw"] - (g["reliability"] - g["resolution"] + g["uncertainty"]
+                                     + g["within_bin"])) < 1e-12

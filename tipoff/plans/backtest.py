@@ -232,6 +232,43 @@ def calibration_table(spark: SparkSession, source_dir: str) -> DataFrame:
         "fold_season", "decile", "rows", "mean_pred", "win_rate", "gap")
 
 
+def brier_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Murphy decomposition of each fold's raw Brier score over probability deciles.
+
+    With the logistic backtest's validation rows binned by decile of the raw
+    probability p (as in ``calibration_table``), n_k rows, mean prediction
+    p_k and win rate o_k per decile and o the fold's win rate:
+    ``reliability`` = sum n_k (p_k - o_k)^2 / n, ``resolution`` =
+    sum n_k (o_k - o)^2 / n and ``uncertainty`` = o (1 - o). ``brier_raw`` is
+    the plain mean of (win_a - p)^2; it equals reliability - resolution +
+    uncertainty up to the spread of p within deciles, reported as
+    ``within_bin``.
+
+    Two chained aggregates: per (fold, decile), then per fold from those rows
+    (resolution as sum n_k o_k^2 / n - o^2), so no join is needed.
+    """
+    bt = run_backtest(training_rows(spark, source_dir), "logistic")
+    val = validation_frame(bt, ("win_a",))
+    decile = F.least(F.floor(F.col("p") * 10).cast("int"), F.lit(9))
+    y = F.col("win_a").cast("double")
+    bins = val.groupBy("fold_season", decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("p_k"), F.avg(y).alias("o_k"),
+        F.sum(F.pow(y - F.col("p"), 2)).alias("sq_err"))
+    n = F.sum("n")
+    o = F.sum(F.col("n") * F.col("o_k")) / n
+    folds = bins.groupBy("fold_season").agg(
+        n.alias("n_val"), o.alias("win_rate"),
+        (F.sum(F.col("sq_err")) / n).alias("brier_raw"),
+        (F.sum(F.col("n") * F.pow(F.col("p_k") - F.col("o_k"), 2)) / n).alias("reliability"),
+        (F.sum(F.col("n") * F.pow(F.col("o_k"), 2)) / n).alias("o_k_sq"))
+    return folds.select(
+        "fold_season", "n_val", "brier_raw", "reliability",
+        (F.col("o_k_sq") - F.pow(F.col("win_rate"), 2)).alias("resolution"),
+        (F.col("win_rate") * (F.lit(1.0) - F.col("win_rate"))).alias("uncertainty"),
+        (F.col("brier_raw") - F.col("reliability") + F.col("o_k_sq") - F.pow(F.col("win_rate"), 2)
+         - F.col("win_rate") * (F.lit(1.0) - F.col("win_rate"))).alias("within_bin"))
+
+
 def backtest_by_league(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pooled logistic backtest's fold scores split by the league of team A.
 
