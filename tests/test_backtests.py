@@ -263,3 +263,22 @@ def test_brier_decomposition(spark):
         assert abs(g["uncertainty"] - o * (1 - o)) < 1e-12
         assert abs(g["brier_raw"] - (g["reliability"] - g["resolution"] + g["uncertainty"]
                                      + g["within_bin"])) < 1e-12
+
+
+def test_log_loss_backtest(spark, brute):
+    got = backtest.log_loss_backtest(spark, SOURCE).toPandas().set_index("fold_season")
+    eps = backtest.LOG_LOSS_EPS
+    assert sorted(got.index) == sorted(brute["logistic"])
+    for s, fold in brute["logistic"].items():
+        y = fold["val"]["win_a"].to_numpy(float)
+
+        def loss(x):
+            x = np.clip(x, eps, 1 - eps)
+            return float(np.mean(-(y * np.log(x) + (1 - y) * np.log(1 - x))))
+
+        g = got.loc[s]
+        assert g["n_val"] == fold["n_val"]
+        assert abs(g["log_loss"] - loss(fold["p"])) < 1e-4
+        assert abs(g["log_loss_stretched"] - loss(_stretch(fold["p"]))) < 1e-3 * max(1.0, loss(_stretch(fold["p"])))
+        assert abs(g["brier_raw"] - fold["brier_raw"]) < 1e-4
+        assert abs(g["score"] - fold["score"]) < 1e-4

@@ -232,6 +232,32 @@ def calibration_table(spark: SparkSession, source_dir: str) -> DataFrame:
         "fold_season", "decile", "rows", "mean_pred", "win_rate", "gap")
 
 
+# Probabilities are kept this far from 0 and 1 before taking logarithms.
+LOG_LOSS_EPS = 1e-15
+
+
+def log_loss_backtest(spark: SparkSession, source_dir: str, eps: float = LOG_LOSS_EPS) -> DataFrame:
+    """Per fold of the logistic backtest: mean log loss of the raw probability p
+    and of the stretched q, each clipped to [eps, 1 - eps] first, next to the
+    Brier scores of the same rows. The stretch maps each fold's extreme
+    predictions to exactly 0 and 1, and one of those on the wrong side costs
+    -log(eps), so the stretch can cost much more in log loss than in Brier
+    score."""
+    bt = run_backtest(training_rows(spark, source_dir), "logistic")
+    val = evaluation.stretched(validation_frame(bt, ("win_a",)), "p", ["fold_season"])
+    y = F.col("win_a").cast("double")
+
+    def loss(c: str) -> Column:
+        x = F.least(F.greatest(F.col(c), F.lit(eps)), F.lit(1.0 - eps))
+        return -(y * F.log(x) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - x))
+
+    return val.groupBy("fold_season").agg(
+        F.count(F.lit(1)).alias("n_val"), F.avg(loss("p")).alias("log_loss"),
+        F.avg(loss("q")).alias("log_loss_stretched"),
+        F.avg(F.pow(y - F.col("p"), 2)).alias("brier_raw"),
+        F.avg(F.pow(y - F.col("q"), 2)).alias("score"))
+
+
 def brier_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Murphy decomposition of each fold's raw Brier score over probability deciles.
 
