@@ -24,7 +24,7 @@ are converted to MLlib's parameterisation here:
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -123,7 +123,8 @@ def fit_least_squares(rows: DataFrame, fold: Fold, features: tuple[str, ...],
                      tuple(float(w) for w in model.coefficients))
 
 
-def fit_folds(fit, folds: list[Fold], parallelism: int = 8) -> list[FoldModel]:
+def fit_folds(fit, folds: list[Fold], parallelism: int = 8,
+              max_rows_in_flight: int | None = None) -> list[FoldModel]:
     """Fit one model per fold, up to ``parallelism`` fits at a time.
 
     Each fit is its own set of distributed Spark jobs; running a few at once
@@ -131,14 +132,40 @@ def fit_folds(fit, folds: list[Fold], parallelism: int = 8) -> list[FoldModel]:
     largest folds (the latest seasons, which train on all earlier ones) are
     started first so that they do not finish last. Models come back in fold
     order.
+
+    Every running fit caches its own scaled training rows. With
+    ``max_rows_in_flight`` a fold starts only while the training rows of the
+    running fits plus its own stay within that budget (one fit always runs),
+    which bounds the cached total when folds are large.
     """
     workers = max(1, min(parallelism, len(folds)))
     if workers == 1:
         return [fit(f) for f in folds]
     order = sorted(range(len(folds)), key=lambda i: -folds[i].n_train)
+    if max_rows_in_flight is None:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {i: pool.submit(fit, folds[i]) for i in order}
+            return [futures[i].result() for i in range(len(folds))]
+
+    results: dict[int, FoldModel] = {}
+    pending = list(order)
+    running: dict = {}
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {i: pool.submit(fit, folds[i]) for i in order}
-        return [futures[i].result() for i in range(len(folds))]
+        while pending or running:
+            in_flight = sum(folds[i].n_train for i in running.values())
+            started = False
+            for i in list(pending):
+                fits_budget = in_flight + folds[i].n_train <= max_rows_in_flight
+                if len(running) < workers and (not running or fits_budget):
+                    running[pool.submit(fit, folds[i])] = i
+                    in_flight += folds[i].n_train
+                    pending.remove(i)
+                    started = True
+            if not started or not pending:
+                done, _ = wait(list(running), return_when=FIRST_COMPLETED)
+                for future in done:
+                    results[running.pop(future)] = future.result()
+    return [results[i] for i in range(len(folds))]
 
 
 def by_season(models: list[FoldModel], season_col: str = "season") -> Column:
