@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                dynamic: bool = False, rebalance: bool = False) -> str:
+                dynamic: bool = False, rebalance: bool = True) -> str:
     """Write ``df`` as Parquet at ``path``, replacing what is there.
 
     With ``dynamic`` only the partitions present in ``df`` are replaced, which is
     how a batch of changed seasons is merged in place.
 
-    ``rebalance`` (for large tables partitioned by a column) adds a rebalance
-    on the partition columns before writing: AQE then gives each writing task
-    rows of few partition values, splitting large values and merging small
-    ones to its advisory size, so every task writes a few full files instead
-    of one small file per partition value. It costs one shuffle of the rows.
+    With ``partition_by``, ``rebalance`` (the default) adds a rebalance on the
+    partition columns before writing: AQE then gives each writing task rows
+    of few partition values, splitting large values and merging small ones to
+    its advisory size, so every task writes a few full files instead of one
+    small file per partition value. It costs one shuffle of the rows written.
     """
     if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)
