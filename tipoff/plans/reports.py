@@ -46,25 +46,25 @@ def game_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each report is checked for every reason, so one report can count under
     several. 'repeat' counts good reports beyond the first of their game.
+
+    One scan: reports are aggregated per game key (reason counts and good
+    copies, combined map-side), then per game type and season, and the
+    counts are unpivoted to one row per reason that occurs.
     """
     reports = game_src.game_reports(spark, source_dir)
     flags = game_src.reason_flags(reports)
     reasons = ["null_field", "same_team", "score_order", "bad_league", "odd_league_text"]
-    flagged = reports.select(
-        "game_type", "season",
-        F.explode(F.filter(F.array(*[F.when(flags[r], F.lit(r)) for r in reasons]),
-                           lambda x: x.isNotNull())).alias("reason"))
-    flag_counts = flagged.groupBy("game_type", "season", "reason").agg(
-        F.count(F.lit(1)).alias("reports"))
-    per_game = game_src.good_reports(reports).groupBy(*game_src.GAME_KEY).agg(
-        F.count(F.lit(1)).alias("copies"))
-    repeats = (
-        per_game.where(F.col("copies") > 1)
-        .groupBy("game_type", "season")
-        .agg(F.sum(F.col("copies") - 1).alias("reports"))
-        .select("game_type", "season", F.lit("repeat").alias("reason"), "reports")
-    )
-    return flag_counts.unionByName(repeats).select("game_type", "season", "reason", "reports")
+    per_key = reports.groupBy(*game_src.GAME_KEY).agg(
+        *[F.count(F.when(flags[r], 1)).alias(r) for r in reasons],
+        F.count(F.when(~game_src.is_bad(reports), 1)).alias("copies"))
+    per_season = per_key.groupBy("game_type", "season").agg(
+        *[F.sum(r).alias(r) for r in reasons],
+        F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("repeat"))
+    counts = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("reports"))
+                       for r in reasons + ["repeat"]])
+    return (per_season.select("game_type", "season", F.inline(counts))
+            .where(F.col("reports") > 0)
+            .select("game_type", "season", "reason", F.col("reports").cast("bigint").alias("reports")))
 
 
 def _report_delays(spark: SparkSession, source_dir: str) -> DataFrame:
