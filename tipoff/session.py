@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBDIR = "tipoff"
 
+# Target size of a shuffle partition and of a written file.
+ADVISORY_PARTITION_BYTES = 128 * 1024 * 1024
+
 
 def build_session(app_name: str = "tipoff", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -41,6 +44,9 @@ def build_session(app_name: str = "tipoff", master: str | None = None,
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # AQE's target partition size: coalescing, skew splits and rebalanced
+        # writes aim at it, so written files come out near this size.
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(ADVISORY_PARTITION_BYTES))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -191,7 +197,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def size_shuffle_partitions(spark: SparkSession, paths: list[str],
-                            bytes_per_partition: int = 128 * 1024 * 1024,
+                            bytes_per_partition: int = ADVISORY_PARTITION_BYTES,
                             floor: int | None = None) -> int:
     """Set ``spark.sql.shuffle.partitions`` to about one per ``bytes_per_partition``
     of input and return it.
