@@ -120,6 +120,9 @@ def cut_lineage(df: DataFrame, name: str = "rows", partition_by: list[str] | Non
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if partition_by:
+        # a few full files per partition value rather than one per writing task
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
