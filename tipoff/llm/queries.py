@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import (decontaminate, exact_dedup, packing, quality, secret_scan, shard_shuffle,
-                        token_shards, toxicity)
+from tipoff.llm import (decontaminate, exact_dedup, near_dedup, packing, page_text, quality, secret_scan,
+                        shard_shuffle, token_shards, toxicity)
 from tipoff.llm.tokens import read_tokenizer
 from tipoff.session import cut_lineage, scratch_path
 
@@ -54,6 +54,11 @@ def equal_text_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.group_equal_texts(_table(spark, source_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates."""
+    return near_dedup.group_near_duplicates(_table(spark, source_dir, "documents"))
+
+
 def token_files(spark: SparkSession, source_dir: str, end_id: int = 2) -> DataFrame:
     """Place, length and checksum of every document's token ids, read back from the shard files."""
     files = token_shards.write_token_shards(_table(spark, source_dir, "documents"),
@@ -92,3 +97,9 @@ def shuffled_shards(spark: SparkSession, source_dir: str, shards: int = 24, seed
     return shard_shuffle.with_slots(rows, written).select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"),
         shard_shuffle.shard_of(F.col("doc_id"), shards + 1, seed).alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = page_text.extract_text(_table(spark, source_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
