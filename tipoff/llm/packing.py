@@ -5,7 +5,6 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,15 +87,16 @@ def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
     pieces = pieces.select("id", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(largest)).alias("size"))
     groups = int((lengths.agg(F.sum("n_tokens")).first()[0] or 0) // group_tokens) + 1
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "id", "start"], ascending=[False, True, True], ignore_index=True)
-        placed = best_fit(rows["size"].tolist(), capacities, sequence_cost)
-        bins = pd.DataFrame(placed, columns=["bin", "offset", "capacity"])
-        return pd.concat([rows, bins], axis=1)[["group", "bin", "capacity", "offset", "id", "start", "size"]]
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("size", "descending"), ("id", "ascending"), ("start", "ascending")])
+        places = best_fit(rows["size"].to_pylist(), capacities, sequence_cost)
+        for i, name in enumerate(("bin", "offset", "capacity")):
+            rows = rows.append_column(name, pa.array([p[i] for p in places], pa.int32()))
+        return rows.select(["group", "bin", "capacity", "offset", "id", "start", "size"])
 
     placed = (pieces.withColumn("group", F.pmod(F.xxhash64("id", "start"), F.lit(groups)).cast("int"))
               .repartition("group").groupBy("group")
-              .applyInPandas(pack, "group int, bin int, capacity int, offset int, id long, start long, size long"))
+              .applyInArrow(pack, "group int, bin int, capacity int, offset int, id long, start long, size long"))
     return (placed.groupBy("group", "bin", "capacity")
             .agg(F.array_sort(F.collect_list(F.struct("offset", "id", "start", "size"))).alias("p"))
             .select((F.col("group").cast("long") * 2 ** 32 + F.col("bin")).alias("sequence_id"), "capacity",

@@ -62,7 +62,7 @@ class TextEncoder:
         pieces = [None if t and _OTHER_SPACES.search(t) else (t or "").split(" ") for t in texts]
         whole = iter(self._encode([t for t, p in zip(texts, pieces) if p is None]))
         firsts = iter(self._encode([p[0] for p in pieces if p is not None]))
-        new = list({x for p in pieces if p is not None for x in p[1:]}.difference(known))
+        new = list(set().union(*(p[1:] for p in pieces if p is not None)).difference(known))
         known.update(zip(new, self._encode([" " + x for x in new])))
         return [next(whole) if p is None else next(firsts) + b"".join(map(known.__getitem__, p[1:]))
                 for p in pieces]
