@@ -1,5 +1,4 @@
-"""Scheduling of concurrent fold fits: order of results, largest first, and the
-bound on training rows in flight. The fit is a stand-in that sleeps."""
+"""Scheduling of concurrent fold fits: order of results, and largest first. The fit is a stand-in that sleeps."""
 
 from __future__ import annotations
 
@@ -39,20 +38,3 @@ def test_results_in_fold_order_and_largest_first():
     rec = _Recorder()
     assert fit_folds(rec.fit, folds, parallelism=8) == [2000, 2001, 2002, 2003]
     assert rec.started[0] == 2001
-
-
-def test_rows_in_flight_stay_within_budget():
-    folds = _folds([100, 400, 300, 200, 250])
-    rec = _Recorder()
-    assert fit_folds(rec.fit, folds, parallelism=8, max_rows_in_flight=500) == [
-        2000, 2001, 2002, 2003, 2004]
-    assert rec.peak_rows <= 500
-    assert sorted(rec.started) == [2000, 2001, 2002, 2003, 2004]
-
-
-def test_a_fold_over_budget_runs_alone():
-    folds = _folds([900, 100, 100])
-    rec = _Recorder()
-    assert fit_folds(rec.fit, folds, parallelism=8, max_rows_in_flight=500) == [2000, 2001, 2002]
-    assert rec.started[0] == 2000
-    assert rec.peak_rows <= 900

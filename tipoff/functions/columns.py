@@ -24,9 +24,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def league_code(c: str | Column) -> Column:
     """League text trimmed and upper-cased (``' w'`` becomes ``'W'``)."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trimmed(c))
 
 
 def seed_number(c: str | Column, what: str = "seed") -> Column:
@@ -51,7 +56,7 @@ def seed_digits(c: str | Column) -> Column:
 
 def seed_code(c: str | Column) -> Column:
     """A seed code trimmed and upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trimmed(c))
 
 
 def seed_code_ok(c: str | Column) -> Column:
@@ -106,3 +111,8 @@ def require_not_null(c: str | Column, message: str) -> Column:
     """``c`` itself, failing the job with ``message`` where it is null."""
     x = _col(c)
     return F.when(x.isNull(), F.raise_error(F.lit(message))).otherwise(x)
+
+
+def midnight_micros(date: str | Column) -> Column:
+    """Microseconds from 1970 to a date's midnight in UTC, whatever the session's time zone."""
+    return F.unix_date(_col(date)).cast("bigint") * F.lit(86_400_000_000)

@@ -25,7 +25,7 @@ def with_group_range(df: DataFrame, value: str, groups: list[str], prefix: str =
     """Add ``<prefix>lo`` and ``<prefix>hi``: min and max of ``value`` within each group."""
     if ranges is None:
         ranges = group_ranges(df, value, groups, prefix)
-    return df.join(F.broadcast(ranges), groups, "inner")
+    return df.join(ranges, groups, "inner")
 
 
 def stretched(df: DataFrame, value: str, groups: list[str], out: str = "q",

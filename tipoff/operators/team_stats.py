@@ -55,17 +55,6 @@ def team_season_features(games: DataFrame) -> DataFrame:
     )
 
 
-def features_from_record(record: DataFrame) -> DataFrame:
-    """Win ratio and mean margin from the record columns."""
-    games = F.col("wins") + F.col("losses")
-    return record.select(
-        "season", "team_id",
-        (F.col("wins") / games).alias("win_ratio"),
-        ((F.col("wins") * F.col("mean_win_gap") - F.col("losses") * F.col("mean_loss_gap"))
-         / games).alias("gap_avg"),
-    )
-
-
 def team_game_log(games: DataFrame) -> DataFrame:
     """Every game from each side: opponent, points, margin, result and venue."""
     flip = F.when(F.col("w_loc") == "H", "A").when(F.col("w_loc") == "A", "H").when(

@@ -52,14 +52,12 @@ def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_backtest(rows: DataFrame, kind: str = "logistic", features: tuple[str, ...] = FEATURES,
                  c: float = 1.0, alpha: float = 1.0, l1_ratio: float = 0.5,
-                 parallelism: int = 8, folds: list[Fold] | None = None,
-                 max_rows_in_flight: int | None = None) -> Backtest:
+                 parallelism: int = 8, folds: list[Fold] | None = None) -> Backtest:
     """Fit one model per fold of ``rows``.
 
     ``kind`` is 'logistic' (win probability, inverse penalty ``c``),
     'elastic_net' (margin, ``alpha`` and ``l1_ratio``) or 'ols' (margin, no
-    penalty). ``parallelism`` and ``max_rows_in_flight`` bound how many fits,
-    and how many cached training rows, run at once.
+    penalty). ``parallelism`` bounds how many fits run at once.
     """
     folds = folds or fold_ops.compute_folds(rows, features)
     if kind == "logistic":
@@ -73,7 +71,7 @@ def run_backtest(rows: DataFrame, kind: str = "logistic", features: tuple[str, .
             return model_ops.fit_least_squares(rows, f, features)
     else:
         raise ValueError(f"unknown model kind {kind!r}; use 'logistic', 'elastic_net' or 'ols'")
-    fitted = model_ops.fit_folds(fit, folds, parallelism, max_rows_in_flight)
+    fitted = model_ops.fit_folds(fit, folds, parallelism)
     return Backtest(rows, folds, fitted, model_ops.LOGISTIC if kind == "logistic" else model_ops.LINEAR)
 
 

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff import schemas
 from tipoff.operators import team_stats
 from tipoff.operators import pairs as pair_ops
 from tipoff.operators.folds import FeatureRange, Fold
@@ -24,10 +25,10 @@ from tipoff.operators.models import FoldModel
 from tipoff.plans import inputs
 from tipoff.plans.backtest import run_backtest, training_rows
 from tipoff.plans.forecast import probability_forecast
-from tipoff.session import scratch_path, table_path
+from tipoff.session import path_exists, scratch_path, table_path
 from tipoff.sources import games as game_src
 from tipoff.sources import seeds as seed_src
-from tipoff.sources.sinks import write_table
+from tipoff.sources.sinks import finish_replacement, replace_rows, write_forecast_csv, write_table
 
 
 def default_cutoff(spark: SparkSession, source_dir: str, share: float = 0.8) -> datetime:
@@ -52,27 +53,37 @@ def merge_games(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
 
     Each game keeps the row of its earliest report over the table and the
     batch: new game keys are inserted, and an existing game is replaced only
-    when the batch holds an earlier report of it. Bad batch reports go to
-    ``<table>_quarantine`` (replaced per merge). The changed rows are staged
-    first (one join of the batch's games with the table's keys), and only
-    seasons with a changed game are rewritten.
+    when the batch holds an earlier report of it. Bad batch reports are added to
+    ``<table>_quarantine``, each once however often a merge is repeated. Only
+    the batch's seasons are read, and only seasons with a changed game are
+    rewritten; a merge that was stopped is finished by the next one.
     """
-    write_table(game_src.bad_reports(batch), f"{table}_quarantine")
-    current = spark.read.parquet(table)
+    bad = game_src.bad_reports(batch)
+    quarantine = f"{table}_quarantine"
+    if path_exists(spark, quarantine):
+        bad = bad.exceptAll(spark.read.schema(bad.schema).parquet(quarantine).select(*bad.columns))
+    staged_bad = write_table(bad, scratch_path(spark, "bad_reports"))
+    spark.read.schema(bad.schema).parquet(staged_bad).write.mode("append").parquet(quarantine)
+
+    finish_replacement(spark, table, schemas.CLEAN_GAME, ["season"])
+    current = spark.read.schema(schemas.CLEAN_GAME).parquet(table).select(*game_src.CLEAN_COLUMNS)
+    current = current.where(F.col("season").isin(_seasons(batch)))
     stored = current.select(*game_src.GAME_KEY, _report_order().alias("_stored"))
     changes = (game_src.clean_games(batch).join(stored, game_src.GAME_KEY, "left")
                .where(F.col("_stored").isNull() | (_report_order() < F.col("_stored")))
                .select(*current.columns))
     staged_changes = write_table(changes, scratch_path(spark, "games_changes"))
-    changes = spark.read.schema(current.schema).parquet(staged_changes).select(*current.columns)
-    touched = changes.select("season").distinct()
-    merged = (current.join(F.broadcast(touched), "season", "left_semi")
+    changes = spark.read.schema(schemas.CLEAN_GAME).parquet(staged_changes).select(*current.columns)
+    merged = (current.where(F.col("season").isin(_seasons(changes)))
               .join(changes.select(*game_src.GAME_KEY), game_src.GAME_KEY, "left_anti")
               .unionByName(changes))
-    staging = write_table(merged, scratch_path(spark, "games_merge"), ["season"])
-    write_table(spark.read.schema(current.schema).parquet(staging).select(*current.columns),
-                table, ["season"], dynamic=True)
-    return spark.read.parquet(table).select(*game_src.CLEAN_COLUMNS)
+    replace_rows(merged, table, ["season"])
+    return spark.read.schema(schemas.CLEAN_GAME).parquet(table).select(*game_src.CLEAN_COLUMNS)
+
+
+def _seasons(rows: DataFrame) -> list[int]:
+    """The seasons in ``rows``: a few values of the calendar."""
+    return [r["season"] for r in rows.select("season").distinct().collect()]
 
 
 def upsert_game_results(spark: SparkSession, source_dir: str, cutoff=None,
@@ -96,36 +107,34 @@ def merge_features(spark: SparkSession, table: str, games_table: str, batch: Dat
     replace their rows; new team-seasons are inserted; the rest stay as they
     are. Only seasons with a new game are rewritten.
     """
-    known = spark.read.parquet(games_table)
-    new_games = game_src.game_keys(batch).join(known, game_src.GAME_KEY, "left_anti")
-    staged_games = write_table(new_games, scratch_path(spark, "new_games"))
-    new_games = spark.read.schema(known.schema).parquet(staged_games)
-    touched = team_stats.team_sides(new_games).select("season", "team_id").distinct()
-    seasons = touched.select("season").distinct()
-    all_games = known.unionByName(new_games.select(*known.columns))
-    # Aggregate the touched seasons first (map-side partial aggregation folds
-    # hot teams), then keep the touched team-seasons: the join sees one row
-    # per team-season, never the raw games of a hot team.
-    recomputed = (team_stats.team_season_features(
-        all_games.join(F.broadcast(seasons), "season", "left_semi"))
-        .join(touched, ["season", "team_id"], "left_semi"))
-    current = spark.read.parquet(table)
-    kept = (current.join(F.broadcast(seasons), "season", "left_semi")
-            .join(touched, ["season", "team_id"], "left_anti"))
-    merged = kept.unionByName(recomputed.select(*current.columns))
-    staging = write_table(merged, scratch_path(spark, "features_merge"), ["season"])
-    write_table(spark.read.schema(current.schema).parquet(staging).select(*current.columns),
-                table, ["season"], dynamic=True)
-    _append_games(spark, games_table, staged_games)
-    return spark.read.parquet(table).select("season", "team_id", "win_ratio", "gap_avg")
-
-
-def _append_games(spark: SparkSession, games_table: str, staged: str) -> None:
-    """Add newly seen game keys to the key table, skipping keys already there."""
-    current = spark.read.parquet(games_table)
-    new = spark.read.schema(current.schema).parquet(staged).join(current, game_src.GAME_KEY,
-                                                                 "left_anti")
-    new.select(*current.columns).write.mode("append").parquet(games_table)
+    finish_replacement(spark, table, schemas.TEAM_FEATURES, ["season"])
+    keys = game_src.game_keys(batch)
+    known = spark.read.schema(keys.schema).parquet(games_table).select(*keys.columns)
+    batch_seasons = F.col("season").isin(_seasons(batch))
+    staged = write_table(keys.join(known.where(batch_seasons), game_src.GAME_KEY, "left_anti"),
+                         scratch_path(spark, "new_games"))
+    new_games = spark.read.schema(keys.schema).parquet(staged).select(*keys.columns)
+    # Recompute every team of the batch's seasons that has a game in the batch, new or
+    # not: a merge that stopped after storing the games is then completed. Seasons are
+    # aggregated first, so the join sees one row per team-season.
+    touched = team_stats.team_sides(keys).select("season", "team_id").distinct()
+    games = known.where(batch_seasons).unionByName(new_games)
+    recomputed = team_stats.team_season_features(games).join(touched, ["season", "team_id"], "left_semi")
+    current = spark.read.schema(schemas.TEAM_FEATURES).parquet(table).where(batch_seasons)
+    kept = current.join(touched, ["season", "team_id"], "left_anti")
+    columns = schemas.TEAM_FEATURES.names
+    replace_rows(kept.select(*columns).unionByName(recomputed.select(*columns)), table, ["season"])
+    new_games.write.mode("append").partitionBy("season").parquet(games_table)
+    return spark.read.schema(schemas.TEAM_FEATURES).parquet(table).select(*schemas.TEAM_FEATURES.names)
+
+
+def _store_features(spark: SparkSession, reports: DataFrame, base: str) -> str:
+    """Write the reports' distinct games and team features; returns the path of the games."""
+    games = game_src.game_keys(reports)
+    path = write_table(games, f"{base}/game_keys", ["season"])
+    write_table(team_stats.team_season_features(spark.read.schema(games.schema).parquet(path)),
+                f"{base}/features", ["season"])
+    return path
 
 
 def upsert_team_season_features(spark: SparkSession, source_dir: str, cutoff=None,
@@ -137,9 +146,7 @@ def upsert_team_season_features(spark: SparkSession, source_dir: str, cutoff=Non
     cutoff = cutoff or default_cutoff(spark, source_dir)
     base = table_path(spark, "upsert_team_season_features", out_dir)
     earlier, later = _split(game_src.regular_reports(spark, source_dir), cutoff)
-    keys = write_table(game_src.game_keys(earlier), f"{base}/game_keys")
-    write_table(team_stats.team_season_features(spark.read.parquet(keys)),
-                f"{base}/features", ["season"])
+    keys = _store_features(spark, earlier, base)
     return merge_features(spark, f"{base}/features", keys, later)
 
 
@@ -194,9 +201,8 @@ def incremental_forecast_refresh(spark: SparkSession, source_dir: str, cutoff=No
     fold_models = load_fold_models(spark, model_path)
 
     earlier, later = _split(game_src.regular_reports(spark, source_dir), cutoff)
-    keys = write_table(game_src.game_keys(earlier), f"{base}/game_keys")
-    features_table = write_table(team_stats.team_season_features(spark.read.parquet(keys)),
-                                 f"{base}/features", ["season"])
+    keys = _store_features(spark, earlier, base)
+    features_table = f"{base}/features"
     seeds = seed_src.raw_seeds(spark, source_dir)
     pairs = inputs.parsed_matchups(spark, source_dir)
 
@@ -204,13 +210,14 @@ def incremental_forecast_refresh(spark: SparkSession, source_dir: str, cutoff=No
         rows = pair_ops.matchup_features(pair_rows, seeds, features, require_features=False)
         return probability_forecast(rows, fold_models)
 
-    snapshot = write_table(score(pairs, spark.read.parquet(features_table)), f"{base}/forecast")
+    first = spark.read.schema(schemas.TEAM_FEATURES).parquet(features_table)
+    snapshot = write_table(score(pairs, first), f"{base}/forecast")
 
-    old = spark.read.parquet(features_table)
+    old = spark.read.schema(schemas.TEAM_FEATURES).parquet(features_table)
     old_snapshot = write_table(old, scratch_path(spark, "features_before"))
     merge_features(spark, features_table, keys, later)
-    new = spark.read.parquet(features_table)
-    changed = (new.join(spark.read.parquet(old_snapshot).withColumnsRenamed(
+    new = spark.read.schema(schemas.TEAM_FEATURES).parquet(features_table)
+    changed = (new.join(spark.read.schema(schemas.TEAM_FEATURES).parquet(old_snapshot).withColumnsRenamed(
         {"win_ratio": "old_ratio", "gap_avg": "old_gap"}), ["season", "team_id"], "left")
         .where(~F.col("win_ratio").eqNullSafe(F.col("old_ratio"))
                | ~F.col("gap_avg").eqNullSafe(F.col("old_gap")))
@@ -227,3 +234,40 @@ def incremental_forecast_refresh(spark: SparkSession, source_dir: str, cutoff=No
     current = spark.read.parquet(snapshot)
     return (current.join(updates.select("id"), "id", "left_anti").unionByName(updates)
             .select("id", "pred"))
+
+
+def train_fold_models(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the forecast's fold models and store all that scoring needs.
+
+    ``out_dir`` must be a new folder, so no training can harm models stored
+    before. Returns the rows read back: each feature's scaling range and weight
+    per fold, and the fold's intercept.
+    """
+    path = table_path(spark, "train_fold_models", out_dir)
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; store each training in a new folder")
+    store_fold_models(spark, run_backtest(training_rows(spark, source_dir)).models, path)
+    return spark.read.parquet(path).select("fold_season", "feature", "lo", "hi", "coefficient")
+
+
+def forecast_with_stored_models(spark: SparkSession, source_dir: str, models_dir: str | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """Score all pairs on the games known now with models stored by ``train_fold_models``.
+
+    Nothing is trained and no tournament game is read, unless ``models_dir`` is
+    missing: then a training comes first. Missing or incomplete models fail the
+    job. Writes the forecast as CSV with header ``ID,pred``.
+    """
+    if models_dir is None:
+        models_dir = table_path(spark, "train_fold_models")
+        train_fold_models(spark, source_dir, models_dir)
+    try:
+        models = load_fold_models(spark, models_dir)
+    except KeyError as missing:
+        raise ValueError(f"stored models in {models_dir} lack {missing}") from missing
+    if not models:
+        raise ValueError(f"no stored models in {models_dir}")
+    forecast = probability_forecast(inputs.matchup_rows(spark, source_dir), models)
+    path = write_forecast_csv(forecast, table_path(spark, "forecast_with_stored_models", out_dir))
+    return (spark.read.option("header", True).schema("ID string, pred double").csv(path)
+            .select(F.col("ID").alias("id"), "pred"))

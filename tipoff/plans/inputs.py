@@ -44,9 +44,16 @@ def parsed_matchups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def matchup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine model inputs of every distinct pair to forecast."""
-    return pairs.matchup_features(
-        parsed_matchups(spark, source_dir), seeds.raw_seeds(spark, source_dir),
-        team_features(spark, source_dir))
+    found = parsed_matchups(spark, source_dir)
+    return pairs.matchup_features(found, seeds.raw_seeds(spark, source_dir),
+                                  features_of_seasons(spark, source_dir, found))
+
+
+def features_of_seasons(spark: SparkSession, source_dir: str, matchups: DataFrame) -> DataFrame:
+    """Team features of the pairs' seasons only; the filter reaches the scan of the games."""
+    wanted = [row["season"] for row in matchups.select("season").distinct().collect()]
+    reports = games.regular_reports(spark, source_dir).where(F.col("season").isin(wanted))
+    return team_stats.team_season_features(games.game_keys(reports))
 
 
 def teams(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,6 +68,3 @@ def ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "seasons")
 
-
-def team_leagues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return teams(spark, source_dir).select("team_id", F.col("league").alias("team_league"))

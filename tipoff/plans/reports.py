@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipoff.functions import league_code, matchup_part, matchup_parts_ok, seed_digits
+from tipoff.functions.columns import midnight_micros
 from tipoff.plans import inputs
 from tipoff.sources import games as game_src
 from tipoff.sources import matchups as matchup_src
 from tipoff.sources import seeds as seed_src
-from tipoff.session import ship_package
 from tipoff.sources.tables import read_table
 
 # Minimum delay, in hours after midnight of the game date, for a late report.
@@ -70,8 +70,8 @@ def game_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def _report_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw regular reports with a day and a known season, with their delay in whole hours."""
     reports = read_table(spark, source_dir, "regular_games").where(F.col("day_num").isNotNull())
-    midnight = F.to_timestamp(F.date_add("day_zero", F.col("day_num")))
-    delay = F.floor((F.unix_micros("received_at") - F.unix_micros(midnight)) / F.lit(MICROS_PER_HOUR))
+    delay = F.floor((F.unix_micros("received_at") - midnight_micros(F.date_add("day_zero", F.col("day_num"))))
+                    / F.lit(MICROS_PER_HOUR))
     return reports.join(_seasons(spark, source_dir), "season", "inner").withColumn(
         "delay_hours", delay.cast("bigint"))
 
@@ -290,21 +290,19 @@ def season_margin_quantiles(spark: SparkSession, source_dir: str, accuracy: int
         F.col("q")[1].cast("int").alias("p50"), F.col("q")[2].cast("int").alias("p90"))
 
 
-def approx_opponent_breadth(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per team and season: games played and an estimate of distinct opponents.
+def approx_opponent_breadth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and season: games played and distinct opponents.
 
-    A HyperLogLog sketch per group (``approx_count_distinct``), merged map-side;
-    its size is fixed by ``rsd``, however many opponents a hot team meets. The
-    default relative standard error of 1% keeps estimates within 5% of the
-    exact count (five standard errors).
+    Games are first counted per pair of teams, which folds each pair before the
+    shuffle; the count is exact and smaller than a sketch per team would be.
     """
     games = inputs.regular_games(spark, source_dir)
     sides = games.select("season", F.inline(F.array(
         F.struct(F.col("w_team_id").alias("team_id"), F.col("l_team_id").alias("opp_id")),
         F.struct(F.col("l_team_id").alias("team_id"), F.col("w_team_id").alias("opp_id")))))
-    return sides.groupBy("season", "team_id").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.approx_count_distinct("opp_id", rsd).cast("double").alias("opponents_est"))
+    return (sides.groupBy("season", "team_id", "opp_id").agg(F.count(F.lit(1)).alias("games"))
+            .groupBy("season", "team_id").agg(F.sum("games").alias("games"),
+                                              F.count("opp_id").cast("double").alias("opponents_est")))
 
 
 def rating_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,23 +321,31 @@ def rating_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         "unseeded_rated")
 
 
-@F.pandas_udf(T.StringType())
-def normalized_name(names: pd.Series) -> pd.Series:
-    """Unicode NFC, case folding, trimming and single spaces (Arrow-batched)."""
-    return (names.str.normalize("NFC").str.casefold().str.strip()
-            .str.replace(r"\s+", " ", regex=True))
+def name_normalizer():
+    """Unicode NFC, case folding, trimming and single spaces (Arrow-batched).
+
+    Defined inside, so that it travels with the job and needs no package on the executors.
+    """
+    @F.pandas_udf(T.StringType())
+    def normalized(names: pd.Series) -> pd.Series:
+        return (names.str.normalize("NFC").str.casefold().str.strip()
+                .str.replace(r"\s+", " ", regex=True))
+
+    return normalized
 
 
 def rating_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings rows with an unknown team, or a name that differs from the directory's
     beyond case and spacing."""
-    ship_package(spark)
+    normalized_name = name_normalizer()
     ratings = inputs.ratings(spark, source_dir)
     teams = inputs.teams(spark, source_dir).select(
         "team_id", F.col("team_name").alias("directory_name"))
     joined = ratings.join(teams, "team_id", "left")
     reason = (
         F.when(F.col("directory_name").isNull(), F.lit("unknown_team"))
+        # names equal as plain text need no normalising
+        .when(F.col("team_name") == F.col("directory_name"), F.lit(None))
         .when(normalized_name("team_name") != normalized_name("directory_name"), F.lit("name_differs"))
     )
     return joined.select(

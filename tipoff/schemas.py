@@ -60,6 +60,8 @@ INPUTS = {
     "teams": TEAMS,
     "ratings": RATINGS,
     "seasons": SEASONS,
+    "forecast_seeds": SEEDS,
+    "forecast_ratings": RATINGS,
 }
 
 CLEAN_GAME = T.StructType([
@@ -76,6 +78,13 @@ CLEAN_GAME = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+TEAM_FEATURES = T.StructType([
+    T.StructField("season", T.IntegerType()),
+    T.StructField("team_id", T.LongType()),
+    T.StructField("win_ratio", T.DoubleType()),
+    T.StructField("gap_avg", T.DoubleType()),
+])
+
 # Column names of compact results files as published by the tournament organiser
 # (header text), mapped to this library's names.
 COMPACT_RESULT_HEADERS = {

@@ -8,7 +8,6 @@ executor or a restarted job finds the same files.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -100,10 +99,11 @@ def work_root(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Where the table ``name`` is written: ``out_dir`` if given, else the work folder."""
+    """Where the table ``name`` is written: ``out_dir`` if given, else a fresh folder,
+    so that a later run leaves this one's result readable."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{work_root(spark)}/{WORK_SUBDIR}/{name}"
+    return scratch_path(spark, name)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -130,50 +130,6 @@ def cut_lineage(df: DataFrame, name: str = "rows", partition_by: list[str] | Non
     return spark.read.parquet(path).select(*df.columns)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that run its functions.
-
-    Jobs with Python steps (pandas UDFs) pickle those functions by reference
-    to this package. Where the package is not installed on the executors, a
-    zip of it is built in memory, written once per application to a fresh
-    file in the shared work folder through the session's Hadoop file system,
-    and added with ``addPyFile``, which fetches it from there.
-    """
-    sc = spark.sparkContext
-    if getattr(sc, "_tipoff_shipped", False):
-        return
-    import io
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = f"{scratch_path(spark, 'pyfiles')}/tipoff.zip"
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
-    try:
-        out.write(bytearray(buffer.getvalue()))
-    finally:
-        out.close()
-    sc.addPyFile(target)
-    sc._tipoff_shipped = True
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -182,10 +138,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size on storage of the files under ``paths`` (missing paths count 0)."""
     jvm = spark.sparkContext._jvm

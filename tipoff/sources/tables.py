@@ -36,14 +36,15 @@ def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str,
     differently: each file is read with its own header, renamed, cast to the
     declared types and the files are stacked by name (a positional schema
     would silently swap reordered columns). Columns missing from a file are
-    null.
+    null. The files of one folder must have one header: a job that reads a file
+    with another fails.
     """
     schema = schemas.INPUTS[name]
     if isinstance(paths, str):
         paths = [paths]
     frames = []
     for path in paths:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
         renamed = raw
         for src, dst in (headers or {}).items():
             if src in raw.columns:

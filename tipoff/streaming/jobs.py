@@ -27,13 +27,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tipoff import schemas
+from tipoff.functions.columns import midnight_micros
 from tipoff.operators import pairs as pair_ops
 from tipoff.operators import team_stats
 from tipoff.plans import inputs
 from tipoff.session import path_exists, scratch_path
 from tipoff.sources import games as game_src
 from tipoff.sources import seeds as seed_src
-from tipoff.sources.sinks import write_table
+from tipoff.sources.sinks import finish_replacement, replace_rows, write_table
 from tipoff.streaming.sources import report_stream, stream_table
 
 LATE_HOURS = 72
@@ -129,23 +130,20 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, table: str, keys: list[
     """Replace the rows of ``table`` whose ``keys`` appear in ``batch`` with the batch rows.
 
     With ``partition_by`` only the partitions the batch touches are rewritten.
-    The merged rows are staged in a fresh folder first, because a table cannot
-    be overwritten by a job that reads it.
+    A stop at any point loses nothing: the replayed batch first finishes the
+    replacement that was under way.
     """
     batch = batch.persist()
     try:
+        finish_replacement(spark, table, batch.schema, partition_by)
+        merged = batch
         if path_exists(spark, table):
-            current = spark.read.parquet(table).select(*batch.columns)
+            current = spark.read.schema(batch.schema).parquet(table).select(*batch.columns)
             if partition_by:
                 touched = batch.select(*partition_by).distinct()
                 current = current.join(F.broadcast(touched), partition_by, "left_semi")
             merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        staging = write_table(merged, scratch_path(spark, "upsert"), partition_by)
-        write_table(spark.read.schema(batch.schema).parquet(staging).select(*batch.columns),
-                    table, partition_by,
-                    dynamic=bool(partition_by) and path_exists(spark, table))
+        replace_rows(merged, table, partition_by)
     finally:
         batch.unpersist()
 
@@ -276,8 +274,7 @@ def late_report_feed(spark: SparkSession, source_dir: str, out_dir: str | None =
     base = out_dir or scratch_path(spark, "late_report_feed")
     calendar = F.broadcast(inputs.seasons(spark, source_dir).select("season", "day_zero"))
     reports = stream_table(spark, source_dir, "regular_games").where(F.col("day_num").isNotNull())
-    midnight = F.to_timestamp(F.date_add("day_zero", F.col("day_num")))
-    delay = F.floor((F.unix_micros("received_at") - F.unix_micros(midnight))
+    delay = F.floor((F.unix_micros("received_at") - midnight_micros(F.date_add("day_zero", F.col("day_num"))))
                     / F.lit(MICROS_PER_HOUR)).cast("bigint")
     late = (reports.join(calendar, "season", "inner")
             .select("season", "day_num", "w_team_id", "l_team_id", "received_at",
