@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm import decontaminate, exact_dedup, near_dedup, packing, toxicity
-from tipoff.llm.tokens import read_tokenizer
+from tipoff.llm.tokens import read_ranks
 from tipoff.session import cut_lineage
 
 
@@ -44,7 +44,7 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences over all documents that are left."""
-    return packing.pack_sequences(cut_lineage(packing.count_tokens(docs, read_tokenizer()), "token-counts"))
+    return packing.pack_sequences(cut_lineage(packing.count_tokens(docs, read_ranks()), "token-counts"))
 
 
 STAGES = [

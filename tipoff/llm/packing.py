@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.llm.tokens import TextEncoder
+from tipoff.llm.tokens import TokenCounter
 
 CAPACITIES = (512, 1024, 2048, 4096)
 
@@ -54,15 +54,16 @@ def best_fit(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES,
     return [(bin_, offset, shrunk[bin_]) for bin_, offset in places]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``n_tokens`` of every document, with one more token for its end."""
+def count_tokens(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``n_tokens`` of every document, with one more token for its end.
+
+    ``ranks`` is the content of a rank file (``tokens.read_ranks``).
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        counter = TokenCounter(ranks)
         for batch in batches:
-            ids = encoder.encode(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_pydict(
-                {"id": batch.column("id"),
-                 "n_tokens": pa.array([len(x) // encoder.dtype.itemsize + 1 for x in ids], pa.int64())})
+            sizes = [counter.count(text.as_py()) + 1 for text in batch.column("text")]
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "n_tokens": pa.array(sizes, pa.int64())})
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(count, "id long, n_tokens long"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipoff.llm import (decontaminate, exact_dedup, near_dedup, packing, page_text, quality, secret_scan,
                         shard_shuffle, token_shards, toxicity)
-from tipoff.llm.tokens import read_tokenizer
+from tipoff.llm.tokens import read_ranks, read_tokenizer
 from tipoff.session import cut_lineage, scratch_path
 
 
@@ -45,7 +45,7 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training sequences over all documents, by the tokens of the default tokenizer."""
     docs = _table(spark, source_dir, "documents")
-    lengths = cut_lineage(packing.count_tokens(docs, read_tokenizer()), "token-counts")
+    lengths = cut_lineage(packing.count_tokens(docs, read_ranks()), "token-counts")
     return packing.pack_sequences(lengths)
 
 

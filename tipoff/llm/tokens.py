@@ -1,7 +1,8 @@
-"""Token ids of texts from a tokenizer file of the ``tokenizers`` library."""
+"""Token ids of texts from a tokenizer file, and token counts from a file of token ranks."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 
@@ -9,6 +10,12 @@ import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The same vocabulary as ranks: a token in base 64 and its id on every line.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+
+# How the byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Pieces whose ids are remembered in one worker, and characters encoded at once.
 _REMEMBERED = 400_000
 _CHARS = 2_000_000
@@ -16,6 +23,10 @@ _CHARS = 2_000_000
 # Only a space after a visible character surely starts a new token.
 _OTHER_SPACES = re.compile(r"\s ")
 
+# White space too long for the splitting pattern's backtracking, cut where that pattern would.
+_LONG_SPACE_CHARS = 10_000
+_LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{%d,}(?=[^\S\x1c-\x1f]|\Z))" % _LONG_SPACE_CHARS)
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """Content of the tokenizer file ``path`` (by default from the folder TOKENIZER_DIR)."""
@@ -23,6 +34,33 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def read_ranks(path: str | None = None) -> str:
+    """Content of the rank file ``path`` (by default from the folder TOKENIZER_DIR)."""
+    return read_tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+class TokenCounter:
+    """Counts tokens; faster than ``TextEncoder``, with which it agrees, where no ids are needed."""
+
+    def __init__(self, ranks: str):
+        import tiktoken
+
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self._split, self._whole = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+            for name, pattern in (("split", SPLIT_PATTERN), ("whole", r"(?s:.+)")))
+
+    def count(self, text: str | None) -> int:
+        """Tokens of ``text``; a null text has none."""
+        if not text:
+            return 0
+        if len(text) < _LONG_SPACE_CHARS:
+            return len(self._split.encode_ordinary(text))
+        parts = _LONG_SPACE.split(text)
+        return (sum(len(self._split.encode_ordinary(part)) for part in parts[::2])
+                + sum(len(self._whole.encode_ordinary(space)) for space in parts[1::2]))
+
+
 class TextEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces.
 
