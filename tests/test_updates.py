@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,9 +109,49 @@ def test_white_space_and_time_zone_do_not_matter(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_csv_files_with_other_headers_are_rejected(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("season,w_team_id,l_team_id\n2020,1,2\n")
-    assert _rows(read_csv_table(spark, str(tmp_path), "regular_games").select("w_team_id")) == [(1,)]
-    (tmp_path / "b.csv").write_text("season,l_team_id,w_team_id\n2020,1,2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_csv_table(spark, str(tmp_path), "regular_games").collect()
+def test_csv_files_of_one_folder_may_order_columns_differently(spark, tmp_path):
+    folder = tmp_path / "a folder+"
+    folder.mkdir()
+    read = lambda: sorted(_rows(read_csv_table(spark, str(folder), "regular_games").select("w_team_id", "l_team_id", "num_ot")))
+    (folder / "empty.csv").write_text("")
+    assert read() == []
+    (folder / "a.csv").write_text("season,w_team_id,l_team_id\n2020,1,2\n")
+    (folder / "b.csv").write_text('"season","num_ot","l_team_id","w_team_id"\n2020,,3,4\n2020,1,5,6\n')
+    (folder / "c.csv").write_text("season,w_team_id,l_team_id\n")
+    assert read() == [(1, 2, None), (4, 3, None), (6, 5, 1)]
+
+
+def _wait_for(condition, seconds=60):
+    end = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < end
+        time.sleep(0.5)
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_league_day_totals, jobs.streaming_matchup_features])
+def test_a_continuous_job_follows_new_files(spark, scratch, job):
+    landing = f"{scratch}/tables"
+    for name in ("regular_games", "tourney_games"):
+        spark.read.parquet(f"{SMALL}/{name}.parquet").where("season < 2023").write.parquet(f"{landing}/{name}.parquet")
+    for name in ("matchups", "seeds"):
+        spark.read.parquet(f"{SMALL}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
+    streams = job(spark, landing, f"{scratch}/out", processing_time="1 second")
+    known = "win_ratio_a is not null" if "matchup" in job.__name__ else "games > 0"
+
+    def rows(condition):
+        try:
+            return spark.read.parquet(streams.table).where(condition).count()
+        except Exception:  # a table may be read while its first files or new ones are put in place
+            return None
+
+    try:
+        _wait_for(lambda: rows("season > 0"))
+        assert not rows(f"season = 2023 and {known}")
+        spark.read.parquet(f"{SMALL}/regular_games.parquet").where("season = 2023").write.mode("append").parquet(
+            f"{landing}/regular_games.parquet")
+        _wait_for(lambda: rows(f"season = 2023 and {known}"))
+        assert all(q.isActive for q in streams.running)
+    finally:
+        streams.stop()
+    assert not any(q.isActive for q in streams.running)
+    assert_same_rows(_rows(job(spark, landing, f"{scratch}/out")), _rows(job(spark, SMALL)))

@@ -114,6 +114,16 @@ def tourney_training_set(tourney_games: DataFrame, seeds: DataFrame, features: D
     )
 
 
+def with_seed_numbers(matchups: DataFrame, seeds: DataFrame,
+                      default_seed_code: str = DEFAULT_SEED_CODE) -> DataFrame:
+    """``matchups`` with each side's seed number; an unseeded team gets ``default_seed_code``."""
+    seeded = seed_lookup(seeds)
+    df = attach_side(attach_side(matchups, seeded, "team_a", "a"), seeded, "team_b", "b")
+    return df.withColumns({
+        f"seed_{side}": seed_number(F.coalesce(f"seed_code_{side}", F.lit(default_seed_code)))
+        for side in ("a", "b")}).drop("seed_code_a", "seed_code_b")
+
+
 def matchup_features(matchups: DataFrame, seeds: DataFrame, features: DataFrame,
                      default_seed_code: str = DEFAULT_SEED_CODE,
                      require_features: bool = True) -> DataFrame:
@@ -123,15 +133,9 @@ def matchup_features(matchups: DataFrame, seeds: DataFrame, features: DataFrame,
     team with no features for the season fails the job; otherwise its
     features stay null.
     """
-    seeded = seed_lookup(seeds)
-    df = attach_side(matchups, seeded, "team_a", "a")
-    df = attach_side(df, seeded, "team_b", "b")
+    df = with_seed_numbers(matchups, seeds, default_seed_code)
     df = attach_side(df, features, "team_a", "a")
     df = attach_side(df, features, "team_b", "b")
-    df = df.withColumns({
-        "seed_a": seed_number(F.coalesce("seed_code_a", F.lit(default_seed_code))),
-        "seed_b": seed_number(F.coalesce("seed_code_b", F.lit(default_seed_code))),
-    })
     if require_features:
         msg = "a matchup team has no regular games that season"
         df = df.withColumns({c: require_not_null(c, msg) for c in

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def team_sides(games: DataFrame) -> DataFrame:
-    """Two rows per game: (season, team_id, won, margin) for winner and loser.
+def team_sides(games: DataFrame, *keep: str) -> DataFrame:
+    """Two rows per game: (season, team_id, won, margin) for winner and loser, and columns to ``keep``.
 
     ``margin`` is ``w_score - l_score``, the same positive number on both rows.
     """
@@ -24,7 +24,7 @@ def team_sides(games: DataFrame) -> DataFrame:
         F.struct(F.col("w_team_id").alias("team_id"), F.lit(True).alias("won")),
         F.struct(F.col("l_team_id").alias("team_id"), F.lit(False).alias("won")),
     )
-    return games.select("season", margin.alias("margin"), F.inline(sides))
+    return games.select("season", *keep, margin.alias("margin"), F.inline(sides))
 
 
 def team_season_record(games: DataFrame) -> DataFrame:

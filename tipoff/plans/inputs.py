@@ -49,11 +49,15 @@ def matchup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                   features_of_seasons(spark, source_dir, found))
 
 
-def features_of_seasons(spark: SparkSession, source_dir: str, matchups: DataFrame) -> DataFrame:
-    """Team features of the pairs' seasons only; the filter reaches the scan of the games."""
-    wanted = [row["season"] for row in matchups.select("season").distinct().collect()]
-    reports = games.regular_reports(spark, source_dir).where(F.col("season").isin(wanted))
-    return team_stats.team_season_features(games.game_keys(reports))
+def games_of_seasons(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
+    """Distinct regular games of the seasons in ``rows`` only; the filter reaches the scan."""
+    wanted = [row["season"] for row in rows.select("season").distinct().collect()]
+    return games.game_keys(games.regular_reports(spark, source_dir).where(F.col("season").isin(wanted)))
+
+
+def features_of_seasons(spark: SparkSession, source_dir: str, rows: DataFrame) -> DataFrame:
+    """Team features of the seasons in ``rows``."""
+    return team_stats.team_season_features(games_of_seasons(spark, source_dir, rows))
 
 
 def teams(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,3 +72,13 @@ def ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "seasons")
 
+
+def released(spark: SparkSession, source_dir: str, name: str, earlier: DataFrame) -> DataFrame:
+    """The forecast season's rows of a table, and the earlier table's for all other team-seasons."""
+    new = read_table(spark, source_dir, f"forecast_{name}").distinct().select(*earlier.columns)
+    return new.unionByName(earlier.join(new, ["season", "team_id"], "left_anti").select(*earlier.columns))
+
+
+def released_seeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeds rows, those released for the forecast season first."""
+    return released(spark, source_dir, "seeds", seeds.raw_seeds(spark, source_dir))

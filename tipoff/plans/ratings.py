@@ -11,9 +11,7 @@ from tipoff.plans.backtest import SCORE_SCHEMA, _stored, fold_scores, run_backte
 from tipoff.plans.teams import TRAINING_STEPS
 from tipoff.plans.forecast import probability_forecast
 from tipoff.session import cut_lineage, table_path
-from tipoff.sources.seeds import raw_seeds
 from tipoff.sources.sinks import write_forecast_csv
-from tipoff.sources.tables import read_table
 
 RATING_FEATURES = FEATURES + ("rating_diff",)
 
@@ -40,12 +38,6 @@ def rating_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, fold_scores(bt), SCORE_SCHEMA, "rating")
 
 
-def _released(spark: SparkSession, source_dir: str, name: str, earlier: DataFrame) -> DataFrame:
-    """The forecast season's rows of a table, and the earlier table's for all other team-seasons."""
-    new = read_table(spark, source_dir, f"forecast_{name}").distinct().select(*earlier.columns)
-    return new.unionByName(earlier.join(new, ["season", "team_id"], "left_anti").select(*earlier.columns))
-
-
 def rating_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The forecast of the models that also use the rating difference, written as CSV.
 
@@ -56,9 +48,9 @@ def rating_forecast(spark: SparkSession, source_dir: str, out_dir: str | None =
     kept = cut_lineage(rows.where(F.col("rating_diff").isNotNull()), "rating_rows", ["season"])
     models = run_backtest(kept, "logistic", RATING_FEATURES).models
     matchups = inputs.parsed_matchups(spark, source_dir)
-    pairs = matchup_features(matchups, _released(spark, source_dir, "seeds", raw_seeds(spark, source_dir)),
+    pairs = matchup_features(matchups, inputs.released_seeds(spark, source_dir),
                              inputs.features_of_seasons(spark, source_dir, matchups))
-    rated = with_ratings(pairs, _released(spark, source_dir, "ratings", inputs.ratings(spark, source_dir)))
+    rated = with_ratings(pairs, inputs.released(spark, source_dir, "ratings", inputs.ratings(spark, source_dir)))
     path = write_forecast_csv(probability_forecast(rated, models), table_path(spark, "rating_forecast", out_dir))
     return (spark.read.option("header", True).schema("ID string, pred double").csv(path)
             .select(F.col("ID").alias("id"), "pred"))

@@ -100,3 +100,6 @@ COMPACT_RESULT_HEADERS = {
 
 # Header text of seed files, mapped to this library's names.
 SEED_HEADERS = {"Season": "season", "Seed": "seed", "TeamID": "team_id"}
+
+# Header text of files of pairs to forecast, mapped to this library's names.
+MATCHUP_HEADERS = {"ID": "id", "Pred": "pred"}

@@ -9,10 +9,12 @@ declarative.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tipoff import schemas
 
@@ -27,36 +29,42 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(source_dir, name))
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Each distinct header line under ``path``, split into names, with the files that have it."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return [([name.strip() for name in next(csv.reader([row["header"].lstrip("\ufeff")]))], row["files"])
+            for row in found]
+
+
 def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str,
                    headers: dict[str, str] | None = None) -> DataFrame:
     """Read headered CSV files of one table, aligning columns by header name.
 
     ``headers`` maps header text to this library's column names (for example
-    ``schemas.COMPACT_RESULT_HEADERS``). Files may order their columns
-    differently: each file is read with its own header, renamed, cast to the
-    declared types and the files are stacked by name (a positional schema
-    would silently swap reordered columns). Columns missing from a file are
-    null. The files of one folder must have one header: a job that reads a file
-    with another fails.
+    ``schemas.COMPACT_RESULT_HEADERS``). Files, also those of one folder, may
+    order their columns differently: files with the same header are read
+    together, renamed, cast to the declared types and stacked by name (a
+    positional schema would silently swap reordered columns). Columns missing
+    from a file and empty fields are null.
     """
     schema = schemas.INPUTS[name]
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = []
-    for path in paths:
-        raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
-        renamed = raw
-        for src, dst in (headers or {}).items():
-            if src in raw.columns:
-                renamed = renamed.withColumnRenamed(src, dst)
-        cols = []
-        for field in schema.fields:
-            if field.name in renamed.columns:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        frames.append(renamed.select(cols))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    frames = [spark.createDataFrame([], schema)]
+    for path in [paths] if isinstance(paths, str) else paths:
+        found = _files_by_header(spark, path)
+        for names, files in found:
+            text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+            rows = spark.read.option("header", True).schema(text).csv(path)
+            if len(found) > 1:
+                rows = rows.where(F.col("_metadata.file_path").isin(files))
+            rows = rows.withColumnsRenamed(headers or {})
+            frames.append(rows.select(*[
+                (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields]))
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def read_compact_results(spark: SparkSession, paths_by_league: dict[str, str]) -> DataFrame:

@@ -14,7 +14,7 @@ The layout is a chain of streams, each with its own checkpoint:
 
 Every ``streaming_*`` entry point runs its chain until the available input is
 processed (``availableNow``) and returns the resulting table. With
-``processing_time`` set they keep running instead.
+``processing_time`` set they keep running and return their ``Streams``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tipoff import schemas
 from tipoff.functions.columns import midnight_micros
@@ -40,19 +40,37 @@ from tipoff.streaming.sources import report_stream, stream_table
 LATE_HOURS = 72
 MICROS_PER_HOUR = 3_600_000_000
 
-def _start(writer, trigger_now: bool, processing_time: str | None) -> StreamingQuery:
-    if processing_time:
-        return writer.trigger(processingTime=processing_time).start()
-    return writer.trigger(availableNow=True).start() if trigger_now else writer.start()
+class Streams:
+    """The streams of one job.
 
+    Without ``processing_time`` each stream runs until the input at hand is
+    used up. With it (for example ``"1 minute"``) the streams keep running, and
+    the job returns this object: ``table`` is the folder of the table they keep
+    current, and ``stop`` ends them.
+    """
+
+    def __init__(self, processing_time: str | None = None):
+        self.continuous = processing_time is not None
+        self._trigger = {"processingTime": processing_time} if self.continuous else {"availableNow": True}
+        self.running: list[StreamingQuery] = []
+        self.table: str | None = None
+
+    def start(self, *writers: DataStreamWriter) -> None:
+        for writer in writers:
+            self.running.append(writer.trigger(**self._trigger).start())
+        if not self.continuous:
+            for query in self.running:
+                query.awaitTermination()
 
-def _finish(queries: list[StreamingQuery], processing_time: str | None) -> None:
-    if processing_time:
-        return
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    def stop(self) -> None:
+        """End the streams, those that read another's table first."""
+        for query in reversed(self.running):
+            query.stop()
+
+    def result(self, spark: SparkSession, table: str, columns: list[str]) -> DataFrame | Streams:
+        """The finished table, or this object while the streams keep running."""
+        self.table = table
+        return self if self.continuous else spark.read.parquet(table).select(*columns)
 
 
 def _ensure_dir(spark: SparkSession, path: str) -> None:
@@ -62,7 +80,7 @@ def _ensure_dir(spark: SparkSession, path: str) -> None:
 
 
 def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
-                  processing_time: str | None = None) -> tuple[str, str]:
+                  streams: Streams | None = None) -> tuple[str, str]:
     """Run the ingest stream over ``reports``; returns the clean and quarantine paths.
 
     Good reports are aggregated per game key in the state store (``min`` of a
@@ -92,16 +110,12 @@ def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("season", "ingest_batch").parquet(games_path))
 
-    q_games = _start(
-        firsts.writeStream.outputMode("update").foreachBatch(write_new_games)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/games"), True, processing_time)
     bad = game_src.bad_reports(reports)
-    q_bad = _start(
-        bad.writeStream.format("parquet").partitionBy("game_type")
-        .option("path", bad_path)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/games_quarantine")
-        .outputMode("append"), True, processing_time)
-    _finish([q_games, q_bad], processing_time)
+    (streams or Streams()).start(
+        firsts.writeStream.outputMode("update").foreachBatch(write_new_games)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/games"),
+        bad.writeStream.format("parquet").partitionBy("game_type").option("path", bad_path)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/games_quarantine").outputMode("append"))
     return games_path, bad_path
 
 
@@ -110,8 +124,11 @@ def read_clean_games(spark: SparkSession, games_path: str) -> DataFrame:
     return spark.read.parquet(games_path).select(*game_src.CLEAN_COLUMNS)
 
 
-# Files of the clean games table: the game columns plus the ingest batch partition.
-CLEAN_GAME_FILES = T.StructType(schemas.CLEAN_GAME.fields + [T.StructField("ingest_batch", T.LongType())])
+# Files of the clean games table, partition columns last: a stream that starts before the
+# first file learns the partitions later and then expects this order.
+CLEAN_GAME_FILES = T.StructType(
+    [f for f in schemas.CLEAN_GAME if f.name != "season"]
+    + [schemas.CLEAN_GAME["season"], T.StructField("ingest_batch", T.LongType())])
 
 
 def clean_game_stream(spark: SparkSession, games_path: str) -> DataFrame:
@@ -148,15 +165,15 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, table: str, keys: list[
         batch.unpersist()
 
 
-def _run_update(spark: SparkSession, df: DataFrame, handler: Callable[[DataFrame, int], None],
-                checkpoint: str, processing_time: str | None) -> None:
-    q = _start(df.writeStream.outputMode("update").foreachBatch(handler)
-               .option("checkpointLocation", checkpoint), True, processing_time)
-    _finish([q], processing_time)
+def _keep_current(streams: Streams | None, df: DataFrame, handler: Callable[[DataFrame, int], None],
+                  checkpoint: str) -> None:
+    """Hand every micro-batch's changed rows to ``handler``."""
+    (streams or Streams()).start(df.writeStream.outputMode("update").foreachBatch(handler)
+                                 .option("checkpointLocation", checkpoint))
 
 
 def league_day_totals_stream(spark: SparkSession, games_path: str, out_dir: str,
-                             processing_time: str | None = None) -> str:
+                             streams: Streams | None = None) -> str:
     """Keep games, points and overtime games per (league, season, day_num) current."""
     table = f"{out_dir}/league_day_totals"
     totals = clean_game_stream(spark, games_path).groupBy("league", "season", "day_num").agg(
@@ -167,13 +184,13 @@ def league_day_totals_stream(spark: SparkSession, games_path: str, out_dir: str,
     def handler(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, batch, table, ["league", "season", "day_num"], ["season"])
 
-    _run_update(spark, totals, handler, f"{out_dir}/_checkpoints/league_day_totals", processing_time)
+    _keep_current(streams, totals, handler, f"{out_dir}/_checkpoints/league_day_totals")
     return table
 
 
 def team_features_stream(spark: SparkSession, games_path: str, out_dir: str,
                          on_update: Callable[[DataFrame], None] | None = None,
-                         processing_time: str | None = None) -> str:
+                         streams: Streams | None = None) -> str:
     """Keep win ratio and mean margin per (season, team_id) current from regular games.
 
     ``on_update`` is called with each batch's changed feature rows after the
@@ -193,45 +210,45 @@ def team_features_stream(spark: SparkSession, games_path: str, out_dir: str,
         if on_update is not None:
             on_update(rows)
 
-    _run_update(spark, feats, handler, f"{out_dir}/_checkpoints/team_season_features",
-                processing_time)
+    _keep_current(streams, feats, handler, f"{out_dir}/_checkpoints/team_season_features")
     return table
 
 
 def streaming_game_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                          processing_time: str | None = None) -> DataFrame:
+                          processing_time: str | None = None) -> DataFrame | Streams:
     """Ingest both report tables as streams into the clean games table.
 
     The final table equals the batch clean games, however reports are split
     into batches and however often the stream is stopped and restarted.
     """
     base = out_dir or scratch_path(spark, "streaming_game_ingest")
-    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir), base, processing_time)
-    return read_clean_games(spark, games_path)
+    streams = Streams(processing_time)
+    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir), base, streams)
+    return streams.result(spark, games_path, game_src.CLEAN_COLUMNS)
 
 
 def streaming_league_day_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                processing_time: str | None = None) -> DataFrame:
+                                processing_time: str | None = None) -> DataFrame | Streams:
     """Running totals of games and points per league and game day."""
     base = out_dir or scratch_path(spark, "streaming_league_day_totals")
-    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir), base, processing_time)
-    table = league_day_totals_stream(spark, games_path, base, processing_time)
-    return spark.read.parquet(table).select("league", "season", "day_num", "games", "points",
-                                            "overtime_games")
+    streams = Streams(processing_time)
+    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir), base, streams)
+    table = league_day_totals_stream(spark, games_path, base, streams)
+    return streams.result(spark, table, ["league", "season", "day_num", "games", "points", "overtime_games"])
 
 
 def streaming_team_season_features(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                   processing_time: str | None = None) -> DataFrame:
+                                   processing_time: str | None = None) -> DataFrame | Streams:
     """Team-season features kept current as regular reports stream in."""
     base = out_dir or scratch_path(spark, "streaming_team_season_features")
-    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base,
-                                  processing_time)
-    table = team_features_stream(spark, games_path, base, processing_time=processing_time)
-    return spark.read.parquet(table).select("season", "team_id", "win_ratio", "gap_avg")
+    streams = Streams(processing_time)
+    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams)
+    table = team_features_stream(spark, games_path, base, streams=streams)
+    return streams.result(spark, table, schemas.TEAM_FEATURES.names)
 
 
 def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               processing_time: str | None = None) -> DataFrame:
+                               processing_time: str | None = None) -> DataFrame | Streams:
     """The forecast pairs' features kept current as regular reports stream in.
 
     The pairs and seeds are static. The table starts with every pair and null
@@ -239,6 +256,7 @@ def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: st
     involve them.
     """
     base = out_dir or scratch_path(spark, "streaming_matchup_features")
+    streams = Streams(processing_time)
     table = f"{base}/matchup_features"
     pairs = inputs.parsed_matchups(spark, source_dir)
     seeds = seed_src.raw_seeds(spark, source_dir)
@@ -258,20 +276,20 @@ def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: st
                                          require_features=False)
         upsert_by_key(spark, rows, table, ["id"])
 
-    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base,
-                                  processing_time)
-    team_features_stream(spark, games_path, base, refresh_pairs, processing_time)
-    return spark.read.parquet(table).select(*pair_ops.MATCHUP_COLUMNS)
+    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams)
+    team_features_stream(spark, games_path, base, refresh_pairs, streams)
+    return streams.result(spark, table, pair_ops.MATCHUP_COLUMNS)
 
 
 def late_report_feed(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                     processing_time: str | None = None) -> DataFrame:
+                     processing_time: str | None = None) -> DataFrame | Streams:
     """Every regular report arriving 72 hours or more after midnight of its game date.
 
     A stateless stream: each report is joined with the (static, one row per
     season) season calendar and filtered; repeats are kept.
     """
     base = out_dir or scratch_path(spark, "late_report_feed")
+    streams = Streams(processing_time)
     calendar = F.broadcast(inputs.seasons(spark, source_dir).select("season", "day_zero"))
     reports = stream_table(spark, source_dir, "regular_games").where(F.col("day_num").isNotNull())
     delay = F.floor((F.unix_micros("received_at") - midnight_micros(F.date_add("day_zero", F.col("day_num"))))
@@ -280,15 +298,13 @@ def late_report_feed(spark: SparkSession, source_dir: str, out_dir: str | None =
             .select("season", "day_num", "w_team_id", "l_team_id", "received_at",
                     delay.alias("delay_hours"))
             .where(F.col("delay_hours") >= LATE_HOURS))
-    q = _start(late.writeStream.format("parquet").option("path", f"{base}/late_reports")
-               .option("checkpointLocation", f"{base}/_checkpoints/late_reports")
-               .outputMode("append"), True, processing_time)
-    _finish([q], processing_time)
-    return spark.read.parquet(f"{base}/late_reports")
+    streams.start(late.writeStream.format("parquet").option("path", f"{base}/late_reports")
+                  .option("checkpointLocation", f"{base}/_checkpoints/late_reports").outputMode("append"))
+    return streams.result(spark, f"{base}/late_reports", late.columns)
 
 
 def weekly_league_results(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                          processing_time: str | None = None) -> DataFrame:
+                          processing_time: str | None = None) -> DataFrame | Streams:
     """Games, mean margin and games against a placeholder opponent per league and
     week of play, in event time.
 
@@ -297,9 +313,9 @@ def weekly_league_results(spark: SparkSession, source_dir: str, out_dir: str | N
     late still lands in its own week.
     """
     base = out_dir or scratch_path(spark, "weekly_league_results")
+    streams = Streams(processing_time)
     table = f"{base}/weekly_league_results"
-    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base,
-                                  processing_time)
+    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams)
     calendar = F.broadcast(inputs.seasons(spark, source_dir).select("season", "day_zero"))
     week = F.floor(F.col("day_num") / 7).cast("int")
     hot = (F.col("w_team_id").isin(*game_src.PLACEHOLDER_TEAM_IDS)
@@ -317,10 +333,9 @@ def weekly_league_results(spark: SparkSession, source_dir: str, out_dir: str | N
     def handler(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, batch, table, ["league", "season", "week"], ["season"])
 
-    _run_update(spark, weekly, handler, f"{base}/_checkpoints/weekly_league_results",
-                processing_time)
-    return spark.read.parquet(table).select("league", "season", "week", "week_start", "games",
-                                            "mean_margin", "hot_games")
+    _keep_current(streams, weekly, handler, f"{base}/_checkpoints/weekly_league_results")
+    return streams.result(spark, table, ["league", "season", "week", "week_start", "games", "mean_margin",
+                                         "hot_games"])
 
 
 # Reference SQL (DuckDB) for the final tables of the streams, which must equal
