@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tipoff.llm.tokens import TextEncoder
+from tipoff.llm.tokens import text_encoder
 
 MAGIC = b"WVMX"
 _HEADER = "<4sIQQ"  # magic, planes, tokens, documents
@@ -159,7 +159,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     bytes. Spark commits it as a whole, so a lost executor leaves no broken file.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, number = TaskContext.get().partitionId(), 0
         names: list[int | None] = []

@@ -5,8 +5,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -16,9 +19,14 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces whose ids are remembered in one worker, and characters encoded at once.
-_REMEMBERED = 400_000
-_CHARS = 2_000_000
+# How the vocabulary writes the byte of a space.
+_SPACE = "\u0120"
+
+# Pieces whose ids are remembered in one worker (some 200 bytes each), characters
+# encoded at once, and new pieces that are encoded as one text.
+_REMEMBERED = 600_000
+_CHARS = 8_000_000
+_JOINED = 50
 
 # Only a space after a visible character surely starts a new token.
 _OTHER_SPACES = re.compile(r"\s ")
@@ -77,11 +85,24 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(content)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._after_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _encode_after_space(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a space before it; joined, as a call for each costs twice the time."""
+        if "" not in pieces:
+            ids = self._encode([" " + " ".join(pieces)])[0]
+            starts = np.flatnonzero(self._after_space[np.frombuffer(ids, self.dtype)]) * self.dtype.itemsize
+            if len(starts) == len(pieces):
+                cuts = [*starts.tolist(), len(ids)]
+                return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        return self._encode([" " + p for p in pieces])
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed integers; a null text has none."""
         out: list[bytes] = []
@@ -89,18 +110,45 @@ class TextEncoder:
         for i, text in enumerate(texts):
             chars += len(text or "")
             if chars >= _CHARS or i + 1 == len(texts):
-                out += self._encode_some(texts[start:i + 1])
+                out += self._encode_some([t or "" for t in texts[start:i + 1]])
                 start, chars = i + 1, 0
         return out
 
-    def _encode_some(self, texts: list[str | None]) -> list[bytes]:
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
+        split = [not _OTHER_SPACES.search(t) for t in texts]
+        whole = iter(self._encode([t for t, s in zip(texts, split) if not s]))
+        by_piece = iter(self._encode_pieces([t for t, s in zip(texts, split) if s]))
+        return [next(by_piece if s else whole) for s in split]
+
+    def _encode_pieces(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        bounds = pieces.offsets.to_numpy()
+        numbered = pieces.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = numbered.indices.to_numpy().astype(np.int64)
         if len(self._known) > _REMEMBERED:
             self._known.clear()
         known = self._known
-        pieces = [None if t and _OTHER_SPACES.search(t) else (t or "").split(" ") for t in texts]
-        whole = iter(self._encode([t for t, p in zip(texts, pieces) if p is None]))
-        firsts = iter(self._encode([p[0] for p in pieces if p is not None]))
-        new = list(set().union(*(p[1:] for p in pieces if p is not None)).difference(known))
-        known.update(zip(new, self._encode([" " + x for x in new])))
-        return [next(whole) if p is None else next(firsts) + b"".join(map(known.__getitem__, p[1:]))
-                for p in pieces]
+        new = [p for p in distinct if p not in known]
+        for start in range(0, len(new), _JOINED):
+            some = new[start:start + _JOINED]
+            known.update(zip(some, self._encode_after_space(some)))
+        # a text's first piece has no space before it, so it gets a number of its own
+        firsts = self._encode([distinct[n] for n in numbers[bounds[:-1]]])
+        numbers[bounds[:-1]] = len(distinct) + np.arange(len(texts))
+        ids = [*map(known.__getitem__, distinct), *firsts]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        starts = np.cumsum(sizes) - sizes
+        lengths = sizes[numbers]
+        ends = np.cumsum(lengths)
+        places = np.repeat(starts[numbers] - ends + lengths, lengths) + np.arange(ends[-1])
+        found = np.frombuffer(b"".join(ids), self.dtype)[places]
+        return [part.tobytes() for part in np.split(found, ends[bounds[1:-1] - 1])]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(content: str) -> TextEncoder:
+    """The encoder of this process, which keeps what it remembers from task to task."""
+    return TextEncoder(content)
