@@ -14,7 +14,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.llm.shingles import BUCKETS, consistent_samples, shingle_weights, shingles, weighted, weighted_jaccard
@@ -33,6 +33,10 @@ SAMPLES_ALIKE = 0.55
 # Texts of a band that one task compares with each other by their samples.
 BLOCK = 2048
 
+# Partners that a text is compared with per step while its group is still open:
+# the likeliest first, as one link settles the rest, and all others at the end.
+PARTNERS = (4, 64, None)
+
 _CHUNK = 4096
 
 
@@ -111,16 +115,20 @@ def _spanning_links(signs: np.ndarray) -> Iterator[tuple[int, int]]:
             yield int(nearest[at]), at
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` worth comparing, a few per text however many share a band.
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """A row per text and band that other texts have too, with the band's size."""
+    members = texts.select("id", "signs", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    return cut_lineage(members.join(sizes, "band"), "shared-bands")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` worth comparing first, a few per text however many share a band.
 
     In each band every text meets the one that has the most company over all its
     bands (the original of a group of edited copies), and the texts that a
     spanning forest puts next to it.
     """
-    members = texts.select("id", "signs", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(members.join(sizes, "band"), "shared-bands")
     company = shared.groupBy("id").agg(F.sum("size").alias("company"))
     centres = (shared.join(company, "id").groupBy("band")
                .agg(F.max(F.struct("company", "id", "signs")).alias("centre")))
@@ -150,6 +158,66 @@ def _candidates(texts: DataFrame) -> DataFrame:
             .mapInArrow(link, "a long, b long").distinct())
 
 
+def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of bands whose texts are in several groups, with the group (``root``).
+
+    ``outside`` marks the texts outside the band's largest group, ``parts`` and
+    ``blocks`` say over how many tasks these and all texts are dealt.
+    """
+    placed = (shared.select("band", "id", "signs").join(groups, "id", "left")
+              .withColumn("root", F.coalesce("root", "id")))
+    bands = (placed.groupBy("band", "root").count().groupBy("band")
+             .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
+             .where("main.count < size"))
+    return placed.join(bands, "band").select(
+        "band", "id", "signs", "root", (F.col("root") != F.col("main.root")).alias("outside"),
+        F.ceil((F.col("size") - F.col("main.count")) / BLOCK).alias("parts"), F.ceil(F.col("size") / BLOCK).alias("blocks"))
+
+
+def _open_pairs(rows: DataFrame, partners: int | None) -> DataFrame:
+    """Pairs ``a < b`` of a band in different groups whose samples are alike.
+
+    Each text outside the band's largest group meets every text of the band; its
+    ``partners`` most similar ones per task are returned, or all.
+    """
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    asking = rows.where("outside").select("band", dealt("parts").alias("part"), every("blocks").alias("block"),
+                                          F.lit(True).alias("asks"), "id", "signs", "root")
+    asked = rows.select("band", every("parts").alias("part"), dealt("blocks").alias("block"),
+                        F.lit(False).alias("asks"), "id", "signs", "root")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        links: set[tuple[int, int]] = set()
+        for _, group in groupby(found, key=lambda r: r[:3]):
+            members = list(group)
+            others = [r for r in members if not r[3]]
+            if not others:
+                continue
+            table = np.frombuffer(b"".join(r[5] for r in others), np.uint8).reshape(len(others), -1)
+            roots = np.array([r[6] for r in others])
+            for *_, asks, one, signs, root in members:
+                if not asks:
+                    continue
+                alike = np.where(roots != root, (table == np.frombuffer(signs, np.uint8)).mean(axis=1), 0)
+                near = np.flatnonzero(alike >= SAMPLES_ALIKE)
+                if partners:
+                    near = near[np.argsort(-alike[near], kind="stable")[:partners]]
+                links.update((min(one, others[i][4]), max(one, others[i][4])) for i in near)
+                if len(links) > 100_000:
+                    yield _pairs(links)
+                    links.clear()
+        yield _pairs(links)
+
+    return (asking.unionAll(asked).repartition("band", "part", "block")
+            .sortWithinPartitions("band", "part", "block", "id").mapInArrow(link, "a long, b long").distinct())
+
+
 def _pairs(links: set[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*sorted(links)) if links else ((), ())
     return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -197,6 +265,29 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _linked_groups(shared: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """``id`` and ``root`` of all texts that confirmed links lead to a smaller id.
+
+    The first pairs join most groups. Where the whole texts refuse such a pair,
+    another one may still join its two groups, so texts of a band in different
+    groups are compared until every pair with samples alike is settled.
+    """
+    tried = cut_lineage(_candidates(shared), "near-duplicate-pairs")
+    groups = components(_confirmed(tried, texts, idf, similarity))
+    for partners in PARTNERS:
+        shared = cut_lineage(_between_groups(shared, groups), "open-bands")
+        if shared.isEmpty():
+            break
+        pairs = cut_lineage(_open_pairs(shared, partners).join(tried, ["a", "b"], "left_anti"), "near-duplicate-pairs")
+        if pairs.isEmpty():
+            continue
+        links = cut_lineage(_confirmed(pairs, texts, idf, similarity), "near-duplicate-links")
+        tried = tried.unionAll(pairs)
+        if not links.isEmpty():
+            groups = components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionAll(links))
+    return groups
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id of its group.
@@ -213,8 +304,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # copies are settled by their words; one text stands for them from here on
     firsts = (features.where("words is not null and id is not null").groupBy("words")
               .agg(F.min(F.struct("id", "bands", "signs")).alias("first")))
-    pairs = cut_lineage(_candidates(firsts.select("first.*")), "near-duplicate-pairs")
-    found = components(_confirmed(pairs, texts, idf, similarity))
+    found = _linked_groups(_shared_bands(firsts.select("first.*")), texts, idf, similarity)
     return (features.select("id", "words")
             .join(firsts.select("words", F.col("first.id").alias("first")), "words", "left")
             .join(found.withColumnRenamed("id", "first"), "first", "left")
