@@ -7,6 +7,8 @@ columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +24,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("score") < toxicity.REJECT_FROM).select("row.*")
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(*docs.columns)
+def _one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of every group: the one with the smallest id, or any where no row has an id.
+
+    ``group`` takes ``key`` and ``text`` and returns ``key`` and ``same``, equal
+    within a group. The keys are written with the rows, so that they stay the same
+    however often a row is read; ids may be null or repeated.
+    """
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")),
+                       "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = (group(rows.select("key", "row.text")).join(rows.select("key", "row.doc_id"), "key")
+             .groupBy("same").agg(F.min(order).alias("first")).select("first.key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every text."""
-    return _only(docs, exact_dedup.group_equal_texts(docs).where("kept").select("doc_id"))
+    return _one_of_each(docs, lambda texts: exact_dedup.group_equal_texts(texts, "key")
+                        .select("key", F.col("keep_id").alias("same")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return _only(docs, near_dedup.group_near_duplicates(docs).where("class_id = doc_id").select("doc_id"))
+    return _one_of_each(docs, lambda texts: near_dedup.group_near_duplicates(texts, "key")
+                        .select("key", F.col("class_id").alias("same")))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
