@@ -27,20 +27,29 @@ HEX = r"[0-9a-f]{24,}"
 # A token that may be a key in some text encoding.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
-# Encodings from the narrowest alphabet to the widest; symbols in value order.
+# Chance that two symbols of written text are equal (index of coincidence): for
+# letters, for text whose only letters are a to f (their shares of English, made
+# to sum to one), and for the digits of dates and times to the minute (20240131093000) from 2000 to 2029.
+WRITTEN_LETTERS, WRITTEN_A_TO_F, WRITTEN_DIGITS = 0.065, 0.26, 0.22
+
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+
+# Encodings from the narrowest alphabet to the widest: symbols in value order and
+# the coincidence of written text in them. Padding carries no value and isn't
+# among them. The last one is for tokens that mix both kinds of base64.
 ENCODINGS = (
-    ("decimal", "0123456789"),
-    ("hex", "0123456789abcdef"),
-    ("upper hex", "0123456789ABCDEF"),
-    ("lower letters", "abcdefghijklmnopqrstuvwxyz"),
-    ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    ("lower base36", "0123456789abcdefghijklmnopqrstuvwxyz"),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="),
+    ("decimal", _DIGITS, WRITTEN_DIGITS),
+    ("hex", _DIGITS + "abcdef", WRITTEN_A_TO_F),
+    ("upper hex", _DIGITS + "ABCDEF", WRITTEN_A_TO_F),
+    ("lower letters", _LOWER, WRITTEN_LETTERS),
+    ("base32", _UPPER + "234567", WRITTEN_LETTERS),
+    ("lower base36", _DIGITS + _LOWER, WRITTEN_LETTERS),
+    ("base62", _UPPER + _LOWER + _DIGITS, WRITTEN_LETTERS),
+    ("base64", _UPPER + _LOWER + _DIGITS + "+/", WRITTEN_LETTERS),
+    ("url-safe base64", _UPPER + _LOWER + _DIGITS + "-_", WRITTEN_LETTERS),
+    ("mixed base64", _UPPER + _LOWER + _DIGITS + "+/-_", WRITTEN_LETTERS),
 )
 
-# Chance that two letters of written text are equal (index of coincidence).
-WRITTEN_COINCIDENCE = 0.065
-
 # Spans added per length class hold at most this expected share of written text.
 FALSE_DISCOVERY_RATE = 0.01
 
@@ -125,9 +134,9 @@ def _sum(values: Column, of=lambda x: x) -> Column:
 
 
 def randomness_tests(token: Column) -> Column:
-    """The battery's results for one token, as a struct.
+    """The battery's results for one token, as a struct; null for one of padding only.
 
-    * ``encoding``: the narrowest alphabet of ``ENCODINGS`` with every character;
+    * ``encoding``: the narrowest alphabet of ``ENCODINGS`` with every character but padding;
     * ``p_uniform``: chi-squared test of equally likely symbols (small: uneven);
     * ``p_runs``: two-sided test of the number of runs of low and high symbols;
     * ``p_serial``: two-sided test of the correlation of neighbouring symbols;
@@ -139,10 +148,11 @@ def randomness_tests(token: Column) -> Column:
         squares = _sum(F.split(alphabet, ""), lambda s: F.pow(
             (F.length(token) - F.length(F.replace(token, s, F.lit("")))).cast("double"), F.lit(2.0)))
         values = F.transform(F.split(token, ""), lambda s: F.instr(alphabet, s).cast("double"))
-        encoding = F.coalesce(*[F.when(alphabet == symbols, F.lit(name)) for name, symbols in ENCODINGS])
+        encoding = F.coalesce(*[F.when(alphabet == symbols, F.lit(name)) for name, symbols, _ in ENCODINGS])
+        coincidence = F.coalesce(*[F.when(alphabet == symbols, F.lit(chance)) for _, symbols, chance in ENCODINGS])
         return F.struct(encoding.alias("encoding"), F.length(token).cast("double").alias("n"),
                         F.length(alphabet).cast("double").alias("size"), squares.alias("squares"),
-                        values.alias("values"))
+                        values.alias("values"), coincidence.alias("coincidence"))
 
     def results(m: Column) -> Column:
         n, size, values = m["n"], m["size"], m["values"]
@@ -164,15 +174,18 @@ def randomness_tests(token: Column) -> Column:
                                    F.slice(values, F.lit(1), F.size(values) - 1),
                                    lambda a, b: (a - mean) * (b - mean)))
         serial = F.when(squared > 0, _two_sided(products / squared * F.sqrt(n))).otherwise(0.0)
-        equal_pairs, written_pairs = (m["squares"] - n) / 2, n * (n - 1) / 2 * WRITTEN_COINCIDENCE
+        equal_pairs, written_pairs = (m["squares"] - n) / 2, n * (n - 1) / 2 * m["coincidence"]
         written = _normal_cdf(2 * (F.sqrt(equal_pairs + 0.375) - F.sqrt(written_pairs + 0.375)))
         return F.struct(m["encoding"].alias("encoding"), uniform.alias("p_uniform"),
                         runs.alias("p_runs"), serial.alias("p_serial"), written.alias("p_written"))
 
-    alphabet = F.coalesce(*[F.when(F.translate(token, symbols, "") == "", F.lit(symbols))
-                            for _, symbols in ENCODINGS])
-    named = F.struct(token.alias("token"), alphabet.alias("alphabet"))
-    return _let(named, lambda m: _let(inputs(m), results))
+    def tested(symbols: Column) -> Column:
+        alphabet = F.coalesce(*[F.when(F.translate(symbols, known, "") == "", F.lit(known))
+                                for _, known, _ in ENCODINGS])
+        named = F.struct(symbols.alias("token"), alphabet.alias("alphabet"))
+        return F.when(F.length(symbols) > 1, _let(named, lambda m: _let(inputs(m), results)))
+
+    return _let(F.replace(token, F.lit("="), F.lit("")), tested)
 
 
 def _length_class(token: Column) -> Column:
