@@ -137,14 +137,22 @@ class ItemAutomaton:
         return ranges, items
 
 
+def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return benchmark.select(F.col(id_col).cast("string").alias("id"),
+                            F.col(text_col).cast("binary").alias("text")).where("text is not null")
+
+
+def _block_count(items: DataFrame, block_words: int) -> int:
+    # a word and its separator take two bytes at least
+    most = items.agg(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
+    return int(most // block_words) + 1
+
+
 def _automata(benchmark: DataFrame, window: int, id_col: str, text_col: str,
               block_words: int) -> Iterator[ItemAutomaton]:
     """One automaton per block of items; a block holds about ``block_words`` words."""
-    items = benchmark.select(F.col(id_col).cast("string").alias("id"),
-                             F.col(text_col).cast("binary").alias("text")).where("text is not null")
-    # a word and its separator take two bytes at least
-    most = items.agg(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
-    blocks = int(most // block_words) + 1
+    items = _items(benchmark, id_col, text_col)
+    blocks = _block_count(items, block_words)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         yield ItemAutomaton([(str(r["id"]), split_words(bytes(r["text"]))) for r in rows], window)
@@ -213,11 +221,55 @@ def cut_overlaps(text: bytes, automaton: ItemAutomaton, max_coverage: float) ->
         ranges, _ = automaton.search(split_words(text))
         if not ranges:
             return text
-        left = len(at) - sum(end - first for first, end in ranges)
-        if left < (1 - max_coverage) * total:
+        text = _cut(text, at, ranges, (1 - max_coverage) * total)
+        if text is None:
             return None
-        for first, end in reversed(ranges):
-            text = text[:at[first][0]] + text[at[end - 1][1]:]
+
+
+def _cut(text: bytes, at: list[tuple[int, int]], ranges: list[tuple[int, int]], least: float) -> bytes | None:
+    """The text without the ranges of its words, which stand ``at`` these bytes; None if fewer than ``least`` stay."""
+    if len(at) - sum(end - first for first, end in ranges) < least:
+        return None
+    for first, end in reversed(ranges):
+        text = text[:at[first][0]] + text[at[end - 1][1]:]
+    return text
+
+
+def _remove_in_passes(docs: DataFrame, benchmark: DataFrame, window: int, max_coverage: float, text_col: str,
+                      item_id_col: str, item_text_col: str, block_words: int) -> DataFrame:
+    """``remove_overlaps`` for items of several blocks, with the result that one block would give.
+
+    The hits of all blocks are collected before a text is cut, and texts that
+    were cut are searched for the items of all blocks again.
+    """
+    open_ = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("binary").alias("text"),
+                        F.lit(0).cast("long").alias("total"))
+    kinds = open_.schema
+    settled = None
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new = []
+            for text, total, hits in zip(*(batch.column(c).to_pylist() for c in ("text", "total", "hits"))):
+                at = [m.span() for m in re.finditer(rb"[^ ]+", separated(text))]
+                new.append(_cut(text, at, [(h["first"], h["end"]) for h in hits], (1 - max_coverage) * total))
+            texts = pa.array(new, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts, batch.column("total")],
+                                             names=["row", "text", "total"]).filter(texts.is_valid())
+
+    while True:
+        found = cut_lineage(find_overlaps(open_.select(F.struct("*").alias("doc"), "text"), benchmark, window, "doc",
+                                          "text", item_id_col, item_text_col, block_words), "item-overlaps")
+        clean = found.where(F.size("hits") == 0).select("doc.*")
+        settled = clean if settled is None else settled.unionAll(clean)
+        hit = found.where(F.size("hits") > 0)
+        if hit.isEmpty():
+            break
+        total = F.when(F.col("doc.total") > 0, F.col("doc.total")).otherwise(F.col("n_words"))
+        open_ = cut_lineage(hit.select("doc.row", "doc.text", total.alias("total"), "hits").mapInArrow(cut, kinds),
+                            "item-free-texts")
+    return settled.select(*[F.col("text").cast("string").alias(name) if name == text_col
+                            else F.col("row").getField(name).alias(name) for name in docs.columns])
 
 
 def remove_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -231,23 +283,23 @@ def remove_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     among them, stay unchanged.
     """
     spark = docs.sparkSession
+    if _block_count(_items(benchmark, item_id_col, item_text_col), block_words) > 1:
+        return _remove_in_passes(docs, benchmark, window, max_coverage, text_col, item_id_col, item_text_col, block_words)
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("binary").alias("text"))
     kinds = rows.schema
-    for number, automaton in enumerate(_automata(benchmark, window, item_id_col, item_text_col, block_words)):
-        shared = spark.sparkContext.broadcast(cloudpickle.dumps(automaton))
-        if number:
-            rows = cut_lineage(rows, "item-free-texts")
-
-        def cut(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
-            automaton = pickle.loads(shared.value)
-            for batch in batches:
-                texts = batch.column("text").to_pylist()
-                new = [t and cut_overlaps(t, automaton, max_coverage) for t in texts]
-                stays = pa.array([a is None or b is not None for a, b in zip(texts, new)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), pa.array(new, batch.schema.field("text").type)],
-                    schema=batch.schema).filter(stays)
-
-        rows = rows.mapInArrow(cut, kinds)
+    (automaton,) = _automata(benchmark, window, item_id_col, item_text_col, block_words)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(automaton))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = pickle.loads(shared.value)
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            new = [t and cut_overlaps(t, automaton, max_coverage) for t in texts]
+            stays = pa.array([a is None or b is not None for a, b in zip(texts, new)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(new, batch.schema.field("text").type)],
+                schema=batch.schema).filter(stays)
+
+    rows = rows.mapInArrow(cut, kinds)
     return rows.select(*[F.col("text").cast("string").alias(name) if name == text_col
                          else F.col("row").getField(name).alias(name) for name in docs.columns])
