@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import (decontaminate, exact_dedup, near_dedup, packing, page_text, quality, secret_scan,
-                        shard_shuffle, token_shards, toxicity)
+from tipoff.llm import (decontaminate, exact_dedup, near_dedup, packing, page_text, product_search, quality,
+                        secret_scan, shard_shuffle, token_shards, toxicity, vector_codes, whitening)
 from tipoff.llm.tokens import read_ranks, read_tokenizer
+from tipoff.llm.vectors import usable_vectors
 from tipoff.session import cut_lineage, scratch_path
 
 
@@ -103,3 +106,49 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     found = page_text.extract_text(_table(spark, source_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on the first components of all embeddings, a row per component.
+
+    Embeddings are taken on a grid of 64 steps a unit, counted from a million. ``deviation`` is
+    the exact square of the vector's distance to the mean, times the square of ``n``; null where
+    that is beyond 64 bits.
+    """
+    usable, count, _ = usable_vectors(_table(spark, source_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    grid = usable.withColumn("vector", F.transform("vector", lambda c: F.floor(c * 64) + 1_000_000)
+                             .cast("array<double>"))
+    model = whitening.fit_whitening(grid, count)
+    if model is None:
+        return usable.select("row.vec_id", *(F.lit(0).cast(kind).alias(name) for name, kind in [
+            ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"),
+            ("explained", "double"), ("identity_error", "double")]))
+    components = min(components, len(model.eigenvalues))
+    error = whitening.identity_error(whitening.whiten(grid.select("vector"), model, components), count, components)
+    sums = F.array(*(F.lit(int(t) + count * int(o)).cast("long") for t, o in zip(model.total, model.origin)))
+    deviation = F.aggregate(F.zip_with("vector", sums, lambda x, s: x.cast("long") * count - s), F.lit(0).cast("long"),
+                            lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    explained = F.array(*(F.lit(float(e / model.trace)) for e in model.eigenvalues[:components]))
+    return (whitening.whiten(grid.withColumn("deviation", deviation), model, components)
+            .select("row.vec_id", "deviation", F.posexplode("vector").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products, for every fiftieth id."""
+    found = product_search.search_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes of every embedding, their error, and the error of all embeddings with the same label."""
+    table = _table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding")
+    usable, _, length = usable_vectors(table, "embedding")
+    books = vector_codes.fit_codebooks(usable, "vec_id", length)
+    digest = sha256(",".join(map(str, books.books.ravel().tolist() if books else [])).encode()).hexdigest()
+    coded = cut_lineage(vector_codes.encode_vectors(usable, books).select("row.*", "codes", "error"), "vector-codes")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
