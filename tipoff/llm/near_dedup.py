@@ -30,12 +30,12 @@ BANDS, BAND_SAMPLES = 16, 3
 # standard deviations below what a similarity of 0.8 gives.
 SAMPLES_ALIKE = 0.55
 
-# Texts of a band that one task compares with each other by their samples.
+# Texts of a band that one task compares with each other, and their shingles in all.
 BLOCK = 2048
+BLOCK_SHINGLES = 1 << 21
 
-# Partners that a text is compared with per step while its group is still open:
-# the likeliest first, as one link settles the rest, and all others at the end.
-PARTNERS = (4, 64, None)
+# Partners whose whole texts are compared first, as one link settles all others of a group.
+LIKELIEST = 8
 
 _CHUNK = 4096
 
@@ -67,7 +67,7 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _features(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Per text with words: a digest of its words, its band keys and a byte of each sample."""
+    """Per text: a digest of its words, its band keys, a byte of each sample and the number of its shingles."""
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +75,10 @@ def _features(texts: DataFrame, idf: np.ndarray) -> DataFrame:
         salts = np.arange(1, 2 * BAND_SAMPLES, 2, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         numbers = np.arange(BANDS, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
         for batch in batches:
-            keys, bands, signs = [], [], []
+            keys, bands, signs, sizes = [], [], [], []
             for text in batch.column("text"):
                 found, weights = weighted(text.as_py(), shared.value)
+                sizes.append(len(found))
                 if not len(found):
                     keys.append(None)
                     bands.append(None)
@@ -90,9 +91,10 @@ def _features(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 signs.append((samples >> np.uint64(40)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(signs, pa.binary())], names=["id", "words", "bands", "signs"])
+                 pa.array(signs, pa.binary()), pa.array(sizes, pa.int64())],
+                names=["id", "words", "bands", "signs", "shingles"])
 
-    return texts.mapInArrow(compute, "id long, words binary, bands array<long>, signs binary")
+    return texts.mapInArrow(compute, "id long, words binary, bands array<long>, signs binary, shingles long")
 
 
 def _spanning_links(signs: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -117,7 +119,7 @@ def _spanning_links(signs: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _shared_bands(texts: DataFrame) -> DataFrame:
     """A row per text and band that other texts have too, with the band's size."""
-    members = texts.select("id", "signs", F.explode("bands").alias("band"))
+    members = texts.select("id", "signs", "bands", "shingles", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     return cut_lineage(members.join(sizes, "band"), "shared-bands")
 
@@ -159,63 +161,149 @@ def _candidates(shared: DataFrame) -> DataFrame:
 
 
 def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of bands whose texts are in several groups, with the group (``root``).
+    """The rows of bands whose texts are in several groups (``root``), once per task that compares them.
 
-    ``outside`` marks the texts outside the band's largest group, ``parts`` and
-    ``blocks`` say over how many tasks these and all texts are dealt.
+    Each text outside a band's largest group (``asks``) meets every text of the
+    band. Both sides are dealt into blocks, and a task has one block of each.
     """
-    placed = (shared.select("band", "id", "signs").join(groups, "id", "left")
-              .withColumn("root", F.coalesce("root", "id")))
-    bands = (placed.groupBy("band", "root").count().groupBy("band")
-             .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
-             .where("main.count < size"))
-    return placed.join(bands, "band").select(
-        "band", "id", "signs", "root", (F.col("root") != F.col("main.root")).alias("outside"),
-        F.ceil((F.col("size") - F.col("main.count")) / BLOCK).alias("parts"), F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    placed = shared.drop("size").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
+    def blocks(count: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(count / BLOCK, shingles / BLOCK_SHINGLES, F.lit(1)))
 
-def _open_pairs(rows: DataFrame, partners: int | None) -> DataFrame:
-    """Pairs ``a < b`` of a band in different groups whose samples are alike.
+    bands = (placed.groupBy("band", "root").agg(F.count("*").alias("count"), F.sum("shingles").alias("all"))
+             .groupBy("band").agg(F.max(F.struct("count", "all", "root")).alias("main"), F.sum("count").alias("size"),
+                                  F.sum("all").alias("all"))
+             .where("main.count < size")
+             .select("band", F.col("main.root").alias("main"), blocks(F.col("size"), F.col("all")).alias("blocks"),
+                     blocks(F.col("size") - F.col("main.count"), F.col("all") - F.col("main.all")).alias("parts")))
+    rows = placed.join(bands, "band").withColumn("outside", F.col("root") != F.col("main"))
 
-    Each text outside the band's largest group meets every text of the band; its
-    ``partners`` most similar ones per task are returned, or all.
-    """
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
     def dealt(count: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(count))
 
-    asking = rows.where("outside").select("band", dealt("parts").alias("part"), every("blocks").alias("block"),
-                                          F.lit(True).alias("asks"), "id", "signs", "root")
-    asked = rows.select("band", every("parts").alias("part"), dealt("blocks").alias("block"),
-                        F.lit(False).alias("asks"), "id", "signs", "root")
+    own = ["outside", "id", "root", "signs", "bands"]
+    return (rows.where("outside").select("band", dealt("parts").alias("part"), every("blocks").alias("block"),
+                                         F.lit(True).alias("asks"), *own)
+            .unionAll(rows.select("band", every("parts").alias("part"), dealt("blocks").alias("block"),
+                                  F.lit(False).alias("asks"), *own)))
+
+
+class _Meeting:
+    """The texts that one task compares in a band: those that ask, and the others as arrays."""
+
+    def __init__(self, band: int, rows: list[tuple]):
+        self.rows, self.band = rows, band
+        self.asking = [i for i, r in enumerate(rows) if r[3]]
+        self.asked = np.array([i for i, r in enumerate(rows) if not r[3]], np.int64)
+        self.outside, self.ids, self.roots = (np.array([r[i] for r in rows]) for i in (4, 5, 6))
+        self.signs = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), -1)
+        self.bands = np.array([r[8] for r in rows], np.int64)
+
+    def partners(self, i: int) -> np.ndarray:
+        """Texts of other groups with samples like those of text ``i``, the most alike first.
+
+        Each pair of texts meets once: in the first band that both have, and from one side.
+        """
+        others = self.asked[(self.roots[self.asked] != self.roots[i])
+                            & (~self.outside[self.asked] | (self.ids[self.asked] > self.ids[i]))]
+        alike = (self.signs[others] == self.signs[i]).mean(axis=1)
+        others, alike = others[alike >= SAMPLES_ALIKE], alike[alike >= SAMPLES_ALIKE]
+        first = (self.bands[others] == self.bands[i]).argmax(axis=1)
+        here = self.bands[i][first] == self.band
+        return others[here][np.argsort(-alike[here], kind="stable")]
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Meeting]:
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for (band, _, _), group in groupby(rows, key=lambda r: r[:3]):
+        yield _Meeting(band, list(group))
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    return rows.repartition("band", "part", "block").sortWithinPartitions("band", "part", "block", "id")
+
+
+def _with_partners(rows: DataFrame) -> DataFrame:
+    """The rows of texts that have a partner in their task, by the samples."""
+    names = rows.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting in _meetings(batches):
+            kept = np.zeros(len(meeting.rows), bool)
+            for i in meeting.asking:
+                near = meeting.partners(i)
+                kept[near] = True
+                kept[i] = len(near) > 0
+            if kept.any():
+                columns = zip(*(meeting.rows[i] for i in np.flatnonzero(kept)))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    return _together(rows).mapInArrow(keep, rows.schema)
+
+
+def _weighted_shingles(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
 
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [weighted(text.as_py(), shared.value) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([h.tobytes() for h, _ in found], pa.binary()),
+                 pa.array([w.astype(float).tobytes() for _, w in found], pa.binary())], names=["id", "hashes", "weights"])
+
+    return texts.mapInArrow(compute, "id long, hashes binary, weights binary")
+
+
+class _Overlaps:
+    """Weighted Jaccard similarities between the texts of one task."""
+
+    def __init__(self, rows: list[tuple]):
+        hashes = [np.frombuffer(r[9], np.uint64) for r in rows]
+        self.weights = [np.frombuffer(r[10], float) for r in rows]
+        self.totals = np.array([w.sum() for w in self.weights])
+        names, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.places = np.split(places, np.cumsum([len(h) for h in hashes])[:-1])
+        self.own = np.zeros(len(names))
+
+    def similar(self, i: int, others: np.ndarray) -> np.ndarray:
+        self.own[self.places[i]] = self.weights[i]
+        smaller = np.minimum(self.own[np.concatenate([self.places[j] for j in others])],
+                             np.concatenate([self.weights[j] for j in others]))
+        self.own[self.places[i]] = 0
+        ends = np.cumsum([len(self.places[j]) for j in others])
+        shared = np.add.reduceat(smaller, np.concatenate([[0], ends[:-1]]))
+        return shared / (self.totals[i] + self.totals[others] - shared)
+
+
+def _joining_links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Links between texts of different groups; of those that join the same groups, a task returns one.
+
+    Whole texts decide, for every pair of partners that no other link has joined.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        links: set[tuple[int, int]] = set()
-        for _, group in groupby(found, key=lambda r: r[:3]):
-            members = list(group)
-            others = [r for r in members if not r[3]]
-            if not others:
-                continue
-            table = np.frombuffer(b"".join(r[5] for r in others), np.uint8).reshape(len(others), -1)
-            roots = np.array([r[6] for r in others])
-            for *_, asks, one, signs, root in members:
-                if not asks:
-                    continue
-                alike = np.where(roots != root, (table == np.frombuffer(signs, np.uint8)).mean(axis=1), 0)
-                near = np.flatnonzero(alike >= SAMPLES_ALIKE)
-                if partners:
-                    near = near[np.argsort(-alike[near], kind="stable")[:partners]]
-                links.update((min(one, others[i][4]), max(one, others[i][4])) for i in near)
-                if len(links) > 100_000:
-                    yield _pairs(links)
-                    links.clear()
-        yield _pairs(links)
+        for meeting in _meetings(batches):
+            overlaps, links = _Overlaps(meeting.rows), set()
+            for i in meeting.asking:
+                near, some = meeting.partners(i), LIKELIEST
+                while len(near):
+                    alike = near[:some][overlaps.similar(i, near[:some]) >= similarity]
+                    for j in alike:
+                        if meeting.roots[j] != meeting.roots[i]:
+                            links.add((int(meeting.ids[i]), int(meeting.ids[j])))
+                            meeting.roots[meeting.roots == meeting.roots[j]] = meeting.roots[i]
+                    near = near[some:]
+                    near, some = near[meeting.roots[near] != meeting.roots[i]], BLOCK
+            if links:
+                yield _pairs(links)
 
-    return (asking.unionAll(asked).repartition("band", "part", "block")
-            .sortWithinPartitions("band", "part", "block", "id").mapInArrow(link, "a long, b long").distinct())
+    ids = rows.select("id").distinct()
+    shingles = _weighted_shingles(texts.join(ids, "id", "left_semi"), idf)
+    return (_together(rows.join(shingles, "id").select(*rows.columns, "hashes", "weights"))
+            .mapInArrow(link, "a long, b long"))
 
 
 def _pairs(links: set[tuple[int, int]]) -> pa.RecordBatch:
@@ -237,6 +325,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity:
                 near.append(weighted_jaccard(first, weighted(other.as_py(), shared.value)) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     # joined by the lower id last, so its pairs come in a row
     return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
@@ -269,23 +358,16 @@ def _linked_groups(shared: DataFrame, texts: DataFrame, idf: np.ndarray, similar
     """``id`` and ``root`` of all texts that confirmed links lead to a smaller id.
 
     The first pairs join most groups. Where the whole texts refuse such a pair,
-    another one may still join its two groups, so texts of a band in different
-    groups are compared until every pair with samples alike is settled.
+    another one may still join its two groups, so all texts of a band in different
+    groups are compared after that.
     """
-    tried = cut_lineage(_candidates(shared), "near-duplicate-pairs")
-    groups = components(_confirmed(tried, texts, idf, similarity))
-    for partners in PARTNERS:
-        shared = cut_lineage(_between_groups(shared, groups), "open-bands")
-        if shared.isEmpty():
-            break
-        pairs = cut_lineage(_open_pairs(shared, partners).join(tried, ["a", "b"], "left_anti"), "near-duplicate-pairs")
-        if pairs.isEmpty():
-            continue
-        links = cut_lineage(_confirmed(pairs, texts, idf, similarity), "near-duplicate-links")
-        tried = tried.unionAll(pairs)
-        if not links.isEmpty():
-            groups = components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionAll(links))
-    return groups
+    pairs = cut_lineage(_candidates(shared), "near-duplicate-pairs")
+    groups = components(_confirmed(pairs, texts, idf, similarity))
+    rows = cut_lineage(_with_partners(_between_groups(shared, groups)), "open-bands")
+    links = cut_lineage(_joining_links(rows, texts, idf, similarity), "near-duplicate-links")
+    if links.isEmpty():
+        return groups
+    return components(groups.select(F.col("id").alias("a"), F.col("root").alias("b")).unionAll(links))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -303,7 +385,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     features = cut_lineage(_features(texts, idf), "near-duplicate-features")
     # copies are settled by their words; one text stands for them from here on
     firsts = (features.where("words is not null and id is not null").groupBy("words")
-              .agg(F.min(F.struct("id", "bands", "signs")).alias("first")))
+              .agg(F.min(F.struct("id", "bands", "signs", "shingles")).alias("first")))
     found = _linked_groups(_shared_bands(firsts.select("first.*")), texts, idf, similarity)
     return (features.select("id", "words")
             .join(firsts.select("words", F.col("first.id").alias("first")), "words", "left")
