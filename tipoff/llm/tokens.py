@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+import sys
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +149,13 @@ class TextEncoder:
         return [part.tobytes() for part in np.split(found, ends[bounds[1:-1] - 1])]
 
 
-@lru_cache(maxsize=1)
+# A module of the worker's own, as functions that travel with a job have no lasting globals.
+_KEPT = "tipoff_kept_encoder"
+
+
 def text_encoder(content: str) -> TextEncoder:
     """The encoder of this process, which keeps what it remembers from task to task."""
-    return TextEncoder(content)
+    kept = sys.modules.setdefault(_KEPT, ModuleType(_KEPT))
+    if getattr(kept, "content", None) != content:
+        kept.content, kept.encoder = content, TextEncoder(content)
+    return kept.encoder
