@@ -59,12 +59,12 @@ def write_shuffled_shards(docs: DataFrame, path: str, shards: int, seed: int = 1
     mixed = F.shuffle(F.array_sort(F.collect_list(F.struct(
         F.xxhash64(F.col(f"record.`{id_col}`"), F.col(f"record.`{text_col}`")).alias("order"), "record"))),
         seed)
-    (scattered.groupBy("place").agg(mixed.alias("records"))
-     .select("place", F.posexplode("records").alias("position", "item"))
-     .select(F.floor(F.col("place") / per_shard).cast("int").alias("shard"),
-             (F.col("place") % per_shard).alias("bucket"), "position", "item.record")
-     .write.partitionBy("shard").parquet(path))
-    return docs.sparkSession.read.parquet(path)
+    shuffled = (scattered.groupBy("place").agg(mixed.alias("records"))
+                .select("place", F.posexplode("records").alias("position", "item"))
+                .select((F.col("place") % per_shard).alias("bucket"), "position", "item.record",
+                        F.floor(F.col("place") / per_shard).cast("int").alias("shard")))
+    shuffled.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(shuffled.schema).parquet(path)
 
 
 def with_slots(rows: DataFrame, written: DataFrame) -> DataFrame:
