@@ -119,14 +119,13 @@ def logistic_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, fold_scores(bt), SCORE_SCHEMA, "logistic")
 
 
-def forecast_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The averaged forecast scored on past tournaments, as it stood before each.
+def replayed_rows(bt: Backtest) -> DataFrame:
+    """Training rows with the averaged probability ``p`` of all fold models of earlier folds.
 
-    The forecast of a season averages all fold models of earlier folds, so it
-    starts with the third season of the training set. ``brier_default_seed`` is
-    its score while seeds are not released and every team counts as a first seed.
+    That starts with the third season of the training set. Each row comes twice:
+    with its seeds, and with ``unseeded`` as if no seeds were released yet, when
+    every team counts as a first seed. ``models`` is the number of models.
     """
-    bt = run_backtest(training_rows(spark, source_dir), "logistic")
     folds = sorted(m.fold.season for m in bt.models)
     rows = bt.rows.where(F.col("season").isin(folds[1:])).withColumns(
         {f: require_not_null(f, f"null feature {f} in a replayed row") for f in FEATURES})
@@ -135,10 +134,20 @@ def forecast_replay(spark: SparkSession, source_dir: str) -> DataFrame:
                              for c, value in (("seed_a", 1), ("seed_b", 1), ("seed_diff", 0))})
     earlier = lambda m: F.col("season") > m.fold.season
     probabilities = F.array_compact(F.array(*[F.when(earlier(m), m.prediction()) for m in bt.models]))
-    scored = rows.select("season", "unseeded", "win_a", probabilities.alias("p")).withColumn(
-        "error", F.pow(F.col("win_a") - F.aggregate("p", F.lit(0.0), lambda a, b: a + b) / F.size("p"), 2))
+    return rows.select("season", "unseeded", "win_a", probabilities.alias("all")).select(
+        "season", "unseeded", "win_a", F.size("all").alias("models"),
+        (F.aggregate("all", F.lit(0.0), lambda a, b: a + b) / F.size("all")).alias("p"))
+
+
+def forecast_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The averaged forecast scored on past tournaments, as it stood before each.
+
+    ``brier_default_seed`` is its score while seeds are not released.
+    """
+    rows = replayed_rows(run_backtest(training_rows(spark, source_dir), "logistic"))
+    scored = rows.withColumn("error", F.pow(F.col("win_a") - F.col("p"), 2))
     return scored.groupBy("season").agg(
-        F.max(F.size("p")).cast("bigint").alias("models"), F.count_if(~F.col("unseeded")).alias("n_val"),
+        F.max("models").cast("bigint").alias("models"), F.count_if(~F.col("unseeded")).alias("n_val"),
         F.avg(F.when(~F.col("unseeded"), F.col("error"))).alias("brier"),
         F.avg(F.when(F.col("unseeded"), F.col("error"))).alias("brier_default_seed"))
 
