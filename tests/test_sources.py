@@ -40,6 +40,24 @@ def test_csv_columns_aligned_by_header(spark, scratch):
     assert clean.count() == 3
 
 
+def test_csv_files_of_one_folder_may_differ(spark, scratch):
+    """Other orders, a missing and an unknown column, quotes, a byte order mark and an empty file."""
+    folder = os.path.join(scratch, "games")
+    os.mkdir(folder)
+    _write(os.path.join(folder, "a.csv"), MEN)
+    _write(os.path.join(folder, "b.csv"), WOMEN)
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as fh:
+        fh.write('\ufeff"Season",Referee,"WTeamID", LTeamID\r\n2017,"Lee, A",7,\r\n')
+    open(os.path.join(folder, "d.csv"), "w").close()
+    columns = ["season", "w_team_id", "w_score", "l_team_id", "l_score", "w_loc"]
+    found = {tuple(r) for r in read_compact_results(spark, {"M": folder}).select(*columns).collect()}
+    assert found == {(2016, 1101, 80, 1102, 70, "H"), (2016, 1102, 66, 1101, 60, "N"), (2016, 3101, 64, 3102, 60, "A"),
+                     (2017, 7, None, None, None, None)}
+    alone = read_compact_results(spark, {"M": os.path.join(folder, "c.csv")}).select(*columns).collect()
+    assert [tuple(r) for r in alone] == [(2017, 7, None, None, None, None)]
+    assert read_compact_results(spark, {"M": os.path.join(folder, "d.csv")}).count() == 0
+
+
 def test_seed_csv(spark, scratch):
     path = _write(os.path.join(scratch, "seeds.csv"),
                   [["Season", "Seed", "TeamID"], ["2016", "W01", "1101"], ["2016", "Y11a", "1103"]])

@@ -138,6 +138,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, neither a folder nor a pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size on storage of the files under ``paths`` (missing paths count 0)."""
     jvm = spark.sparkContext._jvm

@@ -9,14 +9,14 @@ declarative.
 
 from __future__ import annotations
 
-import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipoff import schemas
+from tipoff.session import is_file
 
 
 def table_location(source_dir: str, name: str) -> str:
@@ -29,15 +29,39 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(source_dir, name))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header line under ``path``, split into names, with the files that have it."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value",
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
-    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    found = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return [([name.strip() for name in next(csv.reader([row["header"].lstrip("\ufeff")]))], row["files"])
-            for row in found]
+def _column_names(header: Column) -> Column:
+    """Names in a header line, without quotes, white space or a byte order mark."""
+    plain = F.regexp_replace(header, "[\ufeff\"\r]", "")
+    return F.transform(F.split(plain, ","), lambda name: F.trim(name))
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``names``, its columns in order, for every file under ``path``."""
+    at = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", at.alias("at"))
+    return lines.groupBy("file").agg(_column_names(F.min_by("value", "at")).alias("names"))
+
+
+def _with_names(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The fields of all rows under ``path`` as text columns ``_0``, ``_1``, ... beside their
+    file's ``names``, and how many such columns there are.
+
+    The header of a single file is its first line, and nothing more is read for it.
+    Files of a folder may differ, so their first lines are looked up by file.
+    """
+    if is_file(spark, path):
+        found = spark.read.text(path).limit(1).select(_column_names(F.col("value")).alias("names")).collect()
+        headers = None
+    else:
+        headers = _headers(spark, path)
+        found = headers.select("names").distinct().collect()  # a row per order of columns
+    width = max((len(r["names"]) for r in found), default=1)
+    text = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)])
+    rows = spark.read.option("header", True).schema(text).csv(path)
+    if headers is None or len(found) < 2:
+        names = F.array(*map(F.lit, found[0]["names"])) if found else F.array().cast("array<string>")
+        return rows.withColumn("names", names), width
+    return rows.withColumn("file", F.col("_metadata.file_path")).join(headers, "file").drop("file"), width
 
 
 def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str,
@@ -46,24 +70,19 @@ def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str,
 
     ``headers`` maps header text to this library's column names (for example
     ``schemas.COMPACT_RESULT_HEADERS``). Files, also those of one folder, may
-    order their columns differently: files with the same header are read
-    together, renamed, cast to the declared types and stacked by name (a
-    positional schema would silently swap reordered columns). Columns missing
-    from a file and empty fields are null.
+    order their columns differently: each field is found by its file's own
+    header and cast to the declared type (a positional schema would silently swap
+    reordered columns). Columns missing from a file and empty fields are null.
     """
     schema = schemas.INPUTS[name]
+    text_of = {column: text for text, column in (headers or {}).items()}
     frames = [spark.createDataFrame([], schema)]
     for path in [paths] if isinstance(paths, str) else paths:
-        found = _files_by_header(spark, path)
-        for names, files in found:
-            text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-            rows = spark.read.option("header", True).schema(text).csv(path)
-            if len(found) > 1:
-                rows = rows.where(F.col("_metadata.file_path").isin(files))
-            rows = rows.withColumnsRenamed(headers or {})
-            frames.append(rows.select(*[
-                (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in schema.fields]))
+        rows, width = _with_names(spark, path)
+        fields = F.array(*(F.col(f"_{i}") for i in range(width)))
+        frames.append(rows.select(*[
+            F.get(fields, F.array_position("names", text_of.get(f.name, f.name)).cast("int") - 1)
+            .cast(f.dataType).alias(f.name) for f in schema.fields]))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
