@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def trimmed(c: str | Column) -> Column:
     """Text without white space of any kind around it."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def league_code(c: str | Column) -> Column:
