@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.llm.examples import EXAMPLES_PER_CLASS, labelled_sample
+from tipoff.llm.shingles import shingles
 from tipoff.llm.words import split_words
 from tipoff.session import cut_lineage
 
@@ -34,6 +36,10 @@ MAX_TERMS = 20_000
 # endings that no example shows.
 STARTS = (4, 5, 6)
 
+# A term that stands in a text this often gives a further term: an insult seldom
+# stands alone, and a harmless word that looks like one seldom comes again.
+REPEATS = (2, 3)
+
 REJECT_FROM = 0.7
 
 _REMEMBERED = 500_000
@@ -43,11 +49,24 @@ def word_terms(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"*" for n in STARTS if len(word) > n)]
 
 
+def text_terms(text: bytes | None) -> list[bytes]:
+    """The distinct terms of a text; one that stands there twice is also a term ``b"... 2"``."""
+    counts = Counter(term for word in split_words(text) for term in word_terms(word))
+    return [*counts, *(b"%s %d" % (term, least) for term, n in counts.items() for least in REPEATS if n >= least)]
+
+
 class TermCounter:
     """Counts the indexed terms of texts; remembers words, as most recur."""
 
     def __init__(self, terms: dict[bytes, int]):
-        self.terms = terms
+        self._numbers: dict[bytes, int] = {}
+        self._levels: list[list[tuple[int, int]]] = []  # how often a term must occur, and the number of the term that gives
+        for name, number in terms.items():
+            term, _, least = name.partition(b" ")
+            at = self._numbers.setdefault(term, len(self._levels))
+            if at == len(self._levels):
+                self._levels.append([])
+            self._levels[at].append((int(least or 1), number))
         self._known: dict[bytes, tuple[int, ...]] = {}
 
     def __call__(self, text: bytes | None) -> dict[int, int]:
@@ -58,12 +77,12 @@ class TermCounter:
         for word in set(words):
             found = known.get(word)
             if found is None:
-                found = known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+                found = known[word] = tuple(self._numbers[t] for t in word_terms(word) if t in self._numbers)
             if found:
                 n = words.count(word)
                 for term in found:
                     counts[term] = counts.get(term, 0) + n
-        return counts
+        return {number: n for term, n in counts.items() for least, number in self._levels[term] if n >= least}
 
 
 @dataclass
@@ -159,6 +178,22 @@ class ToxicityModel:
         return score
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One example of each label for all texts with the same least shingle.
+
+    Copies mostly share it. A text that was copied often would otherwise make its
+    chance words look like signs of its class.
+    """
+    def first_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [int(found[0].view(np.int64)) if len(found := shingles(t.as_py())[0]) else None
+                     for t in batch.column("text")]
+            yield batch.append_column("least", pa.array(least, pa.int64()))
+
+    return (sample.mapInArrow(first_shingle, "id long, text binary, label int, least long")
+            .groupBy("label", "least").agg(F.min(F.struct("id", "text")).alias("first")).select("first.*", "label"))
+
+
 def _document_frequencies(docs: DataFrame, text_col: str, terms: dict[bytes, int]) -> tuple[np.ndarray, int]:
     """In how many documents each indexed term occurs, over the whole corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
@@ -183,13 +218,14 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: dict[bytes, int
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
                  text_col: str = "text", per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
-    """Learns from up to ``per_class`` labelled documents of either class.
+    """Learns from up to ``per_class`` labelled documents of either class, copies left out.
 
-    The index holds three quarters of them; the rest turn votes into rates,
-    weighted by how common each class is among all labels. Inverse document
+    The index holds all of them. What its votes are worth is learnt from each
+    example's search among the others, weighted by how common each class is among all labels. Inverse document
     frequencies cover the whole corpus.
     """
-    sample = cut_lineage(labelled_sample(docs, labels, label_col, id_col, text_col, per_class), "toxicity-examples")
+    sample = labelled_sample(docs, labels, label_col, id_col, text_col, per_class)
+    sample = cut_lineage(_without_copies(sample.select("id", "text", "label")), "toxicity-examples")
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     known = {r["label"]: r["n"] for r in labels.groupBy(F.col(label_col).alias("label"))
              .agg(F.count("*").alias("n")).collect()}
@@ -198,7 +234,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label")):
-                found = {t for word in set(split_words(text.as_py())) for t in word_terms(word)}
+                found = text_terms(text.as_py())
                 yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(found), pa.binary()),
                                                   "label": pa.repeat(label, len(found))})
 
@@ -222,11 +258,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
 
     examples = sorted((r["id"], r["label"], pickle.loads(r["counts"]))
                       for r in sample.mapInArrow(counts_of, "id long, label int, counts binary").collect())
-    index.build([e for i, e in enumerate(examples) if i % 4])
+    index.build(examples)
     weight = {label: known[label] / sizes[label] for label in sizes}
     votes, outcomes, weights, silent = [], [], [], [0.5, 1.0]
-    for _, label, counts in examples[::4]:
-        best = index.nearest(counts)
+    searched: dict[tuple, list[tuple[float, int]]] = {}
+    for own, label, counts in examples:
+        # as if the example itself were not in the index
+        key = tuple(sorted(counts.items()))
+        if key not in searched:
+            searched[key] = index.nearest(counts, NEIGHBOURS + 1)
+        best = [x for x in searched[key] if index.ids[x[1]] != own][:NEIGHBOURS]
         if best:
             votes.append(index.vote(best))
             outcomes.append(label)
