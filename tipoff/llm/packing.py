@@ -25,29 +25,37 @@ def best_fit(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES,
     """Places items of at most the largest capacity; returns (bin, offset, capacity) per item.
 
     Items go, longest first, to the open bin that they fill best. Where none has
-    room, the bin size opens that costs least for each token that it can still
-    receive, the item and all shorter ones. In the end every bin shrinks to the
-    smallest permitted length that holds its contents.
+    room, a bin opens, of the size that costs least for each token it will hold:
+    the item and what still fits of the items left, the longest first. In the end
+    every bin shrinks to the smallest permitted length that holds its contents.
     """
     capacities = sorted(capacities)
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    left = sum(sizes)
+    shorter = [-sizes[i] for i in order]  # rising, for bisection
+
+    def filled(capacity: int, at: int) -> int:
+        """Tokens in a bin that starts with item ``at`` and takes what fits of those after it."""
+        free = capacity
+        while at < len(shorter):
+            free += shorter[at]
+            at = bisect_left(shorter, -free, at + 1)
+        return capacity - free
+
     room: list[tuple[int, int]] = []  # (free tokens, bin), in order
     used: list[int] = []
     places = [(0, 0)] * len(sizes)
-    for i in order:
+    for rank, i in enumerate(order):
         size = sizes[i]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, bin_ = room.pop(at)
         else:
             free = min((c for c in capacities if c >= size),
-                       key=lambda c: ((c + sequence_cost) / min(c, left), c))
+                       key=lambda c: ((c + sequence_cost) / filled(c, rank), c))
             bin_ = len(used)
             used.append(0)
         places[i] = bin_, used[bin_]
         used[bin_] += size
-        left -= size
         if free > size:
             insort(room, (free - size, bin_))
     shrunk = [capacities[bisect_left(capacities, n)] for n in used]
@@ -78,14 +86,16 @@ def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
     tokens of that document. Only a document longer than the largest capacity is
     split, into full sequences and a rest that is packed like any other. Every
     token is placed once; a null id is packed like others and repeated rows are
-    packed each on their own. Pieces are dealt at random over groups of about
-    ``group_tokens``, so neither a source nor a long document gathers in a task.
+    packed each on their own. An empty table gives no sequences. Pieces are dealt
+    at random, by the number of their row, over groups of about ``group_tokens``,
+    so neither a source, a long document nor rows without an id gather in a task.
+    ``lengths`` should be a written table, in which rows keep their numbers.
     """
     largest = max(capacities)
     lengths = lengths.where("n_tokens > 0")
-    pieces = lengths.select("id", "n_tokens", F.explode(
+    pieces = lengths.withColumn("row", F.monotonically_increasing_id()).select("id", "row", "n_tokens", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(largest).cast("long"))).alias("start"))
-    pieces = pieces.select("id", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(largest)).alias("size"))
+    pieces = pieces.select("id", "row", "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(largest)).alias("size"))
     groups = int((lengths.agg(F.sum("n_tokens")).first()[0] or 0) // group_tokens) + 1
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -95,7 +105,7 @@ def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
             rows = rows.append_column(name, pa.array([p[i] for p in places], pa.int32()))
         return rows.select(["group", "bin", "capacity", "offset", "id", "start", "size"])
 
-    placed = (pieces.withColumn("group", F.pmod(F.xxhash64("id", "start"), F.lit(groups)).cast("int"))
+    placed = (pieces.withColumn("group", F.pmod(F.xxhash64("row", "start"), F.lit(groups)).cast("int")).drop("row")
               .repartition("group").groupBy("group")
               .applyInArrow(pack, "group int, bin int, capacity int, offset int, id long, start long, size long"))
     return (placed.groupBy("group", "bin", "capacity")

@@ -20,6 +20,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Text that the tokenizer takes as one token wherever it stands.
+SPECIAL_TOKEN = "<|endoftext|>"
+
 # How the vocabulary writes the byte of a space.
 _SPACE = "\u0120"
 
@@ -63,6 +66,9 @@ class TokenCounter:
         """Tokens of ``text``; a null text has none."""
         if not text:
             return 0
+        if SPECIAL_TOKEN in text:
+            parts = text.split(SPECIAL_TOKEN)
+            return len(parts) - 1 + sum(map(self.count, parts))
         if len(text) < _LONG_SPACE_CHARS:
             return len(self._split.encode_ordinary(text))
         parts = _LONG_SPACE.split(text)
