@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.llm.vectors import summed
 from tipoff.llm.words import split_words
 
-# Trusted and unlabelled texts to learn from; more leave the training as it is.
+# Labelled rows to learn from: trusted texts, and texts whose labels are not
+# read. More rows leave the training as it is.
 TRUSTED = 4000
 UNLABELLED = 12000
 
@@ -42,6 +44,10 @@ def text_features(text: bytes | None) -> np.ndarray:
     return np.concatenate([np.sqrt(counts[_MARKS] / size), own]).astype(np.float32)
 
 
+def _standard(features: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return np.clip((features - mean) / spread, -8, 8)
+
+
 @dataclass
 class QualityModel:
     mean: np.ndarray
@@ -49,23 +55,23 @@ class QualityModel:
     weights: list[np.ndarray]
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        x = np.clip((features - self.mean) / self.spread, -8, 8)
+        x = _standard(features, self.mean, self.spread)
         w1, b1, w2, b2 = self.weights
         return 1 / (1 + np.exp(-(np.maximum(x @ w1 + b1, 0) @ w2 + b2)))
 
 
-def fit_positive_unlabelled(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 24,
-                            steps: int = 1500, rate: float = 0.01, decay: float = 1e-4,
-                            seed: int = 7) -> QualityModel:
+def fit_positive_unlabelled(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, mean: np.ndarray,
+                            spread: np.ndarray, hidden: int = 24, steps: int = 1500, rate: float = 0.01,
+                            decay: float = 1e-4, seed: int = 7) -> QualityModel:
     """Minimises the non-negative risk of a small network with the logistic loss.
 
-    ``prior`` is the share of good texts among the unlabelled. When the estimated
+    ``prior`` is the share of good texts among the unlabelled; ``mean`` and
+    ``spread`` put the features on one scale. When the estimated
     risk on poor texts is below zero, the step reduces the overfitting that
     caused it instead of the risk.
     """
     rng = np.random.default_rng(seed)
-    mean, spread = unlabelled.mean(0), unlabelled.std(0) + 1e-3
-    p, u = (np.clip((x - mean) / spread, -8, 8) for x in (trusted, unlabelled))
+    p, u = (_standard(x, mean, spread) for x in (trusted, unlabelled))
     w = [rng.normal(0, p.shape[1] ** -0.5, (p.shape[1], hidden)), np.zeros(hidden),
          rng.normal(0, hidden ** -0.5, hidden), np.zeros(1)]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in w]
@@ -88,6 +94,18 @@ def fit_positive_unlabelled(trusted: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(mean, spread, w)
 
 
+def good_share(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled, from the scores of both.
+
+    Above any score lie at least as many unlabelled texts as good ones among them,
+    and these are spread like the trusted. The score at which that leaves least
+    room decides; half of the trusted texts lie above it at least, for a steady count.
+    """
+    levels = np.quantile(trusted, np.linspace(0, 0.5, 51))
+    shares = [(unlabelled >= x).mean() / (trusted >= x).mean() for x in levels]
+    return float(np.clip(min(shares), 0.01, 0.99))
+
+
 def _features(rows: DataFrame) -> np.ndarray:
     """Features of a bounded set of texts, computed on the executors."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,25 +117,42 @@ def _features(rows: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(x for _, x in found), np.float32).reshape(-1, N_FEATURES).astype(float)
 
 
+def _mean_and_spread(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of each feature over all texts."""
+    def moments(column: pa.Array) -> np.ndarray:
+        x = np.stack([text_features(t.as_py()) for t in column]).astype(float)
+        return np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
+
+    found = summed(texts.select("text"), moments, "double")
+    mean, square = found[1:].reshape(2, -1) / found[0]
+    return mean, np.sqrt(np.maximum(square - mean * mean, 0)) + 1e-3
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
                 text_col: str = "text", trusted: int = TRUSTED, unlabelled: int = UNLABELLED) -> QualityModel | None:
     """Learns from documents labelled 1 and from documents whose labels are not read.
 
-    The share of good texts comes from the labels. Both samples follow a hash of
-    the id. None where there is no trusted text.
+    Up to ``trusted`` and ``unlabelled`` rows of ``labels``, by a hash of the id,
+    give the two sets; the features' scale comes from all documents. The share of
+    good texts is estimated from fits to half of the trusted texts, by the scores
+    of the other half. None where there is no trusted text.
     """
-    prior = labels.where(F.col(label_col).isin(0, 1)).agg(F.avg(label_col)).first()[0]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    order = F.xxhash64("id")
 
-    def some(ids: DataFrame, n: int) -> np.ndarray:
-        return _features(texts.join(F.broadcast(ids.orderBy(order, "id").limit(n)), "id"))
+    def some(rows: DataFrame, n: int) -> np.ndarray:
+        ids = rows.select(F.col(id_col).cast("long").alias("id")).where("id is not null")
+        return _features(texts.join(F.broadcast(ids.orderBy(F.xxhash64("id"), "id").limit(n)), "id"))
 
-    good = some(labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("id")), trusted)
+    good = some(labels.where(F.col(label_col) == 1), trusted)
     if not len(good):
         return None
-    everything = some(texts.where("id is not null").select("id"), unlabelled)
-    return fit_positive_unlabelled(good, everything, min(max(prior, 0.01), 0.99))
+    everything = some(labels, unlabelled)
+    mean, spread = _mean_and_spread(texts)
+    prior = 0.5
+    for _ in range(2):  # the first estimate only serves a fit that tells the classes apart better
+        model = fit_positive_unlabelled(good[::2], everything, prior, mean, spread)
+        prior = good_share(model.score(good[1::2] if len(good) > 1 else good), model.score(everything))
+    return fit_positive_unlabelled(good, everything, prior, mean, spread)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id",

@@ -121,15 +121,15 @@ def fit_codebooks(rows: DataFrame, order_col: str, length: int, parts: int = 16,
     for _ in range(rounds):
         size = books.books.shape
 
-        def gather(vectors: np.ndarray, books: Codebooks = books, size: tuple = size) -> np.ndarray:
-            cells = on_grid(vectors, steps)
+        def gather(column: pa.Array, books: Codebooks = books, size: tuple = size) -> np.ndarray:
+            cells = on_grid(as_matrix(column), steps)
             places = (books.encode(cells)[0] + np.arange(size[0]) * size[1]).ravel()
             found = np.zeros((size[0] * size[1], size[2] + 1), np.int64)
             np.add.at(found[:, 1:], places, cells.reshape(-1, size[2]))
             found[:, 0] = np.bincount(places, minlength=len(found))
             return found.ravel()
 
-        found = summed(rows, gather, "long").reshape(size[0], size[1], -1)
+        found = summed(rows.select("vector"), gather, "long").reshape(size[0], size[1], -1)
         counts = found[:, :, :1]
         books = Codebooks(np.where(counts > 0, found[:, :, 1:] // np.maximum(counts, 1), books.books))
     return books

@@ -41,21 +41,21 @@ def on_grid(vectors: np.ndarray, steps: int) -> np.ndarray:
     return cells.astype(np.int64)
 
 
-def summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all batches of ``measure``, an array of one fixed length; ``kind`` is long or double.
+def summed(rows: DataFrame, measure: Callable[[pa.Array], np.ndarray], kind: str) -> np.ndarray:
+    """The sum of what ``measure`` makes of each batch of the only column: an array of one fixed length.
 
-    Each task adds up its own batches, and Spark adds the tasks' arrays entry by
-    entry, so only one array reaches the driver.
+    ``kind`` is long or double. Each task adds up its own batches, and Spark adds
+    the tasks' arrays entry by entry, so only one array reaches the driver.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                part = measure(as_matrix(batch.column(0)))
+                part = measure(batch.column(0))
                 total = part if total is None else total + part
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "value"])
 
-    parts = rows.select("vector").mapInArrow(add, f"at long, value {kind}")
+    parts = rows.mapInArrow(add, f"at long, value {kind}")
     found = parts.groupBy("at").agg(F.sum("value").alias("value")).collect()
     return np.array([r["value"] for r in sorted(found, key=lambda r: r["at"])])

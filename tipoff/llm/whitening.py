@@ -89,11 +89,12 @@ def orthogonal_columns(factor: np.ndarray) -> np.ndarray:
 
 def scatter(rows: DataFrame, origin: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Sum of ``vector - origin`` over all rows, and the scatter of the vectors around their mean."""
-    total = summed(rows, lambda v: (v - origin).sum(axis=0), "double")
+    rows = rows.select("vector")
+    total = summed(rows, lambda column: (as_matrix(column) - origin).sum(axis=0), "double")
     centre = total / count
 
-    def products(vectors: np.ndarray) -> np.ndarray:
-        centred = (vectors - origin) - centre
+    def products(column: pa.Array) -> np.ndarray:
+        centred = (as_matrix(column) - origin) - centre
         return (centred.T @ centred).ravel()
 
     return total, summed(rows, products, "double").reshape(len(origin), -1)
