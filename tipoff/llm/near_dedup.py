@@ -245,25 +245,11 @@ def _with_partners(rows: DataFrame) -> DataFrame:
     return _together(rows).mapInArrow(keep, rows.schema)
 
 
-def _weighted_shingles(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(idf)
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [weighted(text.as_py(), shared.value) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([h.tobytes() for h, _ in found], pa.binary()),
-                 pa.array([w.astype(float).tobytes() for _, w in found], pa.binary())], names=["id", "hashes", "weights"])
-
-    return texts.mapInArrow(compute, "id long, hashes binary, weights binary")
-
-
 class _Overlaps:
     """Weighted Jaccard similarities between the texts of one task."""
 
-    def __init__(self, rows: list[tuple]):
-        hashes = [np.frombuffer(r[9], np.uint64) for r in rows]
-        self.weights = [np.frombuffer(r[10], float) for r in rows]
+    def __init__(self, texts: list[bytes], idf: np.ndarray):
+        hashes, self.weights = zip(*(weighted(t, idf) for t in texts))
         self.totals = np.array([w.sum() for w in self.weights])
         names, places = np.unique(np.concatenate(hashes), return_inverse=True)
         self.places = np.split(places, np.cumsum([len(h) for h in hashes])[:-1])
@@ -284,9 +270,11 @@ def _joining_links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, similarit
 
     Whole texts decide, for every pair of partners that no other link has joined.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for meeting in _meetings(batches):
-            overlaps, links = _Overlaps(meeting.rows), set()
+            overlaps, links = _Overlaps([r[-1] for r in meeting.rows], shared.value), set()
             for i in meeting.asking:
                 near, some = meeting.partners(i), LIKELIEST
                 while len(near):
@@ -300,10 +288,7 @@ def _joining_links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, similarit
             if links:
                 yield _pairs(links)
 
-    ids = rows.select("id").distinct()
-    shingles = _weighted_shingles(texts.join(ids, "id", "left_semi"), idf)
-    return (_together(rows.join(shingles, "id").select(*rows.columns, "hashes", "weights"))
-            .mapInArrow(link, "a long, b long"))
+    return _together(rows.join(texts, "id").select(*rows.columns, "text")).mapInArrow(link, "a long, b long")
 
 
 def _pairs(links: set[tuple[int, int]]) -> pa.RecordBatch:
@@ -325,7 +310,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, similarity:
                 near.append(weighted_jaccard(first, weighted(other.as_py(), shared.value)) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     # joined by the lower id last, so its pairs come in a row
     return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
@@ -386,7 +370,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # copies are settled by their words; one text stands for them from here on
     firsts = (features.where("words is not null and id is not null").groupBy("words")
               .agg(F.min(F.struct("id", "bands", "signs", "shingles")).alias("first")))
-    found = _linked_groups(_shared_bands(firsts.select("first.*")), texts, idf, similarity)
+    shared = _shared_bands(firsts.select("first.*"))
+    # from here on only texts that share a band are moved
+    near = cut_lineage(texts.join(shared.select("id").distinct(), "id", "left_semi"), "near-duplicate-texts")
+    found = _linked_groups(shared, near, idf, similarity)
     return (features.select("id", "words")
             .join(firsts.select("words", F.col("first.id").alias("first")), "words", "left")
             .join(found.withColumnRenamed("id", "first"), "first", "left")
