@@ -119,9 +119,10 @@ def _spanning_links(signs: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _shared_bands(texts: DataFrame) -> DataFrame:
     """A row per text and band that other texts have too, with the band's size."""
-    members = texts.select("id", "signs", "bands", "shingles", F.explode("bands").alias("band"))
+    members = texts.select("id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    return cut_lineage(members.join(sizes, "band"), "shared-bands")
+    # only texts that share a band bring their samples along
+    return cut_lineage(members.join(sizes, "band").join(texts, "id"), "shared-bands")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
