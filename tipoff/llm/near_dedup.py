@@ -37,6 +37,10 @@ BLOCK_SHINGLES = 1 << 21
 # Partners whose whole texts are compared first, as one link settles all others of a group.
 LIKELIEST = 8
 
+# Bits of the filter that holds back texts which no other task asks for: a fixed
+# size, so that it can be sent to every task.
+FILTER_BITS = 1 << 24
+
 _CHUNK = 4096
 
 
@@ -125,6 +129,27 @@ def _shared_bands(texts: DataFrame) -> DataFrame:
     return cut_lineage(members.join(sizes, "band").join(texts, "id"), "shared-bands")
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids, moving few others.
+
+    A bit per hash of an id tells which texts may be asked for, before the join
+    makes sure. The more ids there are, the more other texts pass the filter.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marks = (ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).collect())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[[m["word"] for m in marks]] = [m["bits"] for m in marks]
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def asked_for(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return texts.where(asked_for(place)).join(ids, "id", "left_semi")
+
+
 def _candidates(shared: DataFrame) -> DataFrame:
     """Pairs ``a < b`` worth comparing first, a few per text however many share a band.
 
@@ -373,7 +398,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .agg(F.min(F.struct("id", "bands", "signs", "shingles")).alias("first")))
     shared = _shared_bands(firsts.select("first.*"))
     # from here on only texts that share a band are moved
-    near = cut_lineage(texts.join(shared.select("id").distinct(), "id", "left_semi"), "near-duplicate-texts")
+    near = cut_lineage(_texts_of(texts, shared.select("id").distinct()), "near-duplicate-texts")
     found = _linked_groups(shared, near, idf, similarity)
     return (features.select("id", "words")
             .join(firsts.select("words", F.col("first.id").alias("first")), "words", "left")
