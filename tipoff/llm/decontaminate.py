@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import pickle
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
@@ -21,105 +23,138 @@ from tipoff.session import cut_lineage
 
 WINDOW = 10
 
-# Words of test items in one automaton (some 50 MB in a Python worker). More
+# Words of test items in one automaton (some 90 MB in a Python worker). More
 # items are searched in several passes, one automaton each.
-BLOCK_WORDS = 100_000
+BLOCK_WORDS = 500_000
 
 # A document with a larger share of its words inside test items is removed whole.
 MAX_COVERAGE = 0.5
 
-_NEVER = 1 << 60
+_NEVER = (1 << 31) - 1
 
 
 class ItemAutomaton:
     """Suffix automaton of all items' word sequences.
 
-    ``needed[s]`` is the shortest match length at which state ``s`` completes a
-    window (``window`` consecutive words of an item, or a whole shorter item).
+    Words and states are numbers. Nearly all states have one following word,
+    which stands in flat arrays; only the others need a dictionary. ``needed[s]``
+    is the shortest match length at which state ``s`` completes a window
+    (``window`` consecutive words of an item, or a whole shorter item).
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
         self.window = window
-        self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.longest = [-1], [0]
-        for _, words in items:
+        self.names = [name for name, _ in items]
+        self.numbers: dict[bytes, int] = {}
+        self.word, self.after = array("i", [-1]), array("i", [-1])
+        self.more: dict[int, dict[int, int]] = {0: {}}
+        self.link, self.longest = array("i", [-1]), array("i", [0])
+        texts = [array("i", [self.numbers.setdefault(w, len(self.numbers)) for w in words]) for _, words in items]
+        for text in texts:
             state = 0
-            for word in words:
+            for word in text:
                 state = self._extend(state, word)
-        order = sorted(range(1, len(self.next)), key=self.longest.__getitem__)
+        order = np.argsort(self.longest, kind="stable")[1:].tolist()
         # the state whose strings include the last `window` words of a state's matches
-        self.at_window = [0] * len(self.next)
+        self.at_window = array("i", [0]) * len(self.link)
         for s in order:
             full = self.longest[self.link[s]] >= window
             self.at_window[s] = self.at_window[self.link[s]] if full else s
-        self.items: dict[int, set[str]] = {}
-        whole: dict[int, dict[int, set[str]]] = {}
-        for name, words in items:
+        # items that hold a window: one in the array, further ones in sets
+        self.item = array("i", [-1]) * len(self.link)
+        self.more_items: dict[int, set[int]] = {}
+        whole: dict[int, set[int]] = {}
+        for number, text in enumerate(texts):
             state = 0
-            for i, word in enumerate(words):
-                state = self.next[state][word]
+            for i, word in enumerate(text):
+                state = self._next(state, word)
                 if i + 1 >= window:
-                    self.items.setdefault(self.at_window[state], set()).add(name)
-            if 0 < len(words) < window:
-                whole.setdefault(state, {}).setdefault(len(words), set()).add(name)
-        # items shorter than a window that end wherever a match in this state ends
-        self.short: dict[int, dict[int, set[str]]] = {}
-        self.needed = [_NEVER] * len(self.next)
+                    at = self.at_window[state]
+                    if self.item[at] < 0:
+                        self.item[at] = number
+                    elif self.item[at] != number:
+                        self.more_items.setdefault(at, set()).add(number)
+            if 0 < len(text) < window:
+                whole.setdefault(state, set()).add(number)
+        # items shorter than a window, by length, that end wherever a match in this state ends
+        self.short: dict[int, dict[int, set[int]]] = {}
+        self.needed = array("i", [_NEVER]) * len(self.link)
         for s in order:
-            ending = {**self.short.get(self.link[s], {}), **whole.get(s, {})}
+            ending = self.short.get(self.link[s], {})
+            if s in whole:
+                ending = {**ending, len(texts[min(whole[s])]): whole[s]}
             if ending:
                 self.short[s] = ending
             lengths = [*ending, *([window] if self.longest[s] >= window else [])]
             self.needed[s] = min(lengths, default=_NEVER)
 
-    def _extend(self, last: int, word: bytes) -> int:
-        after = self.next[last].get(word)
-        if after is not None:
+    def _next(self, state: int, word: int) -> int:
+        """The state after ``word``; -1 where no item goes on with it."""
+        if self.word[state] == word:
+            return self.after[state]
+        return self.more[state].get(word, -1) if state in self.more else -1
+
+    def _lead(self, state: int, word: int, after: int) -> None:
+        if self.word[state] in (-1, word) and state:
+            self.word[state], self.after[state] = word, after
+        else:
+            self.more.setdefault(state, {})[word] = after
+
+    def _extend(self, last: int, word: int) -> int:
+        after = self._next(last, word)
+        if after >= 0:
             return after if self.longest[after] == self.longest[last] + 1 else self._split(last, word)
-        state = self._add(self.longest[last] + 1, {}, 0)
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = state
+        state = self._add(self.longest[last] + 1, 0)
+        while last >= 0 and self._next(last, word) < 0:
+            self._lead(last, word, state)
             last = self.link[last]
         if last >= 0:
-            after = self.next[last][word]
+            after = self._next(last, word)
             tight = self.longest[after] == self.longest[last] + 1
             self.link[state] = after if tight else self._split(last, word)
         return state
 
-    def _split(self, last: int, word: bytes) -> int:
+    def _split(self, last: int, word: int) -> int:
         """A state of its own for the shorter strings of the one after ``last``."""
-        after = self.next[last][word]
-        state = self._add(self.longest[last] + 1, dict(self.next[after]), self.link[after])
+        after = self._next(last, word)
+        state = self._add(self.longest[last] + 1, self.link[after])
+        self.word[state], self.after[state] = self.word[after], self.after[after]
+        if after in self.more:
+            self.more[state] = dict(self.more[after])
         self.link[after] = state
-        while last >= 0 and self.next[last].get(word) == after:
-            self.next[last][word] = state
+        while last >= 0 and self._next(last, word) == after:
+            self._lead(last, word, state)
             last = self.link[last]
         return state
 
-    def _add(self, longest: int, following: dict[bytes, int], link: int) -> int:
-        self.next.append(following)
+    def _add(self, longest: int, link: int) -> int:
+        self.word.append(-1)
+        self.after.append(-1)
         self.link.append(link)
         self.longest.append(longest)
-        return len(self.next) - 1
+        return len(self.link) - 1
 
     def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (first, end) inside windows, merged and in order, and the items hit."""
-        following, link, longest, needed = self.next, self.link, self.longest, self.needed
-        known = following[0]
+        only, after, more = self.word, self.after, self.more
+        link, longest, needed = self.link, self.longest, self.needed
+        nothing: dict[int, int] = {}
         ranges: list[tuple[int, int]] = []
-        items: set[str] = set()
+        items: set[int] = set()
         state = length = 0
-        for i, word in enumerate(words):
-            after = following[state].get(word)
-            if after is None:
-                if word not in known:
-                    state = length = 0
-                    continue
-                while after is None:
-                    state = link[state]
-                    after = following[state].get(word)
+        for i, word in enumerate(map(self.numbers.get, words)):
+            if word is None:
+                state = length = 0
+                continue
+            while only[state] != word:
+                to = more.get(state, nothing).get(word)
+                if to is not None:
+                    state = to
+                    break
+                state = link[state]  # the first state leads on with every known word
                 length = longest[state]
-            state = after
+            else:
+                state = after[state]
             length += 1
             if length < needed[state]:
                 continue
@@ -128,13 +163,15 @@ class ItemAutomaton:
                 items |= self.short[state][n]
             if length >= self.window:
                 found.append(self.window)
-                items |= self.items[self.at_window[state]]
+                at = self.at_window[state]
+                items.add(self.item[at])
+                items |= self.more_items.get(at, set())
             if found:
                 first = i + 1 - max(found)
                 while ranges and ranges[-1][1] >= first:
                     first = min(first, ranges.pop()[0])
                 ranges.append((first, i + 1))
-        return ranges, items
+        return ranges, {self.names[n] for n in items}
 
 
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
