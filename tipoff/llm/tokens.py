@@ -27,9 +27,10 @@ SPECIAL_TOKEN = "<|endoftext|>"
 _SPACE = "\u0120"
 
 # Pieces whose ids are remembered in one worker (some 200 bytes each), characters
-# encoded at once, and new pieces that are encoded as one text.
+# encoded at once, new pieces in one call, and new pieces that are encoded as one text.
 _REMEMBERED = 600_000
 _CHARS = 8_000_000
+_NEW = 20_000
 _JOINED = 50
 
 # Only a space after a visible character surely starts a new token.
@@ -101,14 +102,17 @@ class TextEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def _encode_after_space(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece with a space before it; joined, as a call for each costs twice the time."""
-        if "" not in pieces:
-            ids = self._encode([" " + " ".join(pieces)])[0]
+        """The ids of each piece with a space before it; joined, as a text for each costs twice the time."""
+        joined = [pieces[start:start + _JOINED] for start in range(0, len(pieces), _JOINED)]
+        out: list[bytes] = []
+        for some, ids in zip(joined, self._encode([" " + " ".join(some) for some in joined])):
             starts = np.flatnonzero(self._after_space[np.frombuffer(ids, self.dtype)]) * self.dtype.itemsize
-            if len(starts) == len(pieces):
+            if len(starts) == len(some) and "" not in some:
                 cuts = [*starts.tolist(), len(ids)]
-                return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        return self._encode([" " + p for p in pieces])
+                out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+            else:
+                out += self._encode([" " + p for p in some])
+        return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed integers; a null text has none."""
@@ -139,8 +143,8 @@ class TextEncoder:
             self._known.clear()
         known = self._known
         new = [p for p in distinct if p not in known]
-        for start in range(0, len(new), _JOINED):
-            some = new[start:start + _JOINED]
+        for start in range(0, len(new), _NEW):
+            some = new[start:start + _NEW]
             known.update(zip(some, self._encode_after_space(some)))
         # a text's first piece has no space before it, so it gets a number of its own
         firsts = self._encode([distinct[n] for n in numbers[bounds[:-1]]])
