@@ -40,6 +40,9 @@ from tipoff.streaming.sources import report_stream, stream_table
 LATE_HOURS = 72
 MICROS_PER_HOUR = 3_600_000_000
 
+# Ingest batches for which a reader of the clean games remembers their keys.
+REPLAY_BATCHES = 10
+
 class Streams:
     """The streams of one job.
 
@@ -135,11 +138,15 @@ def clean_game_stream(spark: SparkSession, games_path: str) -> DataFrame:
     """The clean games table, read as a stream of newly written games.
 
     A game can only appear twice in the folder listing if an ingest batch was
-    replayed after a failure, and then both copies are identical, so dropping
-    repeated keys (a JVM state store of keys) makes every game count once.
+    replayed after a failure, and then both copies are identical. Only the last
+    batch can be replayed, and files arrive in the order of their batches, so
+    keys are remembered for ``REPLAY_BATCHES`` batches: batch numbers serve as
+    seconds of the event time, from 1, as the first watermark is at 0.
     """
     return (spark.readStream.schema(CLEAN_GAME_FILES).parquet(games_path)
-            .dropDuplicates(game_src.GAME_KEY).select(*game_src.CLEAN_COLUMNS))
+            .withColumn("batch_time", F.timestamp_seconds(F.col("ingest_batch") + 1))
+            .withWatermark("batch_time", f"{REPLAY_BATCHES} seconds")
+            .dropDuplicatesWithinWatermark(game_src.GAME_KEY).select(*game_src.CLEAN_COLUMNS))
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, table: str, keys: list[str],
