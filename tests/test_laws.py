@@ -66,6 +66,19 @@ def test_streaming_features_equal_batch(spark, scratch):
     assert_same_rows(_rows(result), _rows(inputs.team_features(spark, ODD).select(*result.columns)))
 
 
+def test_games_of_a_replayed_batch_count_once(spark, scratch):
+    """Each batch's games are written, read by the stream, and written once more before the next batch."""
+    clean = games.clean_games(games.regular_reports(spark, ODD)).persist()
+    for batch in range(3):
+        part = clean.where(F.pmod(F.xxhash64(*games.GAME_KEY), F.lit(3)) == batch).withColumn("ingest_batch", F.lit(batch))
+        for _ in range(2):
+            part.coalesce(1).write.mode("append").partitionBy("season", "ingest_batch").parquet(f"{scratch}/games")
+            table = streaming.league_day_totals_stream(spark, f"{scratch}/games", scratch)
+    keys = ["league", "season", "day_num"]
+    expected = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"))
+    assert_same_rows(_rows(spark.read.parquet(table).select(*keys, "games")), _rows(expected))
+
+
 def test_mirrored_rows_are_antisymmetric(spark):
     rows = inputs.training_set(spark, SOURCE)
     a = rows.alias("a")
