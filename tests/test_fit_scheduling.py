@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from tipoff.operators.folds import Fold
 from tipoff.operators.models import fit_folds
@@ -38,3 +39,11 @@ def test_results_in_fold_order_and_largest_first():
     rec = _Recorder()
     assert fit_folds(rec.fit, folds, parallelism=8) == [2000, 2001, 2002, 2003]
     assert rec.started[0] == 2001
+
+
+def test_calls_at_once_share_a_pool():
+    folds = _folds([100] * 6)
+    rec = _Recorder()
+    with ThreadPoolExecutor(2) as pool, ThreadPoolExecutor(3) as calls:
+        found = list(calls.map(lambda _: fit_folds(rec.fit, folds, pool=pool), range(3)))
+    assert found == [[f.season for f in folds]] * 3 and rec.peak_rows == 200

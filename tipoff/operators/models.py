@@ -44,6 +44,9 @@ LINEAR = "linear"
 # folds while large folds still spread over many tasks.
 ROWS_PER_FIT_PARTITION = 1_000_000
 
+# Model fits of one query that run at the same time.
+FITS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class FoldModel:
@@ -123,22 +126,23 @@ def fit_least_squares(rows: DataFrame, fold: Fold, features: tuple[str, ...],
                      tuple(float(w) for w in model.coefficients))
 
 
-def fit_folds(fit, folds: list[Fold], parallelism: int = 8) -> list[FoldModel]:
+def fit_folds(fit, folds: list[Fold], parallelism: int = FITS_AT_ONCE,
+              pool: ThreadPoolExecutor | None = None) -> list[FoldModel]:
     """Fit one model per fold, up to ``parallelism`` fits at a time.
 
     Each fit is its own set of distributed Spark jobs; running a few at once
     keeps the cluster busy while one fit's driver-side optimiser steps. The
     largest folds (the latest seasons, which train on all earlier ones) are
     started first so that they do not finish last. Models come back in fold
-    order.
+    order. Several calls that run at once share a ``pool``, so that together
+    they keep no more fits, each with its cached rows, than one call would.
     """
-    workers = max(1, min(parallelism, len(folds)))
-    if workers == 1:
-        return [fit(f) for f in folds]
+    if pool is None:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as own:
+            return fit_folds(fit, folds, pool=own)
     order = sorted(range(len(folds)), key=lambda i: -folds[i].n_train)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {i: pool.submit(fit, folds[i]) for i in order}
-        return [futures[i].result() for i in range(len(folds))]
+    futures = {i: pool.submit(fit, folds[i]) for i in order}
+    return [futures[i].result() for i in range(len(folds))]
 
 
 def by_season(models: list[FoldModel], season_col: str = "season") -> Column:

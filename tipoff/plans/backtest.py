@@ -50,14 +50,19 @@ def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut_lineage(inputs.training_set(spark, source_dir), "training_set", ["season"])
 
 
+def _fit_pool() -> ThreadPoolExecutor:
+    """One pool for the fits of all backtests of a query."""
+    return ThreadPoolExecutor(max_workers=model_ops.FITS_AT_ONCE)
+
+
 def run_backtest(rows: DataFrame, kind: str = "logistic", features: tuple[str, ...] = FEATURES,
                  c: float = 1.0, alpha: float = 1.0, l1_ratio: float = 0.5,
-                 parallelism: int = 8, folds: list[Fold] | None = None) -> Backtest:
+                 folds: list[Fold] | None = None, pool: ThreadPoolExecutor | None = None) -> Backtest:
     """Fit one model per fold of ``rows``.
 
     ``kind`` is 'logistic' (win probability, inverse penalty ``c``),
     'elastic_net' (margin, ``alpha`` and ``l1_ratio``) or 'ols' (margin, no
-    penalty). ``parallelism`` bounds how many fits run at once.
+    penalty). Backtests that run at once share the ``pool`` of their fits.
     """
     folds = folds or fold_ops.compute_folds(rows, features)
     if kind == "logistic":
@@ -71,7 +76,7 @@ def run_backtest(rows: DataFrame, kind: str = "logistic", features: tuple[str, .
             return model_ops.fit_least_squares(rows, f, features)
     else:
         raise ValueError(f"unknown model kind {kind!r}; use 'logistic', 'elastic_net' or 'ols'")
-    fitted = model_ops.fit_folds(fit, folds, parallelism)
+    fitted = model_ops.fit_folds(fit, folds, pool=pool)
     return Backtest(rows, folds, fitted, model_ops.LOGISTIC if kind == "logistic" else model_ops.LINEAR)
 
 
@@ -186,10 +191,10 @@ def cv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     def mean_score(spec):
         name, kind, feats = spec
         fl = folds if feats == FEATURES else None
-        scores = fold_scores(run_backtest(rows, kind, feats, folds=fl)).select("score").collect()
+        scores = fold_scores(run_backtest(rows, kind, feats, folds=fl, pool=fits)).select("score").collect()
         return name, len(scores), sum(r[0] for r in scores) / len(scores)
 
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+    with _fit_pool() as fits, ThreadPoolExecutor(max_workers=len(specs)) as pool:
         out = list(pool.map(mean_score, specs))
     return spark.createDataFrame(out, "model string, folds bigint, mean_score double")
 
@@ -204,13 +209,13 @@ def logistic_c_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     folds = fold_ops.compute_folds(rows)
 
     def sweep(c):
-        scores = fold_scores(run_backtest(rows, "logistic", c=c, folds=folds)).collect()
+        scores = fold_scores(run_backtest(rows, "logistic", c=c, folds=folds, pool=fits)).collect()
         out = [(float(c), r["fold_season"], r["score"], r["brier_raw"]) for r in scores]
         out.append((float(c), None, sum(r["score"] for r in scores) / len(scores),
                     sum(r["brier_raw"] for r in scores) / len(scores)))
         return out
 
-    with ThreadPoolExecutor(max_workers=len(C_GRID)) as pool:
+    with _fit_pool() as fits, ThreadPoolExecutor(max_workers=len(C_GRID)) as pool:
         out = [row for rows_c in pool.map(sweep, C_GRID) for row in rows_c]
     return spark.createDataFrame(out, "c double, fold_season int, score double, brier_raw double")
 
@@ -381,12 +386,12 @@ def league_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
         if len(fold_ops.seasons_present(part)) < 2:
             log.info("league %s has fewer than two seasons; no walk-forward folds", league)
             return []
-        scores = fold_scores(run_backtest(part, "logistic")).collect()
+        scores = fold_scores(run_backtest(part, "logistic", pool=fits)).collect()
         return [(league, r["fold_season"], r["n_train"], r["n_val"], r["score"], r["brier_raw"])
                 for r in scores]
 
     def pooled() -> list[tuple]:
-        bt = run_backtest(rows.drop("league"), "logistic")
+        bt = run_backtest(rows.drop("league"), "logistic", pool=fits)
         val = evaluation.stretched(validation_frame(bt, ("team_a", "win_a")), "p", ["fold_season"])
         by_league = (val.join(leagues, "team_a", "left").groupBy("fold_season", "league")
                      .agg(F.avg(F.pow(F.col("win_a") - F.col("q"), 2)).alias("score"),
@@ -394,7 +399,7 @@ def league_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
         return [(r["league"], r["fold_season"], r["score"], r["brier_raw"])
                 for r in by_league.collect()]
 
-    with ThreadPoolExecutor(max_workers=len(names) + 1) as pool:
+    with _fit_pool() as fits, ThreadPoolExecutor(max_workers=len(names) + 1) as pool:
         pooled_future = pool.submit(pooled)
         separate_rows = [row for part in pool.map(separate, names) for row in part]
         pooled_rows = {(lg, s): (score, raw) for lg, s, score, raw in pooled_future.result()}

@@ -43,6 +43,7 @@ MICROS_PER_HOUR = 3_600_000_000
 # Ingest batches for which a reader of the clean games remembers their keys.
 REPLAY_BATCHES = 10
 
+
 class Streams:
     """The streams of one job.
 
@@ -225,8 +226,9 @@ def streaming_game_ingest(spark: SparkSession, source_dir: str, out_dir: str | N
                           processing_time: str | None = None) -> DataFrame | Streams:
     """Ingest both report tables as streams into the clean games table.
 
-    The final table equals the batch clean games, however reports are split
-    into batches and however often the stream is stopped and restarted.
+    The final table equals the batch clean games, however often the stream is
+    stopped and restarted. Only where reports of one game arrived at the same
+    moment and are read in different batches, the first one read counts.
     """
     base = out_dir or scratch_path(spark, "streaming_game_ingest")
     streams = Streams(processing_time)
