@@ -112,3 +112,15 @@ def test_streaks_go_on_over_seasons_and_days(spark, tmp_path):
     form = {(r.season, r.team_id): r for r in strength.recent_form(spark, str(tmp_path), games=2).collect()}
     assert (form[2001, 1].games, form[2001, 1].wins, form[2001, 1].gap_avg) == (2, 1, 0.0)
     assert form[2001, 1].season_gap_avg == 5.0
+
+
+def _exchanges(df) -> int:
+    """How often the rows are dealt anew, by the plan before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_solving_reads_the_games_once(spark):
+    """The pairs that met are dealt once, and once more by season, however many steps the solution takes."""
+    games = spark.createDataFrame([(2020, 1, 70, 2, 60), (2020, 2, 70, 3, 60), (2021, 3, 70, 1, 60)],
+                                  "season int, w_team_id long, w_score int, l_team_id long, l_score int")
+    assert _exchanges(schedule_ratings(games)) == 2
