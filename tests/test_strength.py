@@ -119,6 +119,28 @@ def _exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_elo_replays_the_games_once(spark):
+    """The games are dealt by season once, however many days depend on each other."""
+    games = spark.createDataFrame([(2020, 1, 1, 2), (2020, 2, 2, 3)],
+                                  "season int, day_num int, w_team_id long, l_team_id long")
+    assert _exchanges(elo_ratings(games)) == 1
+
+
+def test_elo_day_may_span_batches(spark):
+    """Six games of one day and one of the next, handed to the task two at a time."""
+    rows = [(2020, 1, 2 * i, 2 * i + 1) for i in range(6)] + [(2020, 2, 0, 2)]
+    games = spark.createDataFrame(rows, "season int, day_num int, w_team_id long, l_team_id long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        found = {(r["day_num"], r["team_id"]): (r["games"], r["rating"]) for r in elo_ratings(games).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert found == {(1, t): (1, 1490.0 if t % 2 else 1510.0) for t in range(12)} | {
+        (2, 0): (1, 1520.0), (2, 2): (1, 1500.0)}
+
+
 def test_solving_reads_the_games_once(spark):
     """The pairs that met are dealt once, and once more by season, however many steps the solution takes."""
     games = spark.createDataFrame([(2020, 1, 70, 2, 60), (2020, 2, 70, 3, 60), (2021, 3, 70, 1, 60)],

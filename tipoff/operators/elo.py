@@ -1,18 +1,17 @@
 """Elo ratings, which every game day changes for the teams that played.
 
-A day's expectations need the ratings after the day before, which suggests one
-job per day. Instead all days are computed at once, from the expectations found
-so far, and again until nothing changes: a rating moves so little per game that
-some twenty passes give what a replay day by day gives.
+A day's expectations need the ratings after the day before, so a season is
+replayed in the order of its days. Seasons are independent: each goes through one
+task, sorted by day, which holds no more than a rating per team and the games of a day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from collections.abc import Iterator
 
-from tipoff.session import cut_lineage
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 START = 1500.0
 POINTS_PER_GAME = 20.0
@@ -20,32 +19,29 @@ POINTS_PER_GAME = 20.0
 # A rating ahead by this much makes a win ten times as likely as a loss.
 TENFOLD = 400.0
 
-# Passes per job, and the largest change of an expectation that counts as none.
-_PASSES = 4
-_SETTLED = 1e-13
+_RATED = "season int, day_num int, team_id bigint, games bigint, rating double"
 
 
-def _sides(games: DataFrame) -> DataFrame:
-    """Two rows per game, with the points that each side gains or loses."""
-    points = POINTS_PER_GAME * (1 - F.col("expected"))
-    return games.select("game", "season", "day_num", "expected", F.inline(F.array(
-        F.struct(F.col("w_team_id").alias("team_id"), F.lit(True).alias("won"), points.alias("points")),
-        F.struct(F.col("l_team_id").alias("team_id"), F.lit(False).alias("won"), (-points).alias("points")))))
+def _days(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Season, day, winners and losers of each day, from games sorted by season and day."""
+    held: list[np.ndarray] = []  # the parts of a day that may go on in the next batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        starts = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1
+        for part in np.split(rows, starts, axis=1):
+            if held and (held[0][:2, 0] != part[:2, 0]).any():
+                yield _day(held)
+                held = []
+            held.append(part)
+    if held:
+        yield _day(held)
 
 
-def _expected_again(games: DataFrame, fixed: Column) -> DataFrame:
-    """The games with each winner's chance by the ratings that follow from the present chances."""
-    # a side with a fixed rating needs no company: each of its games is a group of its own
-    earlier = (Window.partitionBy("season", "team_id", F.when(fixed, F.col("game"))).orderBy("day_num")
-               .rangeBetween(Window.unboundedPreceding, -1))
-    rated = _sides(games).withColumn("before", F.coalesce(F.sum("points").over(earlier), F.lit(0.0)))
-    behind = F.sum(F.when(F.col("won"), -F.col("before")).otherwise(F.col("before")))
-    return (rated.groupBy("game").agg(
-                F.any_value("season").alias("season"), F.any_value("day_num").alias("day_num"),
-                F.max(F.when(F.col("won"), F.col("team_id"))).alias("w_team_id"),
-                F.max(F.when(~F.col("won"), F.col("team_id"))).alias("l_team_id"),
-                F.any_value("expected").alias("was"), behind.alias("behind"))
-            .withColumn("expected", 1 / (1 + F.pow(F.lit(10.0), F.col("behind") / TENFOLD))).drop("behind"))
+def _day(parts: list[np.ndarray]) -> tuple[int, int, np.ndarray, np.ndarray]:
+    season, day = parts[0][:2, 0].tolist()
+    return season, day, *np.hstack(parts)[2:]
 
 
 def elo_ratings(games: DataFrame, fixed_teams: tuple[int, ...] = ()) -> DataFrame:
@@ -55,16 +51,22 @@ def elo_ratings(games: DataFrame, fixed_teams: tuple[int, ...] = ()) -> DataFram
     played at the ratings of the day before. ``fixed_teams`` keep the starting
     rating whatever they play.
     """
-    fixed = F.col("team_id").isin(*fixed_teams)
-    games = cut_lineage(games.select(F.monotonically_increasing_id().alias("game"), "season", "day_num", "w_team_id",
-                                     "l_team_id", F.lit(0.5).alias("expected")), "elo-games")
-    settled = False
-    while not settled:
-        for _ in range(_PASSES):
-            games = _expected_again(games, fixed)
-        games = cut_lineage(games, "elo-games")
-        settled = (games.agg(F.max(F.abs(F.col("expected") - F.col("was")))).first()[0] or 0) <= _SETTLED
-    days = _sides(games).groupBy("season", "day_num", "team_id").agg(
-        F.count("*").alias("games"), F.sum(F.when(fixed, 0.0).otherwise(F.col("points"))).alias("points"))
-    so_far = Window.partitionBy("season", "team_id").orderBy("day_num").rowsBetween(Window.unboundedPreceding, 0)
-    return days.select("season", "day_num", "team_id", "games", (START + F.sum("points").over(so_far)).alias("rating"))
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, ratings = None, {}
+        for season, day, winners, losers in _days(batches):
+            if season != present:
+                present, ratings = season, {}
+            teams, at = np.unique(np.concatenate([winners, losers]), return_inverse=True)
+            before = np.array([ratings.get(team, START) for team in teams.tolist()])
+            won, lost = np.split(at, 2)
+            points = POINTS_PER_GAME * (1 - 1 / (1 + 10 ** ((before[lost] - before[won]) / TENFOLD)))
+            change = np.bincount(at, np.concatenate([points, -points]), len(teams))
+            after = before + np.where(np.isin(teams, fixed_teams), 0.0, change)
+            ratings.update(zip(teams.tolist(), after.tolist()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(teams), season), pa.int32()), pa.array(np.full(len(teams), day), pa.int32()),
+                 pa.array(teams, pa.int64()), pa.array(np.bincount(at), pa.int64()), pa.array(after)],
+                names=["season", "day_num", "team_id", "games", "rating"])
+
+    return (games.select("season", "day_num", "w_team_id", "l_team_id").repartition("season")
+            .sortWithinPartitions("season", "day_num").mapInArrow(replay, _RATED))
