@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import time
 
 import pytest
@@ -155,3 +156,11 @@ def test_a_continuous_job_follows_new_files(spark, scratch, job):
         streams.stop()
     assert not any(q.isActive for q in streams.running)
     assert_same_rows(_rows(job(spark, landing, f"{scratch}/out")), _rows(job(spark, SMALL)))
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_league_day_totals])
+def test_streams_remember_no_games(spark, scratch, job):
+    """The tables say what is known, so memory between batches doesn't grow with the games, nor do files with the tasks."""
+    job(spark, SMALL, scratch)
+    assert glob.glob(f"{scratch}/_checkpoints/*/offsets") and not glob.glob(f"{scratch}/_checkpoints/*/state")
+    assert all(len(glob.glob(f"{season}/*/*.parquet")) == 1 for season in glob.glob(f"{scratch}/games/season=*"))

@@ -3,14 +3,13 @@
 The layout is a chain of streams, each with its own checkpoint:
 
 1. **ingest** reads raw reports, quarantines bad ones and appends each game
-   once, with the values of its earliest report, to the clean games table (a
-   file sink, exactly once across restarts through its commit log). The
-   de-duplication keeps one small state row per game key with no watermark,
-   so a repeat is recognised however late it arrives.
-2. **aggregates** read the clean games table as a stream and keep tables of
-   totals and features current. They run in update mode and merge each
-   micro-batch's changed rows into their table by key, which is idempotent,
-   so replaying a batch after a restart changes nothing.
+   once, with the values of its earliest report, to the clean games table. The
+   table itself tells which games are known, so a repeat is recognised however
+   late it arrives and no memory is held between batches.
+2. **aggregates** follow the clean games table as a stream and keep tables of
+   totals and features current. A micro-batch tells which seasons have new
+   games; their rows are computed from the table and merged by key, which is
+   idempotent, so replaying a batch after a restart changes nothing.
 
 Every ``streaming_*`` entry point runs its chain until the available input is
 processed (``availableNow``) and returns the resulting table. With
@@ -40,9 +39,6 @@ from tipoff.streaming.sources import report_stream, stream_table
 LATE_HOURS = 72
 MICROS_PER_HOUR = 3_600_000_000
 
-# Ingest batches for which a reader of the clean games remembers their keys.
-REPLAY_BATCHES = 10
-
 
 class Streams:
     """The streams of one job.
@@ -87,36 +83,29 @@ def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
                   streams: Streams | None = None) -> tuple[str, str]:
     """Run the ingest stream over ``reports``; returns the clean and quarantine paths.
 
-    Good reports are aggregated per game key in the state store (``min`` of a
-    struct led by the arrival time keeps the earliest report's values), in
-    update mode. Each micro-batch also records when a key was first and last
-    seen (the batch's own timestamp, which a replayed batch reuses), so the
-    keys first seen in this batch are exactly the new games. They are written
-    to the season and batch partitions of the clean games table with a dynamic
-    overwrite, so replaying a batch rewrites the same files instead of adding
-    rows. Bad reports go to the quarantine table through a file sink.
+    Each micro-batch keeps the earliest report of a game and leaves out games that
+    the table holds from earlier batches; only the seasons at hand are read for that.
+    New games go to the season and batch partitions of the clean games table with a
+    dynamic overwrite, so replaying a batch rewrites the same partitions instead of
+    adding rows. Bad reports go to the quarantine table through a file sink.
     """
     games_path, bad_path = f"{out_dir}/games", f"{out_dir}/games_quarantine"
     _ensure_dir(spark, games_path)
-    good = game_src.good_reports(reports).withColumn("seen_at", F.current_timestamp())
-    now = F.col("seen_at")
-    firsts = good.groupBy(*game_src.GAME_KEY).agg(
-        F.min(F.struct("received_at", "league", F.upper("w_loc").alias("w_loc"), "num_ot"))
-        .alias("first"),
-        F.min(now).alias("first_seen"), F.max(now).alias("last_seen"))
 
     def write_new_games(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(
-            "game_type", F.col("first.league").alias("league"), "season", "day_num",
-            "w_team_id", "w_score", "l_team_id", "l_score", F.col("first.w_loc").alias("w_loc"),
-            F.col("first.num_ot").alias("num_ot"), F.col("first.received_at").alias("received_at"),
-            F.lit(batch_id).cast("bigint").alias("ingest_batch"))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season", "ingest_batch").parquet(games_path))
+        # a stream's own session leaves partitions as they come, one small file per task and season
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        new = game_src.clean_games(batch)
+        known = _stored_games(spark, games_path).where(F.col("ingest_batch") < batch_id)
+        if not known.isEmpty():
+            known = known.where(F.col("season").isin(_seasons(batch)))
+            new = new.join(known.select(*game_src.GAME_KEY), game_src.GAME_KEY, "left_anti")
+        write_table(new.select(*game_src.CLEAN_COLUMNS, F.lit(batch_id).cast("bigint").alias("ingest_batch")),
+                    games_path, ["season", "ingest_batch"], dynamic=True)
 
     bad = game_src.bad_reports(reports)
     (streams or Streams()).start(
-        firsts.writeStream.outputMode("update").foreachBatch(write_new_games)
+        reports.writeStream.foreachBatch(write_new_games)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/games"),
         bad.writeStream.format("parquet").partitionBy("game_type").option("path", bad_path)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/games_quarantine").outputMode("append"))
@@ -135,19 +124,13 @@ CLEAN_GAME_FILES = T.StructType(
     + [schemas.CLEAN_GAME["season"], T.StructField("ingest_batch", T.LongType())])
 
 
-def clean_game_stream(spark: SparkSession, games_path: str) -> DataFrame:
-    """The clean games table, read as a stream of newly written games.
+def _stored_games(spark: SparkSession, games_path: str) -> DataFrame:
+    """The clean games table with its batch numbers, also while it is empty."""
+    return spark.read.schema(CLEAN_GAME_FILES).parquet(games_path)
 
-    A game can only appear twice in the folder listing if an ingest batch was
-    replayed after a failure, and then both copies are identical. Only the last
-    batch can be replayed, and files arrive in the order of their batches, so
-    keys are remembered for ``REPLAY_BATCHES`` batches: batch numbers serve as
-    seconds of the event time, from 1, as the first watermark is at 0.
-    """
-    return (spark.readStream.schema(CLEAN_GAME_FILES).parquet(games_path)
-            .withColumn("batch_time", F.timestamp_seconds(F.col("ingest_batch") + 1))
-            .withWatermark("batch_time", f"{REPLAY_BATCHES} seconds")
-            .dropDuplicatesWithinWatermark(game_src.GAME_KEY).select(*game_src.CLEAN_COLUMNS))
+
+def _seasons(rows: DataFrame) -> list[int]:
+    return [r["season"] for r in rows.where(F.col("season").isNotNull()).select("season").distinct().collect()]
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, table: str, keys: list[str],
@@ -173,53 +156,56 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, table: str, keys: list[
         batch.unpersist()
 
 
-def _keep_current(streams: Streams | None, df: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
-    """Hand every micro-batch's changed rows to ``handler``."""
-    (streams or Streams()).start(df.writeStream.outputMode("update").foreachBatch(handler)
-                                 .option("checkpointLocation", checkpoint))
+def _keep_current(spark: SparkSession, games_path: str, table: str, keys: list[str],
+                  summary: Callable[[DataFrame], DataFrame], checkpoint: str, streams: Streams | None,
+                  on_update: Callable[[list[int]], None] | None = None) -> str:
+    """Keep ``table`` equal to the ``summary`` of the clean games as new ones are written.
+
+    Seasons with new games are summarised again as a whole. An ingest batch that was
+    replayed after a failure may have left a game twice; it counts once.
+    ``on_update`` gets the seasons after their rows are merged.
+    """
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        seasons = _seasons(batch)
+        games = _stored_games(spark, games_path).where(F.col("season").isin(seasons)).select(
+            *game_src.GAME_KEY, "league", "num_ot").distinct()
+        upsert_by_key(spark, summary(games), table, keys, ["season"])
+        if on_update is not None:
+            on_update(seasons)
+
+    written = spark.readStream.schema(CLEAN_GAME_FILES).parquet(games_path).select("season")
+    (streams or Streams()).start(written.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint))
+    return table
 
 
 def league_day_totals_stream(spark: SparkSession, games_path: str, out_dir: str,
                              streams: Streams | None = None) -> str:
     """Keep games, points and overtime games per (league, season, day_num) current."""
-    table = f"{out_dir}/league_day_totals"
-    totals = clean_game_stream(spark, games_path).groupBy("league", "season", "day_num").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.sum(F.col("w_score").cast("bigint") + F.col("l_score")).alias("points"),
-        F.count(F.when(F.col("num_ot") > 0, 1)).alias("overtime_games"))
+    keys = ["league", "season", "day_num"]
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, ["league", "season", "day_num"], ["season"])
+    def totals(games: DataFrame) -> DataFrame:
+        return games.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum(F.col("w_score").cast("bigint") + F.col("l_score")).alias("points"),
+            F.count(F.when(F.col("num_ot") > 0, 1)).alias("overtime_games"))
 
-    _keep_current(streams, totals, handler, f"{out_dir}/_checkpoints/league_day_totals")
-    return table
+    return _keep_current(spark, games_path, f"{out_dir}/league_day_totals", keys, totals,
+                         f"{out_dir}/_checkpoints/league_day_totals", streams)
 
 
 def team_features_stream(spark: SparkSession, games_path: str, out_dir: str,
-                         on_update: Callable[[DataFrame], None] | None = None,
+                         on_update: Callable[[list[int]], None] | None = None,
                          streams: Streams | None = None) -> str:
     """Keep win ratio and mean margin per (season, team_id) current from regular games.
 
-    ``on_update`` is called with each batch's changed feature rows after the
-    features table is merged (used to refresh the pair features).
+    ``on_update`` is called with the seasons that changed after the features
+    table is merged (used to refresh the pair features).
     """
-    table = f"{out_dir}/team_season_features"
-    games = clean_game_stream(spark, games_path).where(F.col("game_type") == "regular")
-    signed = F.when(F.col("won"), F.col("margin")).otherwise(-F.col("margin"))
-    feats = team_stats.team_sides(games).groupBy("season", "team_id").agg(
-        F.count(F.when(F.col("won"), 1)).alias("wins"), F.count(F.lit(1)).alias("games"),
-        F.avg(signed).alias("gap_avg"))
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("season", "team_id", (F.col("wins") / F.col("games")).alias("win_ratio"),
-                            F.col("gap_avg").cast("double").alias("gap_avg"))
-        upsert_by_key(spark, rows, table, ["season", "team_id"], ["season"])
-        if on_update is not None:
-            on_update(rows)
+    def features(games: DataFrame) -> DataFrame:
+        return team_stats.team_season_features(games.where(F.col("game_type") == "regular"))
 
-    _keep_current(streams, feats, handler, f"{out_dir}/_checkpoints/team_season_features")
-    return table
+    return _keep_current(spark, games_path, f"{out_dir}/team_season_features", ["season", "team_id"], features,
+                         f"{out_dir}/_checkpoints/team_season_features", streams, on_update)
 
 
 def streaming_game_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -261,8 +247,7 @@ def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: st
     """The forecast pairs' features kept current as regular reports stream in.
 
     The pairs and seeds are static. The table starts with every pair and null
-    features; each batch of changed team-seasons rescores only the pairs that
-    involve them.
+    features; a batch renews only the pairs of seasons with new games.
     """
     base = out_dir or scratch_path(spark, "streaming_matchup_features")
     streams = Streams(processing_time)
@@ -271,19 +256,14 @@ def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: st
     seeds = seed_src.raw_seeds(spark, source_dir)
     no_features = spark.createDataFrame([], "season int, team_id bigint, win_ratio double, gap_avg double")
     if not path_exists(spark, table):
-        write_table(pair_ops.matchup_features(pairs, seeds, no_features, require_features=False), table)
+        write_table(pair_ops.matchup_features(pairs, seeds, no_features, require_features=False), table, ["season"])
     features_table = f"{base}/team_season_features"
 
-    def refresh_pairs(changed: DataFrame) -> None:
-        keys = changed.select("season", "team_id")
-        touched = (
-            pairs.join(keys.withColumnRenamed("team_id", "team_a"), ["season", "team_a"], "left_semi")
-            .unionByName(pairs.join(keys.withColumnRenamed("team_id", "team_b"),
-                                    ["season", "team_b"], "left_semi"))
-            .distinct())
-        rows = pair_ops.matchup_features(touched, seeds, spark.read.parquet(features_table),
+    def refresh_pairs(seasons: list[int]) -> None:
+        changed = F.col("season").isin(seasons)
+        rows = pair_ops.matchup_features(pairs.where(changed), seeds, spark.read.parquet(features_table).where(changed),
                                          require_features=False)
-        upsert_by_key(spark, rows, table, ["id"])
+        upsert_by_key(spark, rows, table, ["id"], ["season"])
 
     games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams)
     team_features_stream(spark, games_path, base, refresh_pairs, streams)
@@ -317,32 +297,29 @@ def weekly_league_results(spark: SparkSession, source_dir: str, out_dir: str | N
     """Games, mean margin and games against a placeholder opponent per league and
     week of play, in event time.
 
-    Weeks are seven-day windows from the season's day zero. The aggregate keeps
-    one state row per league-week with no watermark, so a report arriving months
-    late still lands in its own week.
+    Weeks are seven-day windows from the season's day zero. A season with new
+    games is counted again, so a report arriving months late still lands in its
+    own week.
     """
     base = out_dir or scratch_path(spark, "weekly_league_results")
     streams = Streams(processing_time)
-    table = f"{base}/weekly_league_results"
     games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams)
     calendar = F.broadcast(inputs.seasons(spark, source_dir).select("season", "day_zero"))
     week = F.floor(F.col("day_num") / 7).cast("int")
     hot = (F.col("w_team_id").isin(*game_src.PLACEHOLDER_TEAM_IDS)
            | F.col("l_team_id").isin(*game_src.PLACEHOLDER_TEAM_IDS))
-    weekly = (
-        clean_game_stream(spark, games_path).join(calendar, "season", "inner")
-        .withColumn("week", week)
-        .withColumn("week_start", F.date_add("day_zero", F.col("week") * 7))
-        .groupBy("league", "season", "week", "week_start")
-        .agg(F.count(F.lit(1)).alias("games"),
-             F.avg(F.col("w_score") - F.col("l_score")).alias("mean_margin"),
-             F.count(F.when(hot, 1)).alias("hot_games"))
-    )
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, ["league", "season", "week"], ["season"])
 
-    _keep_current(streams, weekly, handler, f"{base}/_checkpoints/weekly_league_results")
+    def weekly(games: DataFrame) -> DataFrame:
+        return (games.join(calendar, "season", "inner")
+                .withColumn("week", week)
+                .withColumn("week_start", F.date_add("day_zero", F.col("week") * 7))
+                .groupBy("league", "season", "week", "week_start")
+                .agg(F.count(F.lit(1)).alias("games"),
+                     F.avg(F.col("w_score") - F.col("l_score")).alias("mean_margin"),
+                     F.count(F.when(hot, 1)).alias("hot_games")))
+
+    table = _keep_current(spark, games_path, f"{base}/weekly_league_results", ["league", "season", "week"], weekly,
+                          f"{base}/_checkpoints/weekly_league_results", streams)
     return streams.result(spark, table, ["league", "season", "week", "week_start", "games", "mean_margin",
                                          "hot_games"])
 
