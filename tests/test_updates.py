@@ -158,7 +158,8 @@ def test_a_continuous_job_follows_new_files(spark, scratch, job):
     assert_same_rows(_rows(job(spark, landing, f"{scratch}/out")), _rows(job(spark, SMALL)))
 
 
-@pytest.mark.parametrize("job", [jobs.streaming_league_day_totals])
+@pytest.mark.parametrize("job", [jobs.streaming_league_day_totals,
+                                 jobs.streaming_game_ingest])
 def test_streams_remember_no_games(spark, scratch, job):
     """The tables say what is known, so memory between batches doesn't grow with the games, nor do files with the tasks."""
     job(spark, SMALL, scratch)
