@@ -161,7 +161,8 @@ def test_a_continuous_job_follows_new_files(spark, scratch, job):
 @pytest.mark.parametrize("job", [jobs.streaming_league_day_totals,
                                  jobs.streaming_game_ingest,
                                  jobs.streaming_matchup_features,
-                                 jobs.weekly_league_results])
+                                 jobs.weekly_league_results,
+                                 jobs.streaming_team_season_features])
 def test_streams_remember_no_games(spark, scratch, job):
     """The tables say what is known, so memory between batches doesn't grow with the games, nor do files with the tasks."""
     job(spark, SMALL, scratch)
