@@ -98,3 +98,11 @@ def test_shuffle_partitions_follow_input_size(spark):
         assert input_bytes(spark, [paths[0] + ".missing"]) == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_games_are_grouped_after_the_shuffle_only(spark):
+    """Keys are nearly unique: grouping them while reading would hold those of a whole file in memory."""
+    reports = games.regular_reports(spark, data_dir("sf0.001"))
+    for found in (games.game_keys(reports), games.clean_games(reports)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.index("Aggregate") < plan.rindex("Aggregate") < plan.index("Exchange")

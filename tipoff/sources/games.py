@@ -92,6 +92,15 @@ def bad_reports(reports: DataFrame) -> DataFrame:
     return reports.where(is_bad(reports)).withColumn("reasons", reasons)
 
 
+def by_game(reports: DataFrame) -> DataFrame:
+    """The reports with all of a game's in one partition.
+
+    Hardly any game has two reports. Grouping them before the shuffle too would
+    drop next to nothing, yet hold every key of an input file in memory.
+    """
+    return reports.repartition(*GAME_KEY)
+
+
 def clean_games(reports: DataFrame) -> DataFrame:
     """One row per distinct game, with the values of its earliest report.
 
@@ -99,14 +108,14 @@ def clean_games(reports: DataFrame) -> DataFrame:
     ``received_at`` picks the earliest report and carries its league, venue
     and overtime along (ties broken by the remaining fields, so the result
     does not depend on row order or partitioning). The game key is nearly
-    unique, so no key is hot.
+    unique, so no key is hot, see ``by_game``.
     """
     first = F.min(F.struct(
         F.col("received_at"), F.col("league"), F.upper(F.col("w_loc")).alias("w_loc"),
         F.col("num_ot"),
     )).alias("first")
     return (
-        good_reports(reports)
+        by_game(good_reports(reports))
         .groupBy(*GAME_KEY)
         .agg(first)
         .select(
@@ -123,7 +132,7 @@ def clean_games(reports: DataFrame) -> DataFrame:
 def game_keys(reports: DataFrame) -> DataFrame:
     """Distinct game keys of the good reports: enough for statistics that need
     only scores and teams (a hash aggregate, cheaper than ``clean_games``)."""
-    return good_reports(reports).select(*GAME_KEY).distinct()
+    return by_game(good_reports(reports).select(*GAME_KEY)).distinct()
 
 
 def clean_regular_games(spark: SparkSession, source_dir: str) -> DataFrame:
