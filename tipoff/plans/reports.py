@@ -48,15 +48,16 @@ def game_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     several. 'repeat' counts good reports beyond the first of their game.
 
     One scan: reports are aggregated per game key (reason counts and good
-    copies, combined map-side), then per game type and season, and the
-    counts are unpivoted to one row per reason that occurs.
+    copies), then per game type and season, and the counts are unpivoted to
+    one row per reason that occurs.
     """
     reports = game_src.game_reports(spark, source_dir)
     flags = game_src.reason_flags(reports)
     reasons = ["null_field", "same_team", "score_order", "bad_league", "odd_league_text"]
-    per_key = reports.groupBy(*game_src.GAME_KEY).agg(
-        *[F.count(F.when(flags[r], 1)).alias(r) for r in reasons],
-        F.count(F.when(~game_src.is_bad(reports), 1)).alias("copies"))
+    checked = reports.select(*game_src.GAME_KEY, *[flags[r].alias(r) for r in reasons],
+                             (~game_src.is_bad(reports)).alias("good"))
+    per_key = game_src.by_game(checked).groupBy(*game_src.GAME_KEY).agg(
+        *[F.count_if(r).alias(r) for r in reasons], F.count_if("good").alias("copies"))
     per_season = per_key.groupBy("game_type", "season").agg(
         *[F.sum(r).alias(r) for r in reasons],
         F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("repeat"))
