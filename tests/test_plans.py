@@ -3,6 +3,8 @@ no window that gathers a group into one task, and small tables broadcast."""
 
 from __future__ import annotations
 
+import os
+
 from tests.conftest import data_dir
 from tipoff.plans import inputs, reports
 from tipoff.sources import games
@@ -32,3 +34,20 @@ def test_team_features_read_only_needed_columns(spark):
 def test_calendar_is_broadcast(spark):
     plan = _plan(reports.game_dates(spark, SOURCE))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_games_are_shuffled_once(spark):
+    plan = _plan(inputs.regular_games(spark, SOURCE))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_partitions_follow_the_size_of_the_files(spark, monkeypatch):
+    reports_read = games.regular_reports(spark, SOURCE)
+    monkeypatch.setattr(games, "GAME_PARTITION_BYTES", 1024)
+    size = os.path.getsize(f"{SOURCE}/regular_games.parquet")
+    assert games.by_game(reports_read).rdd.getNumPartitions() == size // 1024
+
+
+def test_opponents_are_counted_where_a_pairs_games_lie(spark):
+    plan = _plan(reports.approx_opponent_breadth(spark, SOURCE))
+    assert plan.count("Exchange hashpartitioning") == 2  # the games, and a row per pair

@@ -294,16 +294,18 @@ def season_margin_quantiles(spark: SparkSession, source_dir: str, accuracy: int
 def approx_opponent_breadth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per team and season: games played and distinct opponents.
 
-    Games are first counted per pair of teams, which folds each pair before the
-    shuffle; the count is exact and smaller than a sketch per team would be.
+    Games are dealt by their two teams, so that repeated reports are dropped and the
+    games of each pair counted where they lie; only a row per pair is summed by team.
+    The count is exact and smaller than a sketch per team would be.
     """
-    games = inputs.regular_games(spark, source_dir)
-    sides = games.select("season", F.inline(F.array(
-        F.struct(F.col("w_team_id").alias("team_id"), F.col("l_team_id").alias("opp_id")),
-        F.struct(F.col("l_team_id").alias("team_id"), F.col("w_team_id").alias("opp_id")))))
-    return (sides.groupBy("season", "team_id", "opp_id").agg(F.count(F.lit(1)).alias("games"))
-            .groupBy("season", "team_id").agg(F.sum("games").alias("games"),
-                                              F.count("opp_id").cast("double").alias("opponents_est")))
+    pair = ["season", "first_team", "second_team"]
+    reports = game_src.good_reports(game_src.regular_reports(spark, source_dir)).select(
+        "season", F.least("w_team_id", "l_team_id").alias("first_team"),
+        F.greatest("w_team_id", "l_team_id").alias("second_team"), "day_num", "w_team_id", "w_score", "l_score")
+    meetings = game_src.by_game(reports, *pair).distinct().groupBy(*pair).agg(F.count(F.lit(1)).alias("games"))
+    sides = meetings.select("season", "games", F.explode(F.array("first_team", "second_team")).alias("team_id"))
+    return sides.groupBy("season", "team_id").agg(
+        F.sum("games").alias("games"), F.count(F.lit(1)).cast("double").alias("opponents_est"))
 
 
 def rating_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions import league_code
-from tipoff.session import table_path
+from tipoff.session import input_bytes, table_path
 from tipoff.sources.sinks import write_table
 from tipoff.sources.tables import read_table
 
@@ -35,6 +35,9 @@ CLEAN_COLUMNS = ["game_type", "league", "season", "day_num", "w_team_id", "w_sco
 # Quarantine reasons, in the order they are checked.
 BAD_REASONS = ["null_field", "same_team", "score_order", "bad_league"]
 
+# Bytes of report files whose games make one partition, about 600,000 reports in Parquet.
+GAME_PARTITION_BYTES = 8 * 1024 * 1024
+
 # Placeholder opponent ids: one per league, standing for any outside team.
 PLACEHOLDER_TEAM_IDS = (1000000000, 3000000000)
 
@@ -92,13 +95,21 @@ def bad_reports(reports: DataFrame) -> DataFrame:
     return reports.where(is_bad(reports)).withColumn("reasons", reasons)
 
 
-def by_game(reports: DataFrame) -> DataFrame:
-    """The reports with all of a game's in one partition.
+def by_game(reports: DataFrame, *keys: str) -> DataFrame:
+    """The reports with all of a game's in one partition, dealt by ``keys`` if given.
 
     Hardly any game has two reports. Grouping them before the shuffle too would
-    drop next to nothing, yet hold every key of an input file in memory.
+    drop next to nothing, yet hold every key of an input file in memory. The number
+    of partitions follows the size of the files read, so that a partition's games
+    need the same memory however many there are. ``game_type`` is no part of the
+    deal: it is often the same on all rows, and Spark would shuffle such a table again.
     """
-    return reports.repartition(*GAME_KEY)
+    spark = reports.sparkSession
+    keys = keys or tuple(k for k in GAME_KEY if k != "game_type")
+    parts = input_bytes(spark, reports.inputFiles()) // GAME_PARTITION_BYTES
+    if parts <= spark.sparkContext.defaultParallelism:
+        return reports.repartition(*keys)
+    return reports.repartition(parts, *keys)
 
 
 def clean_games(reports: DataFrame) -> DataFrame:
