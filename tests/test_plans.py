@@ -8,6 +8,8 @@ import os
 from tests.conftest import data_dir
 from tipoff.plans import inputs, reports
 from tipoff.sources import games
+from tipoff.streaming import jobs
+from tipoff.streaming.sources import report_stream
 
 SOURCE = data_dir("sf0.01")
 
@@ -48,6 +50,22 @@ def test_partitions_follow_the_size_of_the_files(spark, monkeypatch):
     assert games.by_game(reports_read).rdd.getNumPartitions() == size // 1024
 
 
+def test_partitions_follow_the_size_of_a_micro_batch(spark, tmp_path, monkeypatch):
+    dealt, by_game = [], games.by_game
+
+    def counted(*args, **kwargs):
+        rows = by_game(*args, **kwargs)
+        dealt.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(games, "by_game", counted)
+    monkeypatch.setattr(games, "GAME_PARTITION_BYTES", 4096)
+    path, _ = jobs.ingest_stream(spark, report_stream(spark, SOURCE, ("regular",)), str(tmp_path))
+    jobs.team_features_stream(spark, path, str(tmp_path))
+    size = os.path.getsize(f"{SOURCE}/regular_games.parquet")
+    assert len(dealt) == 2 and dealt[0] >= size // 4096 and dealt[1] > 8
+
+
 def test_opponents_are_counted_where_a_pairs_games_lie(spark):
     plan = _plan(reports.approx_opponent_breadth(spark, SOURCE))
     assert plan.count("Exchange hashpartitioning") == 2  # the games, and a row per pair

@@ -95,38 +95,41 @@ def bad_reports(reports: DataFrame) -> DataFrame:
     return reports.where(is_bad(reports)).withColumn("reasons", reasons)
 
 
-def by_game(reports: DataFrame, *keys: str) -> DataFrame:
+def by_game(reports: DataFrame, *keys: str, read_bytes: int | None = None) -> DataFrame:
     """The reports with all of a game's in one partition, dealt by ``keys`` if given.
 
     Hardly any game has two reports. Grouping them before the shuffle too would
     drop next to nothing, yet hold every key of an input file in memory. The number
     of partitions follows the size of the files read, so that a partition's games
-    need the same memory however many there are. ``game_type`` is no part of the
+    need the same memory however many there are; rows that don't come straight from
+    files need that size as ``read_bytes``. ``game_type`` is no part of the
     deal: it is often the same on all rows, and Spark would shuffle such a table again.
     """
     spark = reports.sparkSession
     keys = keys or tuple(k for k in GAME_KEY if k != "game_type")
-    parts = input_bytes(spark, reports.inputFiles()) // GAME_PARTITION_BYTES
+    if read_bytes is None:
+        read_bytes = input_bytes(spark, reports.inputFiles())
+    parts = read_bytes // GAME_PARTITION_BYTES
     if parts <= spark.sparkContext.defaultParallelism:
         return reports.repartition(*keys)
     return reports.repartition(parts, *keys)
 
 
-def clean_games(reports: DataFrame) -> DataFrame:
+def clean_games(reports: DataFrame, read_bytes: int | None = None) -> DataFrame:
     """One row per distinct game, with the values of its earliest report.
 
     A single aggregation on the game key: ``min`` of a struct led by
     ``received_at`` picks the earliest report and carries its league, venue
     and overtime along (ties broken by the remaining fields, so the result
     does not depend on row order or partitioning). The game key is nearly
-    unique, so no key is hot, see ``by_game``.
+    unique, so no key is hot, see ``by_game``, also for ``read_bytes``.
     """
     first = F.min(F.struct(
         F.col("received_at"), F.col("league"), F.upper(F.col("w_loc")).alias("w_loc"),
         F.col("num_ot"),
     )).alias("first")
     return (
-        by_game(good_reports(reports))
+        by_game(good_reports(reports), read_bytes=read_bytes)
         .groupBy(*GAME_KEY)
         .agg(first)
         .select(

@@ -30,7 +30,7 @@ from tipoff.functions.columns import midnight_micros
 from tipoff.operators import pairs as pair_ops
 from tipoff.operators import team_stats
 from tipoff.plans import inputs
-from tipoff.session import path_exists, scratch_path
+from tipoff.session import path_exists, planned_bytes, scratch_path
 from tipoff.sources import games as game_src
 from tipoff.sources import seeds as seed_src
 from tipoff.sources.sinks import finish_replacement, replace_rows, write_table
@@ -95,7 +95,7 @@ def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
     def write_new_games(batch: DataFrame, batch_id: int) -> None:
         # a stream's own session leaves partitions as they come, one small file per task and season
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        new = game_src.clean_games(batch)
+        new = game_src.clean_games(batch, planned_bytes(batch))
         known = _stored_games(spark, games_path).where(F.col("ingest_batch") < batch_id)
         if not known.isEmpty():
             known = known.where(F.col("season").isin(_seasons(batch)))
@@ -168,7 +168,8 @@ def _keep_current(spark: SparkSession, games_path: str, table: str, keys: list[s
     def handler(batch: DataFrame, batch_id: int) -> None:
         seasons = _seasons(batch)
         games = _stored_games(spark, games_path).where(F.col("season").isin(seasons)).select(
-            *game_src.GAME_KEY, "league", "num_ot").distinct()
+            *game_src.GAME_KEY, "league", "num_ot")
+        games = game_src.by_game(games).distinct()
         upsert_by_key(spark, summary(games), table, keys, ["season"])
         if on_update is not None:
             on_update(seasons)
