@@ -58,6 +58,17 @@ def test_csv_files_of_one_folder_may_differ(spark, scratch):
     assert read_compact_results(spark, {"M": os.path.join(folder, "d.csv")}).count() == 0
 
 
+def test_headers_cost_no_reading_of_whole_files(spark, scratch):
+    folder = os.path.join(scratch, "men's [all] 100%")
+    os.mkdir(folder)
+    _write(os.path.join(folder, "a 1.csv"), MEN)
+    _write(os.path.join(folder, "b{2}.csv"), WOMEN)
+    found = read_compact_results(spark, {"M": folder.replace("[", "\\[").replace("]", "\\]")})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" not in plan and "Join" not in plan
+    assert found.count() == len(MEN) + len(WOMEN) - 2
+
+
 def test_seed_csv(spark, scratch):
     path = _write(os.path.join(scratch, "seeds.csv"),
                   [["Season", "Seed", "TeamID"], ["2016", "W01", "1101"], ["2016", "Y11a", "1103"]])

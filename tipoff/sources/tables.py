@@ -9,14 +9,15 @@ declarative.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipoff import schemas
-from tipoff.session import is_file
+from tipoff.session import first_line, plain_path
 
 
 def table_location(source_dir: str, name: str) -> str:
@@ -29,39 +30,22 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(source_dir, name))
 
 
-def _column_names(header: Column) -> Column:
+def _column_names(header: str) -> tuple[str, ...]:
     """Names in a header line, without quotes, white space or a byte order mark."""
-    plain = F.regexp_replace(header, "[\ufeff\"\r]", "")
-    return F.transform(F.split(plain, ","), lambda name: F.trim(name))
+    return tuple(name.strip(" ") for name in re.sub("[\ufeff\"\r]", "", header).split(","))
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``names``, its columns in order, for every file under ``path``."""
-    at = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", at.alias("at"))
-    return lines.groupBy("file").agg(_column_names(F.min_by("value", "at")).alias("names"))
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path`` by their columns in order.
 
-
-def _with_names(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """The fields of all rows under ``path`` as text columns ``_0``, ``_1``, ... beside their
-    file's ``names``, and how many such columns there are.
-
-    The header of a single file is its first line, and nothing more is read for it.
-    Files of a folder may differ, so their first lines are looked up by file.
+    Only the first line of each file is read for this. An empty file has no columns and is left out.
     """
-    if is_file(spark, path):
-        found = spark.read.text(path).limit(1).select(_column_names(F.col("value")).alias("names")).collect()
-        headers = None
-    else:
-        headers = _headers(spark, path)
-        found = headers.select("names").distinct().collect()  # a row per order of columns
-    width = max((len(r["names"]) for r in found), default=1)
-    text = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)])
-    rows = spark.read.option("header", True).schema(text).csv(path)
-    if headers is None or len(found) < 2:
-        names = F.array(*map(F.lit, found[0]["names"])) if found else F.array().cast("array<string>")
-        return rows.withColumn("names", names), width
-    return rows.withColumn("file", F.col("_metadata.file_path")).join(headers, "file").drop("file"), width
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        header = first_line(spark, file)
+        if header is not None:
+            found.setdefault(_column_names(header), []).append(plain_path(spark, file))
+    return found
 
 
 def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str,
@@ -78,11 +62,13 @@ def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str,
     text_of = {column: text for text, column in (headers or {}).items()}
     frames = [spark.createDataFrame([], schema)]
     for path in [paths] if isinstance(paths, str) else paths:
-        rows, width = _with_names(spark, path)
-        fields = F.array(*(F.col(f"_{i}") for i in range(width)))
-        frames.append(rows.select(*[
-            F.get(fields, F.array_position("names", text_of.get(f.name, f.name)).cast("int") - 1)
-            .cast(f.dataType).alias(f.name) for f in schema.fields]))
+        for names, files in _files_by_header(spark, path).items():
+            text = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+            rows = spark.read.option("header", True).schema(text).csv(files)
+            place = {name: i for i, name in reversed([*enumerate(names)])}  # of equal names the first counts
+            frames.append(rows.select(*[
+                (F.col(f"_{place[name]}") if (name := text_of.get(f.name, f.name)) in place else F.lit(None))
+                .cast(f.dataType).alias(f.name) for f in schema.fields]))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
