@@ -66,6 +66,16 @@ def test_streaming_features_equal_batch(spark, scratch):
     assert_same_rows(_rows(result), _rows(inputs.team_features(spark, ODD).select(*result.columns)))
 
 
+def test_pair_features_keep_only_games_of_their_seasons(spark, scratch):
+    """The pairs' features equal the batch job's; bad reports of all seasons are still set aside."""
+    found = streaming.streaming_matchup_features(spark, SOURCE, scratch)
+    assert_same_rows(_rows(found), _rows(inputs.matchup_rows(spark, SOURCE).select(*found.columns)))
+    wanted = {r["season"] for r in inputs.parsed_matchups(spark, SOURCE).collect()}
+    assert {r["season"] for r in spark.read.parquet(f"{scratch}/games").collect()} == wanted
+    bad = games.bad_reports(games.regular_reports(spark, SOURCE))
+    assert spark.read.parquet(f"{scratch}/games_quarantine").count() == bad.count()
+
+
 def test_games_of_a_replayed_batch_count_once(spark, scratch):
     """Each batch's games are written, read by the stream, and written once more before the next batch."""
     clean = games.clean_games(games.regular_reports(spark, ODD)).persist()

@@ -80,7 +80,7 @@ def _ensure_dir(spark: SparkSession, path: str) -> None:
 
 
 def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
-                  streams: Streams | None = None) -> tuple[str, str]:
+                  streams: Streams | None = None, seasons: list[int] | None = None) -> tuple[str, str]:
     """Run the ingest stream over ``reports``; returns the clean and quarantine paths.
 
     Each micro-batch keeps the earliest report of a game and leaves out games that
@@ -88,6 +88,7 @@ def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
     New games go to the season and batch partitions of the clean games table with a
     dynamic overwrite, so replaying a batch rewrites the same partitions instead of
     adding rows. Bad reports go to the quarantine table through a file sink.
+    ``seasons`` limits the games, not the quarantine, to those that a job needs.
     """
     games_path, bad_path = f"{out_dir}/games", f"{out_dir}/games_quarantine"
     _ensure_dir(spark, games_path)
@@ -104,8 +105,9 @@ def ingest_stream(spark: SparkSession, reports: DataFrame, out_dir: str,
                     games_path, ["season", "ingest_batch"], dynamic=True)
 
     bad = game_src.bad_reports(reports)
+    needed = reports if seasons is None else reports.where(F.col("season").isin(seasons))
     (streams or Streams()).start(
-        reports.writeStream.foreachBatch(write_new_games)
+        needed.writeStream.foreachBatch(write_new_games)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/games"),
         bad.writeStream.format("parquet").partitionBy("game_type").option("path", bad_path)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/games_quarantine").outputMode("append"))
@@ -247,8 +249,9 @@ def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: st
                                processing_time: str | None = None) -> DataFrame | Streams:
     """The forecast pairs' features kept current as regular reports stream in.
 
-    The pairs and seeds are static. The table starts with every pair and null
-    features; a batch renews only the pairs of seasons with new games.
+    The pairs and seeds are static, so only games of the pairs' seasons are kept.
+    The table starts with every pair and null features; a batch renews only the
+    pairs of seasons with new games.
     """
     base = out_dir or scratch_path(spark, "streaming_matchup_features")
     streams = Streams(processing_time)
@@ -266,7 +269,7 @@ def streaming_matchup_features(spark: SparkSession, source_dir: str, out_dir: st
                                          require_features=False)
         upsert_by_key(spark, rows, table, ["id"], ["season"])
 
-    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams)
+    games_path, _ = ingest_stream(spark, report_stream(spark, source_dir, ("regular",)), base, streams, _seasons(pairs))
     team_features_stream(spark, games_path, base, refresh_pairs, streams)
     return streams.result(spark, table, pair_ops.MATCHUP_COLUMNS)
 
