@@ -76,6 +76,12 @@ def test_pair_features_keep_only_games_of_their_seasons(spark, scratch):
     assert spark.read.parquet(f"{scratch}/games_quarantine").count() == bad.count()
 
 
+def test_refreshed_forecast_keeps_features_of_its_seasons(spark, scratch):
+    incremental.incremental_forecast_refresh(spark, SOURCE, None, scratch)
+    wanted = {r["season"] for r in inputs.parsed_matchups(spark, SOURCE).collect()}
+    assert {r["season"] for r in spark.read.parquet(f"{scratch}/features").collect()} == wanted
+
+
 def test_games_of_a_replayed_batch_count_once(spark, scratch):
     """Each batch's games are written, read by the stream, and written once more before the next batch."""
     clean = games.clean_games(games.regular_reports(spark, ODD)).persist()

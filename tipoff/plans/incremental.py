@@ -190,9 +190,10 @@ def incremental_forecast_refresh(spark: SparkSession, source_dir: str, cutoff=No
     features changed once the later reports arrive, with the stored fold models.
 
     The fold models are trained once on all seasons before the forecast season
-    and stored with their scaling ranges; refreshing never retrains. The
-    forecast table is a base snapshot plus a folder of replaced rows. The
-    result equals the full forecast for every cutoff.
+    and stored with their scaling ranges; refreshing never retrains. Features
+    are kept for the seasons of the pairs. The forecast table is a base snapshot
+    plus a folder of replaced rows. The result equals the full forecast for every
+    cutoff.
     """
     cutoff = cutoff or default_cutoff(spark, source_dir)
     base = table_path(spark, "incremental_forecast_refresh", out_dir)
@@ -200,11 +201,12 @@ def incremental_forecast_refresh(spark: SparkSession, source_dir: str, cutoff=No
                                    f"{base}/fold_models")
     fold_models = load_fold_models(spark, model_path)
 
-    earlier, later = _split(game_src.regular_reports(spark, source_dir), cutoff)
+    pairs = inputs.parsed_matchups(spark, source_dir)
+    reports = game_src.regular_reports(spark, source_dir).where(F.col("season").isin(_seasons(pairs)))
+    earlier, later = _split(reports, cutoff)
     keys = _store_features(spark, earlier, base)
     features_table = f"{base}/features"
     seeds = seed_src.raw_seeds(spark, source_dir)
-    pairs = inputs.parsed_matchups(spark, source_dir)
 
     def score(pair_rows: DataFrame, features: DataFrame) -> DataFrame:
         rows = pair_ops.matchup_features(pair_rows, seeds, features, require_features=False)
